@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from roadtrace.functions.jsontypes import (
     BOOLEAN, INTEGER, NUMBER, STRING, has_type, parse_variant_fields, token_type, typed_value,
 )
+from roadtrace.functions.once import with_columns_once
 from roadtrace.functions.timeparse import iso_instant
 from roadtrace.schemas import REPORT_LINES
 
@@ -47,11 +48,10 @@ def read_log_lines(spark: SparkSession, location: str, streaming: bool = False)
 def _checked_lines(lines: DataFrame) -> DataFrame:
     distinct = lines.dropDuplicates(["path", "line_no"])
     text = F.col("line")
-    df = distinct.withColumn("__v", parse_variant_fields(text, REPORT_KEYS))
-    # One projection of token types, so each type is derived once per line.
-    df = df.withColumns({f"__k_{key}": token_type(F.col(f"__v.`{key}`")) for key in REPORT_KEYS})
-    received_text = typed_value(F.col("__v.received_at"), STRING)
-    df = df.withColumn("__received", iso_instant(received_text))
+    df = with_columns_once(distinct, {"__v": parse_variant_fields(text, REPORT_KEYS)})
+    kinds = {f"__k_{key}": token_type(F.col(f"__v.`{key}`")) for key in REPORT_KEYS}
+    kinds["__received"] = iso_instant(typed_value(F.col("__v.received_at"), STRING))
+    df = with_columns_once(df, kinds)
     problem = F.when(text.isNull() | (F.trim(text) == ""), F.lit("empty line"))
     no_key = F.lit(True)
     for key in REPORT_KEYS:

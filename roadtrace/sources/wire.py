@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadtrace.functions.once import with_columns_once
 from roadtrace.functions.jsontypes import (
     INTEGER, NUMBER, has_type, parse_variant_fields, token_type, typed_value,
 )
@@ -26,14 +27,14 @@ POSITION_COLUMNS = ("topic", "partition", "offset")
 
 
 def _checked(messages: DataFrame, text: Column) -> DataFrame:
-    parsed = parse_variant_fields(text, POINT_FIELDS)
-    df = messages.withColumn("__v", parsed)
-    kinds = {name: token_type(F.col(f"__v.`{name}`")) for name in POINT_FIELDS}
+    df = with_columns_once(messages, {"__v": parse_variant_fields(text, POINT_FIELDS)})
+    df = with_columns_once(df, {f"__k_{name}": token_type(F.col(f"__v.`{name}`")) for name in POINT_FIELDS})
+    kinds = {name: F.col(f"__k_{name}") for name in POINT_FIELDS}
     problem = F.when(text.isNull() | (F.trim(text) == ""), F.lit("empty payload"))
     problem = problem.when(F.col("__v").isNull(), F.lit("not a JSON object"))
     no_field = F.lit(True)
     for n in POINT_FIELDS:
-        no_field = no_field & F.col(f"__v.`{n}`").isNull()
+        no_field = no_field & kinds[n].isNull()
     problem = problem.when(no_field, F.lit("malformed JSON, not an object, or no point fields"))
     for name, wanted in POINT_FIELDS.items():
         k = kinds[name]
