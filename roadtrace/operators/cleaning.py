@@ -128,3 +128,67 @@ def drop_reasons(reports: DataFrame, *, keys: Sequence[str] = TRIP_KEYS, max_dri
     annotated = annotate_reports(reports, keys, max_drift_s=max_drift_s, drop_empty=drop_empty,
                                  keep_rejected=True, bucket_width=bucket_width)
     return annotated.where(F.col("reason").isNotNull()).select("user_id", "seq", "reason")
+
+
+# Reference SQL (DuckDB dialect) over a view ``fix_reports``: the cleaning chain
+# with plain windows over each whole key.
+_ANNOTATED_SQL = """
+WITH d AS (SELECT DISTINCT * FROM fix_reports),
+p AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(fix_time,
+        '[0-9]{4}-[0-9]{2}-[0-9]{2}T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?')
+      THEN TRY_CAST(CASE WHEN regexp_matches(fix_time, '(Z|[+-][0-9]{2}:[0-9]{2})$') THEN fix_time
+                         ELSE fix_time || 'Z' END AS TIMESTAMPTZ) END AS fix_ts,
+    COALESCE(lat, 0.0) AS lat0, COALESCE(lon, 0.0) AS lon0, COALESCE(alt, 0.0) AS alt0,
+    COALESCE(speed, 0.0) AS speed0
+  FROM d),
+r AS (
+  SELECT *, CASE WHEN report_class IS DISTINCT FROM 'TPV' THEN 'class'
+                 WHEN fix_ts IS NULL THEN 'time'
+                 WHEN COALESCE(mode, 0) <= 1 THEN 'mode'
+                 WHEN epoch_us(received_at) - epoch_us(fix_ts) >= 5000000 THEN 'stale'
+                 {empty_rule} END AS local_reason
+  FROM p),
+k AS (
+  SELECT *, LAG(lat0) OVER w AS plat, LAG(lon0) OVER w AS plon
+  FROM r WHERE local_reason IS NULL WINDOW w AS (PARTITION BY {keys} ORDER BY seq)),
+annotated AS (
+  SELECT user_id, trip_id, seq, lat0, lon0, alt0, speed0, fix_ts, online,
+         CASE WHEN plat IS NOT NULL AND plat = lat0 AND plon = lon0 THEN 'repeat' END AS reason FROM k
+  UNION ALL
+  SELECT user_id, trip_id, seq, lat0, lon0, alt0, speed0, fix_ts, online, local_reason FROM r
+  WHERE local_reason IS NOT NULL)
+"""
+_EMPTY_RULE = "WHEN lat0 = 0 OR lon0 = 0 THEN 'empty'"
+
+
+def _annotated_sql(empty_rule: str, keys: str) -> str:
+    return _ANNOTATED_SQL.replace("{empty_rule}", empty_rule).replace("{keys}", keys)
+_POINT_COLUMNS_SQL = """lat0 AS lat, lon0 AS lon, alt0 AS altitude, speed0 AS speed,
+  CAST(floor(epoch_us(fix_ts) / 1000000) AS BIGINT) AS timestamp, COALESCE(online, true) AS online"""
+
+CLEAN_REPORTS_SQL = _annotated_sql(_EMPTY_RULE, "user_id, trip_id") + f"""
+SELECT user_id, trip_id, seq, {_POINT_COLUMNS_SQL} FROM annotated WHERE reason IS NULL
+"""
+
+CLEAN_REPORTS_KEEP_ZEROS_SQL = _annotated_sql("", "user_id, trip_id") + f"""
+SELECT user_id, trip_id, seq, {_POINT_COLUMNS_SQL} FROM annotated WHERE reason IS NULL
+"""
+
+CLEAN_REPORTS_BY_DEVICE_SQL = _annotated_sql(_EMPTY_RULE, "user_id") + f"""
+SELECT user_id, seq, {_POINT_COLUMNS_SQL} FROM annotated WHERE reason IS NULL
+"""
+
+REPORT_DROP_REASONS_SQL = _annotated_sql(_EMPTY_RULE, "user_id, trip_id") + """
+SELECT user_id, seq, reason FROM annotated WHERE reason IS NOT NULL
+"""
+
+UPLOAD_BATCHES_SQL = _annotated_sql(_EMPTY_RULE, "user_id, trip_id") + """,
+numbered AS (
+  SELECT user_id, trip_id, seq, ROW_NUMBER() OVER (PARTITION BY user_id, trip_id ORDER BY seq) AS n
+  FROM annotated WHERE reason IS NULL)
+SELECT user_id, trip_id, CAST(floor((n - 1) / 11) AS BIGINT) AS batch_no, COUNT(*) AS points,
+       MIN(seq) AS first_seq, MAX(seq) AS last_seq, COUNT(*) = 11 AS complete
+FROM numbered GROUP BY user_id, trip_id, 3
+"""

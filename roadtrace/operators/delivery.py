@@ -62,3 +62,29 @@ def resent_spool_points(send_log: DataFrame) -> DataFrame:
             .agg(F.count_distinct("attempt_id").alias("times_sent"),
                  F.min("attempted_at").alias("first_sent_at"), F.max("attempted_at").alias("last_sent_at"))
             .where(F.col("times_sent") >= 2))
+
+
+# Reference SQL (DuckDB dialect) over views named after the tables.
+
+RECONCILE_DELIVERY_SQL = """
+SELECT attempt_id, ANY_VALUE(user_id) AS user_id, COUNT(*) AS read_count,
+       COUNT(*) FILTER (WHERE sent) AS sent_count,
+       CASE WHEN COUNT(*) FILTER (WHERE sent) = COUNT(*) AND COUNT(*) > 0 THEN 'clear' ELSE 'retain' END AS verdict
+FROM send_log GROUP BY attempt_id
+"""
+
+RESENT_SPOOL_POINTS_SQL = """
+SELECT user_id, spool_seq, COUNT(DISTINCT attempt_id) AS times_sent,
+       MIN(attempted_at) AS first_sent_at, MAX(attempted_at) AS last_sent_at
+FROM send_log WHERE sent GROUP BY user_id, spool_seq HAVING COUNT(DISTINCT attempt_id) >= 2
+"""
+
+SPOOL_BACKLOG_SQL = """
+WITH clear AS (
+  SELECT attempt_id FROM send_log GROUP BY attempt_id
+  HAVING COUNT(*) FILTER (WHERE sent) = COUNT(*) AND COUNT(*) > 0),
+cleared AS (SELECT DISTINCT user_id, spool_seq FROM send_log WHERE attempt_id IN (SELECT attempt_id FROM clear)),
+points AS (SELECT DISTINCT user_id, spool_seq, spooled_at FROM spool_records)
+SELECT p.user_id, p.spool_seq, p.spooled_at FROM points p
+WHERE NOT EXISTS (SELECT 1 FROM cleared c WHERE c.user_id = p.user_id AND c.spool_seq = p.spool_seq)
+"""

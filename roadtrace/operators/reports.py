@@ -27,3 +27,20 @@ def legacy_top_speed_by_day(legacy: DataFrame) -> DataFrame:
             .groupBy(F.to_date(local).alias("dt"))
             .agg(F.max(F.col("speed") * F.lit(MPH_PER_MPS)).alias("speed_mph"))
             .select("speed_mph", "dt"))
+
+
+# Reference SQL (DuckDB dialect) over a view ``legacy_points``.
+_LEGACY_LOCAL_TS = """CASE WHEN regexp_full_match(ts,
+    '[0-9]{4}-[0-9]{2}-[0-9]{2}T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?')
+  THEN TRY_CAST(regexp_replace(ts, '(Z|[+-][0-9]{2}:[0-9]{2})$', '') AS TIMESTAMP) END"""
+
+LEGACY_VALID_POINTS_SQL = f"""
+SELECT lat, long AS lon, speed, {_LEGACY_LOCAL_TS} AS ts
+FROM legacy_points WHERE lat IS NOT NULL AND long IS NOT NULL AND lat <> 0 AND long <> 0
+"""
+
+LEGACY_TOP_SPEED_SQL = f"""
+SELECT MAX(speed * 2.237) AS speed_mph, CAST({_LEGACY_LOCAL_TS} AS DATE) AS dt
+FROM legacy_points WHERE ts IS NOT NULL AND trim(ts, ' ') <> '' AND {_LEGACY_LOCAL_TS} IS NOT NULL
+GROUP BY 2
+"""

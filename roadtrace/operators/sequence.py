@@ -76,10 +76,17 @@ def number_rows(df: DataFrame, keys: Sequence[str], order_col: str, out: str,
     counts = df.groupBy(*keys, b).agg(F.count(F.lit(1)).alias("__n"))
     earlier = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*keys, b, F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__offset"))
-    joined = local.join(offsets, on=[*keys, b], how="inner")
+    joined = join_on_keys(local, offsets, [*keys, b])
     return joined.withColumn(out, (F.col("__offset") + F.col("__local")).cast("long")).drop("__local", "__offset", b)
 
 
+def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner join on ``keys`` where null equals null (a null trip id is a key of its own)."""
+    renamed = right.select(*[F.col(c).alias(f"__r_{c}") if c in keys else F.col(c) for c in right.columns])
+    cond = [left[k].eqNullSafe(renamed[f"__r_{k}"]) for k in keys]
+    return left.join(renamed, on=cond, how="inner").drop(*[f"__r_{k}" for k in keys])
+
+
 def chunk_of(number_col: str, size: int) -> Column:
     """Chunk of a 1-based dense point number."""
     return ((F.col(number_col) - 1) / F.lit(size)).cast("long")
@@ -116,6 +123,6 @@ def running_total(df: DataFrame, keys: Sequence[str], bucket: str, order_col: st
     totals = df.groupBy(*keys, bucket).agg(F.sum("__v").alias("__t"))
     earlier = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*keys, bucket, F.coalesce(F.sum("__t").over(earlier), F.lit(0)).alias("__offset"))
-    return (local.join(offsets, on=[*keys, bucket], how="inner")
+    return (join_on_keys(local, offsets, [*keys, bucket])
             .withColumn(out, (F.col("__offset") + F.col("__local")).cast("long"))
             .drop("__v", "__local", "__offset"))

@@ -132,3 +132,65 @@ def step_distances(trips: DataFrame) -> DataFrame:
     """Per row: metres from the previous row of its trip in (ts, id) order (see movement)."""
     from roadtrace.operators.movement import trip_steps
     return trip_steps(trips)
+
+
+# Reference SQL (DuckDB dialect) over views named after the tables; the tests
+# compare each query above with it.
+
+TRIP_STATS_SQL = """
+SELECT tripId, AVG(speed) AS averageSpeed, COUNT(*) AS points, MIN(ts) AS start_ts, MAX(ts) AS end_ts
+FROM trips GROUP BY tripId
+"""
+
+TRIP_WKT_SQL = """
+WITH lines AS (
+  SELECT tripId, COUNT(*) AS n,
+         string_agg(CAST(lon AS VARCHAR) || ' ' || CAST(lat AS VARCHAR), ',' ORDER BY ts, id) AS pairs
+  FROM trips WHERE lat IS NOT NULL AND lon IS NOT NULL GROUP BY tripId)
+SELECT t.tripId, CASE WHEN l.n >= 2 THEN 'LINESTRING(' || l.pairs || ')' END AS wkt
+FROM (SELECT DISTINCT tripId FROM trips) t LEFT JOIN lines l USING (tripId)
+"""
+
+TRIP_LINES_SQL = """
+WITH lines AS (
+  SELECT tripId, COUNT(*) AS n,
+         string_agg('[' || CAST(lon AS VARCHAR) || ',' || CAST(lat AS VARCHAR) || ']', ',' ORDER BY ts, id) AS pairs
+  FROM trips WHERE lat IS NOT NULL AND lon IS NOT NULL GROUP BY tripId),
+stats AS (
+  SELECT tripId, AVG(speed) AS averageSpeed, COUNT(*) AS points, MIN(ts) AS start_ts, MAX(ts) AS end_ts
+  FROM trips GROUP BY tripId)
+SELECT s.tripId,
+       CASE WHEN l.n >= 2 THEN '{"type":"LineString","coordinates":[' || l.pairs || ']}' END AS tripLine,
+       s.averageSpeed, s.points, s.start_ts, s.end_ts
+FROM stats s LEFT JOIN lines l USING (tripId)
+"""
+
+TOP_SPEED_BY_DAY_SQL = """
+SELECT CAST(timezone('UTC', ts) AS DATE) AS dt, MAX(speed * 2.237) AS speed_mph
+FROM trips GROUP BY 1
+"""
+
+VALID_POINTS_SQL = """
+SELECT id, CAST(lat AS DOUBLE) AS lat, CAST(lon AS DOUBLE) AS lon, speed, ts
+FROM trips WHERE lat IS NOT NULL AND lon IS NOT NULL AND lat <> 0 AND lon <> 0
+"""
+
+VALID_POINTS_BY_DAY_SQL = """
+SELECT CAST(timezone('UTC', ts) AS DATE) AS dt, COUNT(*) AS valid_points, COUNT(DISTINCT userId) AS devices
+FROM trips WHERE lat IS NOT NULL AND lon IS NOT NULL AND lat <> 0 AND lon <> 0 GROUP BY 1
+"""
+
+DUPLICATE_DELIVERY_BY_TRIP_SQL = """
+WITH stored AS (SELECT tripId, COUNT(*) AS stored_rows FROM trips GROUP BY tripId),
+distinct_points AS (
+  SELECT tripId, COUNT(*) AS distinct_points
+  FROM (SELECT DISTINCT tripId, userId, lat, lon, altitude, speed, ts FROM trips) GROUP BY tripId)
+SELECT tripId, stored_rows, distinct_points, stored_rows - distinct_points AS extra_rows
+FROM stored JOIN distinct_points USING (tripId)
+"""
+
+DEDUPE_TRIP_POINTS_SQL = """
+SELECT id, tripId, userId, lat, lon, altitude, speed, ts, updated_at FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY tripId, userId, lat, lon, altitude, speed, ts ORDER BY id) AS rn
+  FROM trips) WHERE rn = 1
+"""
