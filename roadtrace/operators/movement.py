@@ -33,6 +33,7 @@ from pyspark.sql.types import (
 )
 
 from roadtrace.functions.geodesic import with_geodesic_m
+from roadtrace.session import ship_package
 from roadtrace.operators.sequence import (
     POINT_CHUNK_SIZE, SEQ_BUCKET_WIDTH, carry_rows, number_rows, running_total, with_halo,
 )
@@ -235,6 +236,7 @@ def mark_standstill_checks(movement: DataFrame, n: int = STANDSTILL_POINTS, thre
     """
     if chunk_size < n:
         raise ValueError("chunk_size must be at least n")
+    ship_package(movement.sparkSession)
     flags = movement.select("user_id", "chunk", "point_no", "online")
     transitions = flags.groupBy("user_id", "chunk").applyInPandas(_chunk_transitions(n, chunk_size),
                                                                    _transition_schema())

@@ -89,11 +89,14 @@ def stream_trip_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_clean_reports_run(spark: SparkSession, source: str, folders: StreamFolders, keys=TRIP_KEYS,
-                             max_files_per_trigger: int | None = None) -> DataFrame:
+                             max_files_per_trigger: int | None = None,
+                             horizon: int = stateful.DEFAULT_HORIZON) -> DataFrame:
+    """Stream raw reports through the cleaning chain; returns the current clean points."""
     reports = file_stream(spark, source, FIX_REPORTS, max_files_per_trigger)
-    cleaned = stateful.stream_clean_reports(reports, keys)
-    drain(cleaned.writeStream.format("parquet").option("path", folders.output), folders.checkpoint)
-    return spark.read.parquet(folders.output)
+    changelog = stateful.stream_clean_reports(reports, keys, horizon=horizon)
+    drain(changelog.writeStream.format("parquet").option("path", folders.output), folders.checkpoint)
+    current = stateful.latest_versions(spark.read.parquet(folders.output), flag="kept")
+    return current.select(*[f.name for f in stateful._point_schema("trip_id" in keys).fields])
 
 
 def stream_clean_reports(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,14 +104,14 @@ def stream_clean_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_assign_trips_run(spark: SparkSession, source: str, folders: StreamFolders,
-                            max_files_per_trigger: int | None = None) -> DataFrame:
-    """Two queries with a table between them: clean per device, then split into trips."""
-    clean = StreamFolders(f"{folders.root}/clean")
-    stream_clean_reports_run(spark, source, clean, keys=DEVICE_KEYS, max_files_per_trigger=max_files_per_trigger)
-    points = file_stream(spark, clean.output, stateful._point_schema(False), max_files_per_trigger)
-    assigned = stateful.stream_assign_trips(points)
-    drain(assigned.writeStream.format("parquet").option("path", folders.output), folders.checkpoint)
-    return spark.read.parquet(folders.output).select("user_id", "seq", "trip_no", "trip_id")
+                            max_files_per_trigger: int | None = None,
+                            horizon: int = stateful.DEFAULT_HORIZON) -> DataFrame:
+    """Stream raw reports, clean them per device and split them into trips; returns the current trips."""
+    reports = file_stream(spark, source, FIX_REPORTS, max_files_per_trigger)
+    changelog = stateful.stream_assign_trips(reports, horizon=horizon)
+    drain(changelog.writeStream.format("parquet").option("path", folders.output), folders.checkpoint)
+    current = stateful.latest_versions(spark.read.parquet(folders.output), flag="kept")
+    return current.select("user_id", "seq", "trip_no", "trip_id")
 
 
 def stream_assign_trips(spark: SparkSession, folder: str) -> DataFrame:

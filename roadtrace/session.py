@@ -74,3 +74,32 @@ def cut_lineage(df):
     """
     shared_folder(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``roadtrace`` importable in Python workers (once per SparkContext).
+
+    Operators that run Python on executors (``applyInPandas`` and the
+    stateful stream operators) pickle functions of this package by
+    reference, so executors need the package itself: it is zipped on the
+    driver and distributed with ``addPyFile``.
+    """
+    import zipfile
+
+    sc = spark.sparkContext
+    marker = sc.applicationId
+    if marker in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="roadtrace-code-"), "roadtrace.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _dirs, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(marker)
