@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from roadtrace.functions.once import with_columns_once
 from roadtrace.functions.timeparse import epoch_seconds_floor, iso_instant, micros_between
 from roadtrace.operators.sequence import SEQ_BUCKET_WIDTH, bucket_of, carry_rows
 
@@ -44,8 +45,9 @@ def _fix_instant(reports: DataFrame) -> Column:
 def local_checks(reports: DataFrame, max_drift_s: float = DEFAULT_MAX_DRIFT_S, drop_empty: bool = True) -> DataFrame:
     """Rules 1-5 on each row: adds ``fix_ts``, defaulted values and ``local_reason``."""
     drift_us = int(round(max_drift_s * 1_000_000))
-    df = reports.withColumns({
-        "fix_ts": _fix_instant(reports),
+    # The parse feeds several rules; evaluate it once per row.
+    df = with_columns_once(reports, {"fix_ts": _fix_instant(reports)})
+    df = df.withColumns({
         "lat0": F.coalesce(F.col("lat"), F.lit(0.0)),
         "lon0": F.coalesce(F.col("lon"), F.lit(0.0)),
         "alt0": F.coalesce(F.col("alt"), F.lit(0.0)),
