@@ -7,9 +7,9 @@ many tasks.
 
 Device tracks (clean points keyed by device): points are numbered densely
 per device (``point_no``) and cut into chunks of consecutive numbers.  The
-mean step over the latest ``n`` points is an exact difference of decimal
-prefix sums inside each chunk, which sees the previous chunk's last
-``n - 1`` points as a halo.
+mean step over the latest ``n`` points is a difference of short running
+sums inside each chunk, which sees the previous chunk's last ``n - 1``
+points as a halo.
 
 Standstill checks follow a sequential rule: the first check is at the first
 online point numbered ``n`` or more, each later one at the first online
@@ -42,8 +42,8 @@ STANDSTILL_POINTS = 300
 MOVEMENT_THRESHOLD_M = 0.1
 CHUNKS_PER_BLOCK = 512
 SECONDS_PER_DAY = 86_400
-# Steps are summed as decimals with this many fractional digits (exact differences).
-STEP_SCALE = 12
+# Running sums of steps restart every this many points (at least n).
+STEP_BLOCK = 512
 
 
 # --------------------------------------------------------------------------- stored trips
@@ -101,26 +101,37 @@ def rolling_movement(points: DataFrame, n: int = STANDSTILL_POINTS, threshold_m:
     ``points`` needs ``user_id, seq, point_no, lat, lon`` (``point_no`` dense
     per device).  Output keeps the input columns and adds ``chunk``,
     ``step_m``, ``mean_step_m`` (null below point ``n``) and ``moving``.
+
+    The window sum is a difference of running sums that restart every
+    ``block`` points (``block >= n``), so a window spans at most two blocks
+    and the running sums stay small: rounding stays far below the distance
+    tolerance, and every row costs O(1) instead of ``n`` additions.
     """
     if n < 2:
         raise ValueError("n must be at least 2")
+    block = max(STEP_BLOCK, n)
     rows = with_halo(points, "point_no", "chunk", n - 1, chunk_size)
     w = Window.partitionBy("user_id", "chunk").orderBy("point_no")
     rows = rows.withColumns({"__plat": F.lag("lat").over(w), "__plon": F.lag("lon").over(w)})
     rows = with_geodesic_m(rows, "__plat", "__plon", "lat", "lon", "step_m")
-    step_dec = F.col("step_m").cast(f"decimal({12 + STEP_SCALE},{STEP_SCALE})")
-    upto = w.rowsBetween(Window.unboundedPreceding, 0)
-    rows = rows.withColumns({
-        "__s": F.coalesce(F.sum(step_dec).over(upto), F.lit(0).cast(f"decimal(38,{STEP_SCALE})")),
-        "__k": F.count("step_m").over(upto),
-    })
-    lag_s = F.lag("__s", n - 1).over(w)
-    lag_k = F.lag("__k", n - 1).over(w)
-    mean = F.try_divide((F.col("__s") - lag_s).cast("double"), (F.col("__k") - lag_k).cast("double"))
+    rows = rows.withColumns({"__blk": ((F.col("point_no") - 1) / F.lit(block)).cast("long"),
+                             "__x": F.coalesce(F.col("step_m"), F.lit(0.0)),
+                             "__c": F.col("step_m").isNotNull().cast("long")})
+    in_block = Window.partitionBy("user_id", "chunk", "__blk").orderBy("point_no")
+    upto = in_block.rowsBetween(Window.unboundedPreceding, 0)
+    whole = in_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rows = rows.withColumns({"__s": F.sum("__x").over(upto), "__k": F.sum("__c").over(upto),
+                             "__ts": F.sum("__x").over(whole), "__tk": F.sum("__c").over(whole)})
+    back = n - 1
+    lag = {name: F.lag(name, back).over(w) for name in ("__s", "__k", "__ts", "__tk", "__blk")}
+    same = lag["__blk"] == F.col("__blk")
+    window_sum = F.when(same, F.col("__s") - lag["__s"]).otherwise(lag["__ts"] - lag["__s"] + F.col("__s"))
+    window_n = F.when(same, F.col("__k") - lag["__k"]).otherwise(lag["__tk"] - lag["__k"] + F.col("__k"))
+    mean = F.try_divide(window_sum, window_n.cast("double"))
     rows = rows.withColumn("mean_step_m", F.when(F.col("point_no") >= n, mean))
     return (rows.where(~F.col("__halo"))
             .withColumn("moving", F.col("mean_step_m") >= F.lit(threshold_m))
-            .drop("__plat", "__plon", "__s", "__k", "__halo"))
+            .drop("__plat", "__plon", "__blk", "__x", "__c", "__s", "__k", "__ts", "__tk", "__halo"))
 
 
 def _transition_schema():

@@ -70,10 +70,17 @@ def cut_lineage(df):
     """Materialise ``df`` in the shared folder and continue from the copy.
 
     Used where a multi-pass plan reads the same intermediate several times:
-    the copy survives lost executors and spares recomputing the input.
+    the copy survives lost executors and spares recomputing the input.  The
+    rows are persisted first, so writing the checkpoint does not compute the
+    plan a second time; the cache is released once the copy exists.
     """
+    from pyspark import StorageLevel
+
     shared_folder(df.sparkSession)
-    return df.checkpoint(eager=True)
+    held = df.persist(StorageLevel.MEMORY_AND_DISK)
+    copy = held.checkpoint(eager=True)
+    held.unpersist()
+    return copy
 
 
 _SHIPPED: set[str] = set()

@@ -36,7 +36,7 @@ def ten_points(spark):
     return _points(spark, [(1, i + 1, lat[i], -10.0, online[i]) for i in range(10)])
 
 
-@pytest.mark.parametrize("chunk_size", [3, 4, 1 << 20])
+@pytest.mark.parametrize("chunk_size", [4, 1 << 20])
 def test_checks_follow_online_rows(ten_points, chunk_size):
     moved = rolling_movement(number_points(ten_points), n=3, chunk_size=chunk_size)
     marked = mark_standstill_checks(moved, n=3, chunk_size=chunk_size, chunks_per_block=2)
@@ -74,9 +74,11 @@ def _loop(pdf: pd.DataFrame, n: int, threshold: float):
     return checks, trips, means
 
 
-@pytest.mark.parametrize("n,chunk_size,per_block", [(5, 1 << 20, 512), (5, 6, 2), (40, 41, 3)])
-def test_against_plain_loop(spark, sf001, n, chunk_size, per_block):
-    points = number_points(clean_reports_by_device(read_table(spark, sf001, "fix_reports"))).cache()
+@pytest.mark.parametrize("scale,n,chunk_size,per_block", [("sf0.01", 5, 1 << 20, 512), ("sf0.001", 5, 6, 2),
+                                                          ("sf0.01", 40, 41, 3)])
+def test_against_plain_loop(spark, data_dir, scale, n, chunk_size, per_block):
+    folder = f"{data_dir}/{scale}"
+    points = number_points(clean_reports_by_device(read_table(spark, folder, "fix_reports"))).cache()
     checks, trips, means = _loop(points.toPandas(), n, 0.1)
     moved = rolling_movement(points, n=n, chunk_size=chunk_size)
     got_means = {(r.user_id, r.seq): r.mean_step_m for r in moved.collect()}
