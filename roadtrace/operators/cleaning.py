@@ -28,7 +28,7 @@ from pyspark.sql.types import StringType
 
 from roadtrace.functions.once import with_columns_once
 from roadtrace.functions.timeparse import epoch_seconds_floor, iso_instant, micros_between
-from roadtrace.operators.sequence import SEQ_BUCKET_WIDTH, bucket_of, carry_rows
+from roadtrace.operators.sequence import SEQ_BUCKET_COLUMN, SEQ_BUCKET_WIDTH, bucket_of, carry_rows
 
 DEFAULT_MAX_DRIFT_S = 5.0
 REASONS = ("class", "time", "mode", "stale", "empty", "repeat")
@@ -89,10 +89,10 @@ def annotate_reports(reports: DataFrame, keys: Sequence[str] = TRIP_KEYS, *,
     repeat = passing & F.col("__prev").isNotNull() & (F.col("__prev.lat0") == F.col("lat0")) & (
         F.col("__prev.lon0") == F.col("lon0"))
     return (rows.withColumn("reason", F.coalesce(F.col("local_reason"), F.when(repeat, F.lit("repeat"))))
-            .drop("__b", "__carry", "__copy", "__prev"))
+            .drop("__carry", "__copy", "__prev"))
 
 
-def _as_points(annotated: DataFrame, with_trip: bool) -> DataFrame:
+def _as_points(annotated: DataFrame, with_trip: bool, keep_bucket: bool = False) -> DataFrame:
     cols = [F.col("user_id")]
     if with_trip:
         cols.append(F.col("trip_id"))
@@ -102,21 +102,25 @@ def _as_points(annotated: DataFrame, with_trip: bool) -> DataFrame:
         epoch_seconds_floor("fix_ts").alias("timestamp"),
         F.coalesce(F.col("online"), F.lit(True)).alias("online"),
     ]
+    if keep_bucket:
+        cols.append(F.col("__b").alias(SEQ_BUCKET_COLUMN))
     return annotated.where(F.col("reason").isNull()).select(*cols)
 
 
 def clean_reports(reports: DataFrame, *, keys: Sequence[str] = TRIP_KEYS, max_drift_s: float = DEFAULT_MAX_DRIFT_S,
-                  drop_empty: bool = True, bucket_width: int = SEQ_BUCKET_WIDTH) -> DataFrame:
+                  drop_empty: bool = True, bucket_width: int = SEQ_BUCKET_WIDTH, keep_bucket: bool = False) -> DataFrame:
     """Clean points: one row per kept report.
 
     Columns ``user_id, [trip_id,] seq, lat, lon, altitude, speed, timestamp,
     online``; ``trip_id`` is present when it is part of ``keys``.
     ``timestamp`` is the fix time in whole epoch seconds (rounded down) and a
-    null ``online`` reads as true.
+    null ``online`` reads as true.  ``keep_bucket`` also returns the seq
+    bucket the rows are partitioned by, so that a following numbering step
+    reuses the partitioning instead of shuffling again.
     """
     annotated = annotate_reports(reports, keys, max_drift_s=max_drift_s, drop_empty=drop_empty,
                                  keep_rejected=False, bucket_width=bucket_width)
-    return _as_points(annotated, "trip_id" in keys)
+    return _as_points(annotated, "trip_id" in keys, keep_bucket)
 
 
 def clean_reports_by_device(reports: DataFrame, **kwargs) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadtrace.operators.sequence import SEQ_BUCKET_WIDTH, number_rows
@@ -19,6 +19,17 @@ from roadtrace.operators.sequence import SEQ_BUCKET_WIDTH, number_rows
 DEFAULT_BUFFER_SIZE = 10
 
 
+def batch_points(points: DataFrame, keys: Sequence[str] = ("user_id", "trip_id"),
+                 buffer_size: int = DEFAULT_BUFFER_SIZE, bucket_width: int = SEQ_BUCKET_WIDTH) -> DataFrame:
+    """Every point with its ``batch_no`` (batches of ``buffer_size + 1`` per key in ``seq`` order)
+    and ``complete``: whether its batch is full, i.e. would have been flushed."""
+    size = buffer_size + 1
+    numbered = number_rows(points, keys, "seq", "__n", width=bucket_width)
+    batched = numbered.withColumn("batch_no", ((F.col("__n") - 1) / F.lit(size)).cast("long")).drop("__n")
+    members = Window.partitionBy(*keys, "batch_no")
+    return batched.withColumn("complete", F.count(F.lit(1)).over(members) == F.lit(size))
+
+
 def upload_batches(points: DataFrame, keys: Sequence[str] = ("user_id", "trip_id"),
                    buffer_size: int = DEFAULT_BUFFER_SIZE, bucket_width: int = SEQ_BUCKET_WIDTH) -> DataFrame:
     """One row per batch of ``buffer_size + 1`` points per key in ``seq`` order.

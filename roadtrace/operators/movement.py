@@ -35,7 +35,7 @@ from pyspark.sql.types import (
 from roadtrace.functions.geodesic import with_geodesic_m
 from roadtrace.session import ship_package
 from roadtrace.operators.sequence import (
-    POINT_CHUNK_SIZE, SEQ_BUCKET_WIDTH, carry_rows, number_rows, running_total, with_halo,
+    POINT_CHUNK_SIZE, SEQ_BUCKET_COLUMN, SEQ_BUCKET_WIDTH, carry_rows, number_rows, running_total, with_halo,
 )
 
 STANDSTILL_POINTS = 300
@@ -90,8 +90,9 @@ def trip_distance(trips: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- device tracks
 
 def number_points(points: DataFrame, bucket_width: int = SEQ_BUCKET_WIDTH) -> DataFrame:
-    """Add ``point_no``: 1, 2, 3, ... per device in ``seq`` order."""
-    return number_rows(points, ["user_id"], "seq", "point_no", width=bucket_width)
+    """Add ``point_no``: 1, 2, 3, ... per device in ``seq`` order (drops a passed-along seq bucket)."""
+    numbered = number_rows(points, ["user_id"], "seq", "point_no", width=bucket_width)
+    return numbered.drop(SEQ_BUCKET_COLUMN)
 
 
 def rolling_movement(points: DataFrame, n: int = STANDSTILL_POINTS, threshold_m: float = MOVEMENT_THRESHOLD_M,

@@ -30,6 +30,8 @@ from pyspark.sql import functions as F
 
 # Rows of one device per bucket of consecutive seq values.
 SEQ_BUCKET_WIDTH = 1 << 20
+# Name of a seq-bucket column a producer may pass along with its rows.
+SEQ_BUCKET_COLUMN = "seq_bucket"
 # Consecutive point numbers per chunk for windows over the latest N points.
 POINT_CHUNK_SIZE = 1 << 20
 
@@ -70,8 +72,11 @@ def number_rows(df: DataFrame, keys: Sequence[str], order_col: str, out: str,
     buckets (a window over the small summary) and joined back by bucket.
     """
     keys = list(keys)
-    b = "__nb"
-    df = df.withColumn(b, bucket_of(order_col, width))
+    if SEQ_BUCKET_COLUMN in df.columns and order_col == "seq" and width == SEQ_BUCKET_WIDTH:
+        b = SEQ_BUCKET_COLUMN  # already partitioned by it: no new shuffle
+    else:
+        b = "__nb"
+        df = df.withColumn(b, bucket_of(order_col, width))
     local = df.withColumn("__local", F.row_number().over(Window.partitionBy(*keys, b).orderBy(order_col)))
     counts = df.groupBy(*keys, b).agg(F.count(F.lit(1)).alias("__n"))
     earlier = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
@@ -80,10 +85,19 @@ def number_rows(df: DataFrame, keys: Sequence[str], order_col: str, out: str,
     return joined.withColumn(out, (F.col("__offset") + F.col("__local")).cast("long")).drop("__local", "__offset", b)
 
 
+# Keys that are never null: the device id and the bucket columns these helpers derive.
+NEVER_NULL_KEYS = ("user_id", "seq_bucket", "__nb", "chunk")
+
+
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Inner join on ``keys`` where null equals null (a null trip id is a key of its own)."""
+    """Inner join on ``keys``; keys that may be null (a client's trip id) match null to null.
+
+    Never-null keys use plain equality, so a side already partitioned by
+    them keeps its partitioning and is not shuffled again.
+    """
     renamed = right.select(*[F.col(c).alias(f"__r_{c}") if c in keys else F.col(c) for c in right.columns])
-    cond = [left[k].eqNullSafe(renamed[f"__r_{k}"]) for k in keys]
+    cond = [left[k] == renamed[f"__r_{k}"] if k in NEVER_NULL_KEYS else left[k].eqNullSafe(renamed[f"__r_{k}"])
+            for k in keys]
     return left.join(renamed, on=cond, how="inner").drop(*[f"__r_{k}" for k in keys])
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadtrace.operators.cleaning import DEVICE_KEYS, clean_reports
-from roadtrace.session import work_folder
+from roadtrace.session import cut_lineage, work_folder
 from roadtrace.sources import nmea, report_logs
 from roadtrace.sources.tables import read_table
 
@@ -17,8 +17,9 @@ def load_report_logs_job(spark: SparkSession, folder: str, output: str | None =
     lines = read_table(spark, folder, "report_lines")
     target = output or work_folder(spark, "reports")
     quarantine = rejects_output or work_folder(spark, "report-line-rejects")
-    report_logs.report_line_rejects(lines).write.mode("overwrite").parquet(quarantine)
-    report_logs.load_report_logs(lines).write.mode("overwrite").parquet(target)
+    checked = cut_lineage(report_logs.check_lines(lines))  # parse once, write both tables from it
+    report_logs.rejected_lines(checked).write.mode("overwrite").parquet(quarantine)
+    report_logs.loaded_reports(checked).write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
 
 
@@ -30,8 +31,9 @@ def nmea_to_reports_job(spark: SparkSession, folder: str, rejects_output: str |
     """Assemble reports from NMEA fix groups; invalid lines go to a quarantine table."""
     lines = read_table(spark, folder, "nmea_lines")
     quarantine = rejects_output or work_folder(spark, "nmea-line-rejects")
-    nmea.nmea_line_rejects(lines).write.mode("overwrite").parquet(quarantine)
-    return nmea.nmea_to_reports(lines)
+    checked = cut_lineage(nmea.check_sentences(lines))  # check once, for the quarantine and the reports
+    nmea.rejected_sentences(checked).write.mode("overwrite").parquet(quarantine)
+    return nmea.reports_from_checked(checked)
 
 
 def nmea_line_rejects_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roadtrace.operators import movement
 from roadtrace.operators.cleaning import clean_reports_by_device
-from roadtrace.operators.delivery import upload_batches
+from roadtrace.operators.delivery import batch_points
 from roadtrace.session import cut_lineage, work_folder
 from roadtrace.sources.tables import read_table
 from roadtrace.sources.wire import points_to_messages
@@ -15,13 +15,13 @@ from roadtrace.sources.wire import points_to_messages
 
 def device_movement(spark: SparkSession, folder: str, n: int = movement.STANDSTILL_POINTS) -> DataFrame:
     """Clean points per device, numbered, with the rolling mean step (lineage cut)."""
-    points = clean_reports_by_device(read_table(spark, folder, "fix_reports"))
+    points = clean_reports_by_device(read_table(spark, folder, "fix_reports"), keep_bucket=True)
     numbered = cut_lineage(movement.number_points(points))
     return cut_lineage(movement.rolling_movement(numbered, n=n))
 
 
 def rolling_movement_job(spark: SparkSession, folder: str) -> DataFrame:
-    points = clean_reports_by_device(read_table(spark, folder, "fix_reports"))
+    points = clean_reports_by_device(read_table(spark, folder, "fix_reports"), keep_bucket=True)
     rolled = movement.rolling_movement(movement.number_points(points))
     return rolled.select("user_id", "seq", "point_no", "mean_step_m", "moving")
 
@@ -60,12 +60,8 @@ def capture_reports_to_queue(spark: SparkSession, folder: str, spool_output: str
     messages = cut_lineage(messages)
 
     spool = spool_output or work_folder(spark, "spool")
-    batches = upload_batches(points, keys=("user_id", "trip_id")).where(F.col("complete"))
-    batch_rows = (points.join(batches.select("user_id", "trip_id", "first_seq", "last_seq", "batch_no"),
-                              ["user_id", "trip_id"])
-                  .where(F.col("seq").between(F.col("first_seq"), F.col("last_seq"))))
-    (points_to_messages(batch_rows)
-     .select("user_id", "trip_id", "batch_no", "seq", F.col("value").alias("payload"))
+    in_full_batches = batch_points(messages, keys=("user_id", "trip_id")).where(F.col("complete"))
+    (in_full_batches.select("user_id", "trip_id", "batch_no", "seq", F.col("value").alias("payload"))
      .write.mode("overwrite").parquet(spool))
 
     queue = queue_output or work_folder(spark, "queue")

@@ -43,10 +43,15 @@ def check_sentences(lines: DataFrame) -> DataFrame:
     return df.withColumns({"body": body, "problem": problem})
 
 
+def rejected_sentences(checked: DataFrame) -> DataFrame:
+    """Quarantine rows from :func:`check_sentences` output."""
+    return checked.where(F.col("problem").isNotNull()).select("user_id", "seq", "line",
+                                                              F.col("problem").alias("reason"))
+
+
 def nmea_line_rejects(lines: DataFrame) -> DataFrame:
     """One row per distinct (user_id, seq) whose line is not a valid sentence."""
-    return (check_sentences(lines).where(F.col("problem").isNotNull())
-            .select("user_id", "seq", "line", F.col("problem").alias("reason")))
+    return rejected_sentences(check_sentences(lines))
 
 
 def _field(body: Column, i: int) -> Column:
@@ -72,7 +77,12 @@ def _fix_time(date: Column, time: Column) -> Column:
 def nmea_to_reports(lines: DataFrame, bucket_width: int = SEQ_BUCKET_WIDTH) -> DataFrame:
     """One report per GGA group: ``user_id, seq, received_at, report_class, mode, fix_time,
     lat, lon, alt, speed``."""
-    valid = check_sentences(lines).where(F.col("problem").isNull())
+    return reports_from_checked(check_sentences(lines), bucket_width)
+
+
+def reports_from_checked(checked: DataFrame, bucket_width: int = SEQ_BUCKET_WIDTH) -> DataFrame:
+    """Fix-group reports from :func:`check_sentences` output."""
+    valid = checked.where(F.col("problem").isNull())
     kind = F.substring(F.col("body"), 1, 5)
     valid = valid.withColumns({"kind": kind, "__b": bucket_of("seq", bucket_width)})
     grouped = running_total(valid, ["user_id"], "__b", "seq", (F.col("kind") == "GPGGA").cast("int"), "group_no")

@@ -45,6 +45,25 @@ def read_log_lines(spark: SparkSession, location: str, streaming: bool = False)
     return lines.select("path", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
 
 
+def check_lines(lines: DataFrame) -> DataFrame:
+    """Distinct lines with their parse (``__v``, token types) and ``__problem`` (null when loadable)."""
+    return _checked_lines(lines)
+
+
+def loaded_reports(checked: DataFrame) -> DataFrame:
+    """Typed reports from :func:`check_lines` output."""
+    df = checked.where(F.col("__problem").isNull())
+    cols = {OUTPUT_NAMES.get(k, k): typed_value(F.col(f"__v.`{k}`"), w) for k, w in REPORT_KEYS.items()}
+    cols["received_at"] = F.col("__received")
+    return df.select("path", "line_no", *[cols[c].alias(c) for c in REPORT_COLUMNS[2:]])
+
+
+def rejected_lines(checked: DataFrame) -> DataFrame:
+    """Quarantine rows from :func:`check_lines` output."""
+    return checked.where(F.col("__problem").isNotNull()).select("path", "line_no", "line",
+                                                               F.col("__problem").alias("reason"))
+
+
 def _checked_lines(lines: DataFrame) -> DataFrame:
     distinct = lines.dropDuplicates(["path", "line_no"])
     text = F.col("line")
@@ -71,16 +90,12 @@ def _checked_lines(lines: DataFrame) -> DataFrame:
 
 def load_report_logs(lines: DataFrame) -> DataFrame:
     """One typed report per loadable distinct (path, line_no)."""
-    df = _checked_lines(lines).where(F.col("__problem").isNull())
-    cols = {OUTPUT_NAMES.get(k, k): typed_value(F.col(f"__v.`{k}`"), w) for k, w in REPORT_KEYS.items()}
-    cols["received_at"] = F.col("__received")
-    return df.select("path", "line_no", *[cols[c].alias(c) for c in REPORT_COLUMNS[2:]])
+    return loaded_reports(check_lines(lines))
 
 
 def report_line_rejects(lines: DataFrame) -> DataFrame:
     """One row per distinct (path, line_no) that cannot be loaded: the line and why."""
-    df = _checked_lines(lines).where(F.col("__problem").isNotNull())
-    return df.select("path", "line_no", "line", F.col("__problem").alias("reason"))
+    return rejected_lines(check_lines(lines))
 
 
 def log_lines_schema():
