@@ -115,10 +115,14 @@ def with_halo(df: DataFrame, number_col: str, chunk: str, halo: int, size: int =
     """
     if halo > size:
         raise ValueError("the halo must not exceed the chunk size")
-    base = df.withColumn(chunk, chunk_of(number_col, size)).withColumn("__halo", F.lit(False))
-    tail = (base.where(F.pmod(F.col(number_col) - 1, F.lit(size)) >= size - halo)
-            .withColumn(chunk, F.col(chunk) + 1).withColumn("__halo", F.lit(True)))
-    return base.unionByName(tail)
+    own = chunk_of(number_col, size)
+    in_tail = F.pmod(F.col(number_col) - 1, F.lit(size)) >= size - halo
+    # One pass: a tail row is emitted twice, into its own chunk and as a halo row of the next.
+    copies = F.when(in_tail, F.array(F.struct(own.alias("c"), F.lit(False).alias("h")),
+                                     F.struct((own + 1).alias("c"), F.lit(True).alias("h")))
+                    ).otherwise(F.array(F.struct(own.alias("c"), F.lit(False).alias("h"))))
+    return (df.withColumn("__copy", F.explode(copies))
+            .withColumn(chunk, F.col("__copy.c")).withColumn("__halo", F.col("__copy.h")).drop("__copy"))
 
 
 def running_total(df: DataFrame, keys: Sequence[str], bucket: str, order_col: str, value: Column, out: str,

@@ -21,9 +21,7 @@ def device_movement(spark: SparkSession, folder: str, n: int = movement.STANDSTI
 
 
 def rolling_movement_job(spark: SparkSession, folder: str) -> DataFrame:
-    points = clean_reports_by_device(read_table(spark, folder, "fix_reports"), keep_bucket=True)
-    rolled = movement.rolling_movement(movement.number_points(points))
-    return rolled.select("user_id", "seq", "point_no", "mean_step_m", "moving")
+    return device_movement(spark, folder).select("user_id", "seq", "point_no", "mean_step_m", "moving")
 
 
 def _marked(spark: SparkSession, folder: str, n: int = movement.STANDSTILL_POINTS) -> tuple[DataFrame, DataFrame]:
