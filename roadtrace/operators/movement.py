@@ -48,6 +48,17 @@ STEP_BLOCK = 512
 
 # --------------------------------------------------------------------------- stored trips
 
+def _day_order_key():
+    """(ts, id) order inside a UTC day as one decimal, so the carry summary can hash-aggregate.
+
+    Microseconds of the day (11 digits) above the id shifted to be non-negative (20 digits).
+    """
+    micros_of_day = F.unix_micros("ts") - F.col("__day") * F.lit(SECONDS_PER_DAY * 1_000_000)
+    id_part = F.col("id").cast("decimal(20,0)") + F.expr("CAST('9223372036854775808' AS DECIMAL(20,0))")
+    return (micros_of_day.cast("decimal(38,0)") * F.expr("CAST('100000000000000000000' AS DECIMAL(38,0))")
+            + id_part).cast("decimal(38,0)")
+
+
 def trip_steps(trips: DataFrame) -> DataFrame:
     """``id, tripId, step_m``: metres from the previous row of the trip in (ts, id) order.
 
@@ -59,7 +70,7 @@ def trip_steps(trips: DataFrame) -> DataFrame:
         F.col("lat").cast("double").alias("lat"), F.col("lon").cast("double").alias("lon"),
         F.floor(F.unix_seconds("ts") / F.lit(SECONDS_PER_DAY)).cast("long").alias("__day"),
     ).withColumn("__carry", F.lit(False))
-    carries = carry_rows(rows, ["tripId"], "__day", F.struct("ts", "id"), F.lit(True), ["lat", "lon"])
+    carries = carry_rows(rows, ["tripId"], "__day", _day_order_key(), F.lit(True), ["lat", "lon"])
     both = rows.unionByName(carries.withColumn("__carry", F.lit(True)), allowMissingColumns=True)
     w = Window.partitionBy("tripId", "__day").orderBy(F.col("__carry").desc(), "ts", "id")
     both = both.withColumns({"__plat": F.lag("lat").over(w), "__plon": F.lag("lon").over(w)}).where(~F.col("__carry"))
