@@ -31,26 +31,31 @@ def trip_stats(trips: DataFrame) -> DataFrame:
     )
 
 
-def _ordered_text(points: DataFrame, key: str, piece: Column, order: list[str], sep: str = ",") -> DataFrame:
-    """Per ``key``: ``piece`` of every row joined by ``sep`` in ``order``; also the piece count.
+def _day_pieces(trips: DataFrame, piece: Column) -> DataFrame:
+    """Per (trip, UTC day): drawable rows' pieces in (ts, id) order, plus partial statistics.
 
-    Level one orders the rows of each (key, UTC day); level two joins the day
-    pieces of a key in day order.  Only the final text of a key is held whole.
+    Rows without both coordinates are counted but not drawn.  This is the
+    first of two levels; a trip's day pieces are joined in day order after.
     """
-    day = F.floor(F.unix_seconds(F.col(order[0])) / F.lit(SECONDS_PER_DAY)).cast("long")
-    level1 = (points.select(key, day.alias("__day"), *order, piece.alias("__piece"))
-              .groupBy(key, "__day")
-              .agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct(*order, "__piece"))),
-                                            lambda x: x["__piece"]), sep).alias("__text"),
-                   F.count(F.lit(1)).alias("__n")))
-    return (level1.groupBy(key)
-            .agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("__day", "__text"))),
-                                          lambda x: x["__text"]), sep).alias("text"),
-                 F.sum("__n").alias("pieces")))
-
-
-def _drawable(trips: DataFrame) -> DataFrame:
-    return trips.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+    drawable = F.col("lat").isNotNull() & F.col("lon").isNotNull()
+    day = F.floor(F.unix_seconds("ts") / F.lit(SECONDS_PER_DAY)).cast("long")
+    ordered = F.array_sort(F.collect_list(F.when(drawable, F.struct("ts", "id", piece.alias("p")))))
+    return (trips.groupBy("tripId", day.alias("__day"))
+            .agg(F.array_join(F.transform(ordered, lambda x: x["p"]), ",").alias("__text"),
+                 F.count(F.when(drawable, F.lit(1))).alias("__drawn"),
+                 F.sum("speed").alias("__speed_sum"), F.count("speed").alias("__speed_n"),
+                 F.count(F.lit(1)).alias("__rows"), F.min("ts").alias("__start"), F.max("ts").alias("__end")))
+
+
+def _per_trip(pieces: DataFrame) -> DataFrame:
+    """Second level: join a trip's non-empty day pieces in day order and merge the statistics."""
+    texts = F.array_sort(F.collect_list(F.when(F.col("__drawn") > 0, F.struct("__day", "__text"))))
+    return pieces.groupBy("tripId").agg(
+        F.array_join(F.transform(texts, lambda x: x["__text"]), ",").alias("text"),
+        F.sum("__drawn").alias("pieces"),
+        F.try_divide(F.sum("__speed_sum"), F.sum("__speed_n").cast("double")).alias("averageSpeed"),
+        F.sum("__rows").cast("long").alias("points"),
+        F.min("__start").alias("start_ts"), F.max("__end").alias("end_ts"))
 
 
 def plain_decimal(c: str) -> Column:
@@ -61,27 +66,21 @@ def plain_decimal(c: str) -> Column:
 def trip_wkt(trips: DataFrame) -> DataFrame:
     """Per trip: ``LINESTRING(lon lat,...)`` in (ts, id) order; null below 2 positions."""
     pair = F.concat(plain_decimal("lon"), F.lit(" "), plain_decimal("lat"))
-    lines = _ordered_text(_drawable(trips), "tripId", pair, ["ts", "id"])
-    all_trips = trips.select("tripId").distinct()
+    lines = _per_trip(_day_pieces(trips, pair))
     wkt = F.when(F.col("pieces") >= 2, F.concat(F.lit("LINESTRING("), F.col("text"), F.lit(")")))
-    return all_trips.join(lines.select("tripId", wkt.alias("wkt")), "tripId", "left")
+    return lines.select("tripId", wkt.alias("wkt"))
 
 
-def trip_geojson(trips: DataFrame) -> DataFrame:
-    """Per trip with a line: ``tripId, tripLine`` (GeoJSON LineString text)."""
+def trip_lines(trips: DataFrame) -> DataFrame:
+    """The trip-lines view: GeoJSON path, mean speed, point count, first and last time.
+
+    One scan: the statistics travel with the per-day pieces of the path.
+    """
     pair = F.concat(F.lit("["), plain_decimal("lon"), F.lit(","), plain_decimal("lat"), F.lit("]"))
-    lines = _ordered_text(_drawable(trips), "tripId", pair, ["ts", "id"])
+    lines = _per_trip(_day_pieces(trips, pair))
     line = F.when(F.col("pieces") >= 2, F.concat(
         F.lit('{"type":"LineString","coordinates":['), F.col("text"), F.lit("]}")))
-    return lines.select("tripId", line.alias("tripLine"))
-
-
-def trip_lines(trips: DataFrame) -> DataFrame:
-    """The trip-lines view: GeoJSON path, mean speed, point count, first and last time."""
-    stats = trip_stats(trips)
-    lines = trip_geojson(trips)
-    return (stats.join(lines, "tripId", "left")
-            .select("tripId", "tripLine", "averageSpeed", "points", "start_ts", "end_ts"))
+    return lines.select("tripId", line.alias("tripLine"), "averageSpeed", "points", "start_ts", "end_ts")
 
 
 def trip_lines_view(trips: DataFrame, name: str = "tripLines") -> DataFrame:
