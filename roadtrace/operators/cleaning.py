@@ -42,6 +42,63 @@ def _fix_instant(reports: DataFrame) -> Column:
     return F.col("fix_time").cast("timestamp")
 
 
+# The chain's steps one by one.  ``clean_reports`` applies the same rules in
+# one pass; these are for callers composing their own chain with ``transform``.
+
+def keep_position_reports(reports: DataFrame) -> DataFrame:
+    """Rule 1: keep reports whose class is exactly ``TPV``."""
+    return reports.where(F.coalesce(F.col("report_class") == F.lit("TPV"), F.lit(False)))
+
+
+def parse_fix_time(reports: DataFrame) -> DataFrame:
+    """Rule 2: add ``fix_ts`` from the ISO-8601 fix time; reports without a valid time are dropped."""
+    return with_columns_once(reports, {"fix_ts": _fix_instant(reports)}).where(F.col("fix_ts").isNotNull())
+
+
+def require_fix(reports: DataFrame) -> DataFrame:
+    """Rule 3: keep reports whose fix mode (null read as 0) is above 1."""
+    return reports.where(F.coalesce(F.col("mode"), F.lit(0)) > 1)
+
+
+def drop_stale(reports: DataFrame, max_drift_s: float = DEFAULT_MAX_DRIFT_S) -> DataFrame:
+    """Rule 4: drop reports received ``max_drift_s`` or more after the fix (needs ``fix_ts``)."""
+    drift_us = int(round(max_drift_s * 1_000_000))
+    return reports.where(~F.coalesce(micros_between("received_at", "fix_ts") >= drift_us, F.lit(False)))
+
+
+def fill_and_drop_empty(reports: DataFrame, drop_empty: bool = True) -> DataFrame:
+    """Rule 5: null position, altitude and speed become 0.0; optionally drop zero latitude or longitude."""
+    filled = reports.withColumns({c: F.coalesce(F.col(c), F.lit(0.0)) for c in ("lat", "lon", "alt", "speed")})
+    return filled.where((F.col("lat") != 0) & (F.col("lon") != 0)) if drop_empty else filled
+
+
+def drop_repeated_positions(reports: DataFrame, keys: Sequence[str] = TRIP_KEYS,
+                            bucket_width: int = SEQ_BUCKET_WIDTH) -> DataFrame:
+    """Rule 6: drop a report whose (lat, lon) equals that of the previous report of its key.
+
+    Apply it to reports that passed rules 1-5 (copies of a ``(user_id, seq)``
+    count once).  Works per (key, seq bucket) with the previous bucket's last
+    position carried in.
+    """
+    keys = list(keys)
+    df = reports.withColumns({"__b": bucket_of("seq", bucket_width), "__carry": F.lit(False)})
+    carries = carry_rows(df, keys, "__b", "seq", F.lit(True), ["lat", "lon"]).withColumn("__carry", F.lit(True))
+    rows = df.unionByName(carries, allowMissingColumns=True)
+    w = Window.partitionBy(*keys, "__b").orderBy(F.col("seq").asc_nulls_first())
+    rows = rows.withColumn("__copy", F.coalesce(F.lag("seq").over(w) == F.col("seq"), F.lit(False)))
+    rows = rows.where(~F.col("__copy")).withColumns({"__plat": F.lag("lat").over(w), "__plon": F.lag("lon").over(w)})
+    repeat = F.coalesce((F.col("__plat") == F.col("lat")) & (F.col("__plon") == F.col("lon")), F.lit(False))
+    return rows.where(~F.col("__carry") & ~repeat).drop("__b", "__carry", "__copy", "__plat", "__plon")
+
+
+def to_points(reports: DataFrame, keys: Sequence[str] = TRIP_KEYS) -> DataFrame:
+    """The point columns of cleaned reports: altitude from ``alt``, whole-second ``timestamp``."""
+    cols = [F.col(k) for k in keys] + [
+        F.col("seq"), F.col("lat"), F.col("lon"), F.col("alt").alias("altitude"), F.col("speed"),
+        epoch_seconds_floor("fix_ts").alias("timestamp"), F.coalesce(F.col("online"), F.lit(True)).alias("online")]
+    return reports.select(*cols)
+
+
 def local_checks(reports: DataFrame, max_drift_s: float = DEFAULT_MAX_DRIFT_S, drop_empty: bool = True) -> DataFrame:
     """Rules 1-5 on each row: adds ``fix_ts``, defaulted values and ``local_reason``."""
     drift_us = int(round(max_drift_s * 1_000_000))

@@ -45,6 +45,11 @@ def upload_batches(points: DataFrame, keys: Sequence[str] = ("user_id", "trip_id
             .withColumn("complete", F.col("points") == F.lit(size)))
 
 
+def spool_append(batch_rows: DataFrame, location: str) -> None:
+    """Append points (``user_id, spool_seq, spooled_at, payload``) to the spool folder."""
+    batch_rows.write.mode("append").parquet(location)
+
+
 def reconcile_delivery(send_log: DataFrame) -> DataFrame:
     """Per attempt: points read and sent, and the verdict ``clear`` or ``retain``."""
     return (send_log.groupBy("attempt_id")

@@ -14,17 +14,25 @@ from roadtrace.functions.timeparse import iso_local_clock
 MPH_PER_MPS = 2.237
 
 
+def legacy_trips(legacy: DataFrame, require_time: bool = False) -> DataFrame:
+    """The legacy shape normalised: ``lat, lon, speed, ts`` (local clock time, null if unreadable).
+
+    With ``require_time`` rows whose time is null, blank or unreadable are dropped.
+    """
+    rows = legacy.select("lat", F.col("long").alias("lon"), "speed", iso_local_clock("ts").alias("ts"))
+    return rows.where(F.col("ts").isNotNull()) if require_time else rows
+
+
 def legacy_valid_points(legacy: DataFrame) -> DataFrame:
     """Rows with usable coordinates: ``lat, lon, speed, ts`` (local clock time, null if unreadable)."""
-    ok = F.col("lat").isNotNull() & F.col("long").isNotNull() & (F.col("lat") != 0) & (F.col("long") != 0)
-    return legacy.where(ok).select("lat", F.col("long").alias("lon"), "speed", iso_local_clock("ts").alias("ts"))
+    rows = legacy_trips(legacy)
+    return rows.where(F.col("lat").isNotNull() & F.col("lon").isNotNull() & (F.col("lat") != 0) & (F.col("lon") != 0))
 
 
 def legacy_top_speed_by_day(legacy: DataFrame) -> DataFrame:
     """Per local calendar day written in ``ts``: the maximum of speed x 2.237."""
-    local = iso_local_clock("ts")
-    return (legacy.where(F.col("ts").isNotNull() & (F.trim(F.col("ts")) != "") & local.isNotNull())
-            .groupBy(F.to_date(local).alias("dt"))
+    return (legacy_trips(legacy, require_time=True)
+            .groupBy(F.to_date("ts").alias("dt"))
             .agg(F.max(F.col("speed") * F.lit(MPH_PER_MPS)).alias("speed_mph"))
             .select("speed_mph", "dt"))
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from roadtrace.operators.cleaning import clean_reports, clean_reports_by_device, drop_reasons
 from roadtrace.operators.delivery import upload_batches
@@ -35,7 +34,3 @@ def upload_batches_job(spark: SparkSession, folder: str) -> DataFrame:
     points = clean_reports(read_table(spark, folder, "fix_reports"))
     return upload_batches(points).select("user_id", "trip_id", "batch_no", "points", "first_seq", "last_seq",
                                          "complete")
-
-
-def clean_points_columns(df: DataFrame) -> DataFrame:
-    return df.select(*[F.col(c) for c in df.columns])

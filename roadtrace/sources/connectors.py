@@ -35,6 +35,11 @@ def write_kafka(messages: DataFrame, servers: str, topic: str) -> None:
      .write.format("kafka").option("kafka.bootstrap.servers", servers).option("topic", topic).save())
 
 
+def write_console(points: DataFrame, rows: int = 1000):
+    """Print a stream's rows to the console in each micro-batch; returns the started query."""
+    return points.writeStream.format("console").option("numRows", str(rows)).option("truncate", "false").start()
+
+
 def write_jdbc(rows: DataFrame, url: str, table: str, properties: Mapping[str, str] | None = None,
                batch_rows: int = JDBC_BATCH_ROWS, retries: int = JDBC_RETRIES, pause_s: float = 1.0) -> None:
     """Append rows over JDBC in statement batches of ``batch_rows``, retrying the write.

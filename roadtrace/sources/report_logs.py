@@ -19,7 +19,6 @@ from roadtrace.functions.jsontypes import (
 )
 from roadtrace.functions.once import with_columns_once
 from roadtrace.functions.timeparse import iso_instant
-from roadtrace.schemas import REPORT_LINES
 
 REPORT_KEYS = {
     "class": STRING, "user_id": INTEGER, "seq": INTEGER, "received_at": STRING, "online": BOOLEAN,
@@ -35,11 +34,12 @@ REPORT_COLUMNS = ("path", "line_no", "user_id", "seq", "received_at", "online",
 def read_log_lines(spark: SparkSession, location: str, streaming: bool = False) -> DataFrame:
     """Text lines of uploaded log files as ``path, line_no, line``.
 
-    Line numbers come from each file's own order (``wholetext`` per file, split
-    on newlines), so they are stable across reruns.
+    Line numbers come from each file's own order (the file is read whole and
+    split on newlines), so they are stable across reruns.  Uploads are
+    day-chunk files of bounded size, so one task per file is enough.
     """
     reader = spark.readStream if streaming else spark.read
-    files = reader.option("wholetext", "true").text(location)
+    files = reader.text(location, wholetext=True)
     lines = files.select(F.input_file_name().alias("path"),
                          F.posexplode(F.split(F.col("value"), "\n")).alias("pos", "line"))
     return lines.select("path", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
@@ -64,8 +64,19 @@ def rejected_lines(checked: DataFrame) -> DataFrame:
                                                                F.col("__problem").alias("reason"))
 
 
-def _checked_lines(lines: DataFrame) -> DataFrame:
-    distinct = lines.dropDuplicates(["path", "line_no"])
+def read_reports(spark: SparkSession, location: str, streaming: bool = False) -> DataFrame:
+    """Raw receiver reports from uploaded JSON-lines logs under ``location`` (batch or stream).
+
+    Bad lines are skipped, never stopping the run; use :func:`report_line_rejects`
+    on :func:`read_log_lines` to keep them.
+    """
+    lines = read_log_lines(spark, location, streaming)
+    checked = _checked_lines(lines, dedupe=not streaming)
+    return loaded_reports(checked)
+
+
+def _checked_lines(lines: DataFrame, dedupe: bool = True) -> DataFrame:
+    distinct = lines.dropDuplicates(["path", "line_no"]) if dedupe else lines
     text = F.col("line")
     df = with_columns_once(distinct, {"__v": parse_variant_fields(text, REPORT_KEYS)})
     kinds = {f"__k_{key}": token_type(F.col(f"__v.`{key}`")) for key in REPORT_KEYS}
@@ -98,5 +109,3 @@ def report_line_rejects(lines: DataFrame) -> DataFrame:
     return rejected_lines(check_lines(lines))
 
 
-def log_lines_schema():
-    return REPORT_LINES

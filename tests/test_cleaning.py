@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from roadtrace.operators.cleaning import clean_reports, clean_reports_by_device, drop_reasons
 from roadtrace.schemas import FIX_REPORTS
 from roadtrace.sources.tables import read_table
+from tests.frames import assert_same_rows, spark_frame
 
 BASE = datetime(2024, 3, 1, 12, 0, 0, tzinfo=timezone.utc)
 A = (41.5, -81.7)
@@ -125,3 +126,14 @@ def test_cleaning_is_idempotent_on_its_output(spark, sf001):
         "lat", "lon", F.col("altitude").alias("alt"), "speed")
     twice = clean_reports(as_reports)
     assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
+
+
+def test_chain_of_single_steps_equals_clean_reports(spark, sf001):
+    from roadtrace.operators import cleaning as c
+
+    reports = read_table(spark, sf001, "fix_reports").dropDuplicates(["user_id", "seq"])
+    chained = (reports.transform(c.keep_position_reports).transform(c.parse_fix_time).transform(c.require_fix)
+               .transform(c.drop_stale).transform(c.fill_and_drop_empty)
+               .transform(c.drop_repeated_positions).transform(c.to_points))
+    expected = clean_reports(reports)
+    assert_same_rows(spark_frame(chained), spark_frame(expected))

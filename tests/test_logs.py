@@ -77,3 +77,13 @@ def test_every_nmea_line_is_valid_or_quarantined(spark, sf001):
     bad = nmea_line_rejects(lines).count()
     groups = nmea_to_reports(lines).count()
     assert bad > 0 and groups > 0
+
+
+def test_read_reports_from_uploaded_files(spark, tmp_path):
+    folder = tmp_path / "uploads"
+    folder.mkdir()
+    (folder / "2024-05-13-00.jsonl").write_text(GOOD + "\nnot json\n" + GOOD.replace('"seq":2', '"seq":3') + "\n")
+    from roadtrace.sources.report_logs import read_reports
+
+    rows = read_reports(spark, str(folder)).orderBy("seq").collect()
+    assert [(r.seq, r.line_no) for r in rows] == [(2, 1), (3, 3)]
