@@ -292,3 +292,31 @@ def assign_trips(marked: DataFrame) -> DataFrame:
                             F.coalesce(F.col("still"), F.lit(False)).cast("int"), "trip_no", inclusive=False)
     trip_id = F.xxhash64("user_id", "trip_no").bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF))
     return counted.select("user_id", "seq", "trip_no", trip_id.alias("trip_id"), "point_no")
+
+
+def device_daily_distance(movement: DataFrame) -> DataFrame:
+    """Per device and UTC day of the fix: clean points and driven metres.
+
+    ``movement`` is :func:`rolling_movement` output; each step counts on the
+    day of the point it ends at, so a drive past midnight is split there.
+    """
+    day = F.date_from_unix_date(F.floor(F.col("timestamp") / F.lit(SECONDS_PER_DAY)).cast("int"))
+    return (movement.groupBy("user_id", day.alias("dt"))
+            .agg(F.count(F.lit(1)).alias("points"), F.coalesce(F.sum("step_m"), F.lit(0.0)).alias("distance_m")))
+
+
+def derived_trip_summary(movement: DataFrame, trips: DataFrame) -> DataFrame:
+    """Per derived trip: points, first and last fix time, driven metres and mean speed.
+
+    ``trips`` is :func:`assign_trips` output.  The step into a trip's first
+    point comes from the previous trip and is not counted.
+    """
+    rows = movement.select("user_id", "seq", "step_m", "speed", "timestamp").join(
+        trips.select("user_id", "seq", "trip_no", "trip_id", "point_no"), ["user_id", "seq"])
+    return (rows.groupBy("user_id", "trip_no", "trip_id")
+            .agg(F.count(F.lit(1)).alias("points"),
+                 F.timestamp_seconds(F.min("timestamp")).alias("start_ts"),
+                 F.timestamp_seconds(F.max("timestamp")).alias("end_ts"),
+                 (F.coalesce(F.sum("step_m"), F.lit(0.0))
+                  - F.coalesce(F.min_by("step_m", "point_no"), F.lit(0.0))).alias("distance_m"),
+                 F.avg("speed").alias("mean_speed")))

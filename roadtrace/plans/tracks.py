@@ -39,6 +39,17 @@ def assign_trips_job(spark: SparkSession, folder: str) -> DataFrame:
     return movement.assign_trips(marked).select("user_id", "seq", "trip_no", "trip_id")
 
 
+def device_daily_distance_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Fleet mileage: driven metres and clean points per device and UTC day."""
+    return movement.device_daily_distance(device_movement(spark, folder))
+
+
+def derived_trip_summary_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per trip found by the standstill split: points, time span, driven metres, mean speed."""
+    moved, marked = _marked(spark, folder)
+    return movement.derived_trip_summary(moved, movement.assign_trips(marked))
+
+
 def capture_reports_to_queue(spark: SparkSession, folder: str, spool_output: str | None = None,
                              queue_output: str | None = None) -> DataFrame:
     """The client flow for a whole fleet.

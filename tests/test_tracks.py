@@ -98,3 +98,28 @@ def test_upload_batches_match_per_trip_numbering(spark, sf001):
     a = upload_batches(points)
     b = upload_batches(points, bucket_width=5)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_daily_distance_and_trip_summary_against_loops(spark, sf0001):
+    from roadtrace.operators.movement import derived_trip_summary, device_daily_distance
+
+    points = number_points(clean_reports_by_device(read_table(spark, sf0001, "fix_reports")))
+    moved = rolling_movement(points, n=5).cache()
+    pdf = moved.toPandas().sort_values(["user_id", "seq"])
+    pdf["dt"] = pd.to_datetime(pdf["timestamp"], unit="s").dt.date
+    expected = pdf.groupby(["user_id", "dt"]).agg(points=("seq", "size"), distance_m=("step_m", "sum"))
+    got = {(r.user_id, r.dt): (r.points, r.distance_m) for r in device_daily_distance(moved).collect()}
+    assert len(got) == len(expected)
+    for (uid, dt), row in expected.iterrows():
+        assert got[(uid, dt)][0] == row.points and np.isclose(got[(uid, dt)][1], row.distance_m, rtol=1e-9)
+    trips = assign_trips(mark_standstill_checks(moved, n=5)).toPandas()
+    merged = pdf.merge(trips, on=["user_id", "seq"]).sort_values(["user_id", "seq"])
+    merged["first"] = merged.groupby(["user_id", "trip_no"]).cumcount() == 0
+    merged["inner_step"] = merged["step_m"].where(~merged["first"], 0.0).fillna(0.0)
+    want = merged.groupby(["user_id", "trip_no"]).agg(points=("seq", "size"), distance_m=("inner_step", "sum"))
+    summary = {(r.user_id, r.trip_no): r for r in derived_trip_summary(moved, assign_trips(
+        mark_standstill_checks(moved, n=5))).collect()}
+    assert len(summary) == len(want) and len(want) > len(pdf.user_id.unique())
+    for (uid, trip_no), row in want.iterrows():
+        got_row = summary[(uid, trip_no)]
+        assert got_row.points == row.points and np.isclose(got_row.distance_m, row.distance_m, rtol=1e-9, atol=1e-9)
