@@ -208,7 +208,7 @@ def _fold_entries(group_col: str, entry_col: str | None, n: int):
     return run
 
 
-def _mark_checks(n: int, chunk_size: int, threshold_m: float):
+def _mark_checks(n: int, chunk_size: int, threshold_m: float, passed: list[str]):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("point_no").reset_index(drop=True)
         chunk = int(pdf["chunk"].iloc[0])
@@ -216,39 +216,30 @@ def _mark_checks(n: int, chunk_size: int, threshold_m: float):
         q = start + int(pdf["entry"].iloc[0])
         number = int(pdf["checks_before"].iloc[0])
         point_no = pdf["point_no"].to_numpy(dtype=np.int64)
-        online_mask = pdf["online"].fillna(True).astype(bool).to_numpy()
-        online = point_no[online_mask]
-        check_no = np.full(len(pdf), -1, dtype=np.int64)
-        position = {p: i for i, p in enumerate(point_no)} if len(online) else {}
+        online = point_no[pdf["online"].fillna(True).astype(bool).to_numpy()]
+        check_no = np.zeros(len(pdf), dtype=np.int64)
         while len(online):
             idx = int(np.searchsorted(online, q, side="left"))
             if idx >= len(online):
                 break
             hit = int(online[idx])
             number += 1
-            check_no[position[hit]] = number
+            check_no[hit - int(point_no[0])] = number  # point numbers are dense inside a chunk
             q = hit + n
         mean = pdf["mean_step_m"].to_numpy(dtype="float64", na_value=np.nan)
         is_check = check_no > 0
-        still = is_check & (mean < threshold_m)
-        out = pd.DataFrame({
-            "user_id": pdf["user_id"].to_numpy(), "chunk": np.full(len(pdf), chunk, dtype=np.int64),
-            "seq": pdf["seq"].to_numpy(), "point_no": point_no,
-            "check_no": pd.array(np.where(is_check, check_no, 0), dtype="Int64"),
-            "mean_step_m": mean,
-            "still": pd.array(still, dtype="boolean"),
-        })
+        out = pdf[passed].copy()
+        out["check_no"] = pd.array(np.where(is_check, check_no, 0), dtype="Int64")
         out.loc[~is_check, "check_no"] = pd.NA
+        out["still"] = pd.array(is_check & (mean < threshold_m), dtype="boolean")
         out.loc[~is_check, "still"] = pd.NA
         return out
     return run
 
 
-CHECK_MARKS = StructType([
-    StructField("user_id", LongType()), StructField("chunk", LongType()), StructField("seq", LongType()),
-    StructField("point_no", LongType()), StructField("check_no", LongType()),
-    StructField("mean_step_m", DoubleType()), StructField("still", BooleanType()),
-])
+CHECK_COLUMNS = [StructField("check_no", LongType()), StructField("still", BooleanType())]
+# Point columns carried through the checks pass when present, so trips need no join back.
+CARRIED_COLUMNS = ("lat", "lon", "altitude", "speed", "timestamp", "step_m")
 
 
 def mark_standstill_checks(movement: DataFrame, n: int = STANDSTILL_POINTS, threshold_m: float = MOVEMENT_THRESHOLD_M,
@@ -273,10 +264,13 @@ def mark_standstill_checks(movement: DataFrame, n: int = STANDSTILL_POINTS, thre
     chunk_entries = (transitions.join(block_entries, ["user_id", "block"])
                      .groupBy("user_id", "block")
                      .applyInPandas(_fold_entries("chunk", "entry", n), entry_schema("chunk")))
-    marked = (movement.select("user_id", "chunk", "seq", "point_no", "online", "mean_step_m")
+    passed = ["user_id", "chunk", "seq", "point_no", "online", "mean_step_m"] + [
+        c for c in CARRIED_COLUMNS if c in movement.columns]
+    schema = StructType([movement.schema[c] for c in passed] + CHECK_COLUMNS)
+    marked = (movement.select(*passed)
               .join(chunk_entries, ["user_id", "chunk"])
               .groupBy("user_id", "chunk")
-              .applyInPandas(_mark_checks(n, chunk_size, threshold_m), CHECK_MARKS))
+              .applyInPandas(_mark_checks(n, chunk_size, threshold_m, passed), schema))
     return marked
 
 
@@ -287,11 +281,15 @@ def standstill_checks(marked: DataFrame) -> DataFrame:
 
 
 def assign_trips(marked: DataFrame) -> DataFrame:
-    """Per point: ``trip_no`` (still checks strictly before it) and a stable ``trip_id``."""
+    """Per point: ``trip_no`` (still checks strictly before it) and a stable ``trip_id``.
+
+    The point columns carried by :func:`mark_standstill_checks` are kept.
+    """
     counted = running_total(marked, ["user_id"], "chunk", "point_no",
                             F.coalesce(F.col("still"), F.lit(False)).cast("int"), "trip_no", inclusive=False)
     trip_id = F.xxhash64("user_id", "trip_no").bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF))
-    return counted.select("user_id", "seq", "trip_no", trip_id.alias("trip_id"), "point_no")
+    carried = [c for c in CARRIED_COLUMNS if c in marked.columns]
+    return counted.select("user_id", "seq", "trip_no", trip_id.alias("trip_id"), "point_no", *carried)
 
 
 def device_daily_distance(movement: DataFrame) -> DataFrame:
@@ -305,15 +303,14 @@ def device_daily_distance(movement: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("points"), F.coalesce(F.sum("step_m"), F.lit(0.0)).alias("distance_m")))
 
 
-def derived_trip_summary(movement: DataFrame, trips: DataFrame) -> DataFrame:
+def derived_trip_summary(trips: DataFrame) -> DataFrame:
     """Per derived trip: points, first and last fix time, driven metres and mean speed.
 
-    ``trips`` is :func:`assign_trips` output.  The step into a trip's first
-    point comes from the previous trip and is not counted.
+    ``trips`` is :func:`assign_trips` output with the carried point columns.
+    The step into a trip's first point comes from the previous trip and is
+    not counted.
     """
-    rows = movement.select("user_id", "seq", "step_m", "speed", "timestamp").join(
-        trips.select("user_id", "seq", "trip_no", "trip_id", "point_no"), ["user_id", "seq"])
-    return (rows.groupBy("user_id", "trip_no", "trip_id")
+    return (trips.groupBy("user_id", "trip_no", "trip_id")
             .agg(F.count(F.lit(1)).alias("points"),
                  F.timestamp_seconds(F.min("timestamp")).alias("start_ts"),
                  F.timestamp_seconds(F.max("timestamp")).alias("end_ts"),

@@ -46,8 +46,8 @@ def device_daily_distance_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def derived_trip_summary_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per trip found by the standstill split: points, time span, driven metres, mean speed."""
-    moved, marked = _marked(spark, folder)
-    return movement.derived_trip_summary(moved, movement.assign_trips(marked))
+    _, marked = _marked(spark, folder)
+    return movement.derived_trip_summary(movement.assign_trips(marked))
 
 
 def capture_reports_to_queue(spark: SparkSession, folder: str, spool_output: str | None = None,
@@ -60,10 +60,8 @@ def capture_reports_to_queue(spark: SparkSession, folder: str, spool_output: str
     outputs are overwritten as a whole, so a rerun neither loses nor repeats
     messages.  Returns the published messages.
     """
-    moved, marked = _marked(spark, folder)
-    trips = movement.assign_trips(marked)
-    points = (moved.select("user_id", "seq", "lat", "lon", "altitude", "speed", "timestamp")
-              .join(trips.select("user_id", "seq", "trip_no", "trip_id"), ["user_id", "seq"]))
+    _, marked = _marked(spark, folder)
+    points = movement.assign_trips(marked)
     messages = points_to_messages(points).select(
         "user_id", "seq", "trip_no", "trip_id", "lat", "lon", "altitude", "speed", "timestamp", "key", "value")
     messages = cut_lineage(messages)

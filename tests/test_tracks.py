@@ -112,14 +112,36 @@ def test_daily_distance_and_trip_summary_against_loops(spark, sf0001):
     assert len(got) == len(expected)
     for (uid, dt), row in expected.iterrows():
         assert got[(uid, dt)][0] == row.points and np.isclose(got[(uid, dt)][1], row.distance_m, rtol=1e-9)
-    trips = assign_trips(mark_standstill_checks(moved, n=5)).toPandas()
+    trips = assign_trips(mark_standstill_checks(moved, n=5)).select("user_id", "seq", "trip_no").toPandas()
     merged = pdf.merge(trips, on=["user_id", "seq"]).sort_values(["user_id", "seq"])
     merged["first"] = merged.groupby(["user_id", "trip_no"]).cumcount() == 0
     merged["inner_step"] = merged["step_m"].where(~merged["first"], 0.0).fillna(0.0)
     want = merged.groupby(["user_id", "trip_no"]).agg(points=("seq", "size"), distance_m=("inner_step", "sum"))
-    summary = {(r.user_id, r.trip_no): r for r in derived_trip_summary(moved, assign_trips(
+    summary = {(r.user_id, r.trip_no): r for r in derived_trip_summary(assign_trips(
         mark_standstill_checks(moved, n=5))).collect()}
     assert len(summary) == len(want) and len(want) > len(pdf.user_id.unique())
     for (uid, trip_no), row in want.iterrows():
         got_row = summary[(uid, trip_no)]
         assert got_row.points == row.points and np.isclose(got_row.distance_m, row.distance_m, rtol=1e-9, atol=1e-9)
+
+
+def test_capture_publishes_each_clean_point_once(spark, sf0001, tmp_path):
+    from roadtrace.plans.tracks import assign_trips_job, capture_reports_to_queue
+    from roadtrace.sources.wire import decode_points
+
+    messages = capture_reports_to_queue(spark, sf0001, spool_output=str(tmp_path / "spool"),
+                                        queue_output=str(tmp_path / "queue"))
+    clean = clean_reports_by_device(read_table(spark, sf0001, "fix_reports"))
+    assert messages.count() == clean.count() == messages.select("user_id", "seq").distinct().count()
+    as_queue = messages.select(F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"),
+                               F.lit("q").alias("topic"), F.lit(0).alias("partition"), F.col("seq").alias("offset"),
+                               F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"))
+    decoded = decode_points(as_queue).select(F.col("offset").alias("seq"), F.col("userId").alias("user_id"),
+                                              F.col("tripId").alias("trip_id"), "lat", "lon", "altitude", "speed",
+                                              "timestamp")
+    rows = messages.select("seq", "user_id", "trip_id", "lat", "lon", "altitude", "speed", "timestamp")
+    assert decoded.exceptAll(rows).count() == 0 and rows.exceptAll(decoded).count() == 0
+    trips = assign_trips_job(spark, sf0001)
+    assert messages.select("user_id", "seq", "trip_no", "trip_id").exceptAll(trips).count() == 0
+    spool = spark.read.parquet(str(tmp_path / "spool"))
+    assert spool.count() % 11 == 0 and spool.count() <= messages.count()
