@@ -71,16 +71,26 @@ def trip_wkt(trips: DataFrame) -> DataFrame:
     return lines.select("tripId", wkt.alias("wkt"))
 
 
+def geojson_day_pieces(trips: DataFrame) -> DataFrame:
+    """First level of the trip-lines view: per (trip, UTC day), ``[lon,lat]`` pairs and statistics."""
+    pair = F.concat(F.lit("["), plain_decimal("lon"), F.lit(","), plain_decimal("lat"), F.lit("]"))
+    return _day_pieces(trips, pair)
+
+
+def trip_lines_from_pieces(pieces: DataFrame) -> DataFrame:
+    """Second level of the trip-lines view, from :func:`geojson_day_pieces`."""
+    lines = _per_trip(pieces)
+    line = F.when(F.col("pieces") >= 2, F.concat(
+        F.lit('{"type":"LineString","coordinates":['), F.col("text"), F.lit("]}")))
+    return lines.select("tripId", line.alias("tripLine"), "averageSpeed", "points", "start_ts", "end_ts")
+
+
 def trip_lines(trips: DataFrame) -> DataFrame:
     """The trip-lines view: GeoJSON path, mean speed, point count, first and last time.
 
     One scan: the statistics travel with the per-day pieces of the path.
     """
-    pair = F.concat(F.lit("["), plain_decimal("lon"), F.lit(","), plain_decimal("lat"), F.lit("]"))
-    lines = _per_trip(_day_pieces(trips, pair))
-    line = F.when(F.col("pieces") >= 2, F.concat(
-        F.lit('{"type":"LineString","coordinates":['), F.col("text"), F.lit("]}")))
-    return lines.select("tripId", line.alias("tripLine"), "averageSpeed", "points", "start_ts", "end_ts")
+    return trip_lines_from_pieces(geojson_day_pieces(trips))
 
 
 def trip_lines_view(trips: DataFrame, name: str = "tripLines") -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadtrace.operators.trips import SECONDS_PER_DAY, utc_date
+from roadtrace.operators.trips import geojson_day_pieces, trip_lines_from_pieces, utc_date
 from roadtrace.streaming.runner import drain
 
 
@@ -29,32 +29,15 @@ def top_speed_by_day_stream(trips_stream: DataFrame, view_output: str, checkpoin
     drain(view.writeStream.outputMode("complete").foreachBatch(_overwrite(view_output)), checkpoint)
 
 
-def _assemble_trip_lines(pieces: DataFrame) -> DataFrame:
-    ordered = F.array_sort(F.collect_list(F.struct("__day", "__pairs")))
-    per_trip = pieces.groupBy("tripId").agg(
-        F.flatten(F.transform(ordered, lambda x: x["__pairs"])).alias("__all"),
-        F.sum("__speed_sum").alias("__speed_sum"), F.sum("__speed_n").alias("__speed_n"),
-        F.sum("points").alias("points"), F.min("start_ts").alias("start_ts"), F.max("end_ts").alias("end_ts"))
-    text = F.array_join(F.transform(F.col("__all"), lambda p: F.concat(
-        F.lit("["), p["lon"].cast("string"), F.lit(","), p["lat"].cast("string"), F.lit("]"))), ",")
-    line = F.when(F.size("__all") >= 2, F.concat(F.lit('{"type":"LineString","coordinates":['), text, F.lit("]}")))
-    return per_trip.select(
-        "tripId", line.alias("tripLine"),
-        F.try_divide(F.col("__speed_sum"), F.col("__speed_n").cast("double")).alias("averageSpeed"),
-        F.col("points").cast("long").alias("points"), "start_ts", "end_ts")
-
-
 def trip_lines_stream(trips_stream: DataFrame, view_output: str, checkpoint: str) -> None:
-    """Keep the trip-lines view of the streamed point table in ``view_output``."""
-    drawable = F.col("lat").isNotNull() & F.col("lon").isNotNull()
-    day = F.floor(F.unix_seconds("ts") / F.lit(SECONDS_PER_DAY)).cast("long")
-    pieces = (trips_stream.groupBy("tripId", day.alias("__day"))
-              .agg(F.collect_list(F.when(drawable, F.struct("ts", "id", "lon", "lat"))).alias("__pairs"),
-                   F.sum("speed").alias("__speed_sum"), F.count("speed").alias("__speed_n"),
-                   F.count(F.lit(1)).alias("points"), F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts")))
-    sorted_pieces = pieces.withColumn("__pairs", F.array_sort("__pairs"))
+    """Keep the trip-lines view of the streamed point table in ``view_output``.
+
+    The per-(trip, day) pieces are the streaming aggregation; each micro-batch
+    joins every trip's pieces, exactly as the batch view does.
+    """
+    pieces = geojson_day_pieces(trips_stream)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        _assemble_trip_lines(batch).write.mode("overwrite").parquet(view_output)
+        trip_lines_from_pieces(batch).write.mode("overwrite").parquet(view_output)
 
-    drain(sorted_pieces.writeStream.outputMode("complete").foreachBatch(each_batch), checkpoint)
+    drain(pieces.writeStream.outputMode("complete").foreachBatch(each_batch), checkpoint)
