@@ -1,7 +1,8 @@
 """Recorded NMEA 0183 sentences to receiver reports.
 
 A sentence is valid when it is ``$``, a body without ``*``, ``*``, then two
-hex digits equal to the XOR of the body's bytes.  Invalid lines are
+hex digits equal to the XOR of the body's bytes (computed per Arrow batch
+with NumPy; Spark has no byte-wise XOR over a string).  Invalid lines are
 quarantined.  Per device, valid lines in ``seq`` order form fix groups:
 each ``GPGGA`` opens a group that holds the first following ``GPGSA`` and
 ``GPRMC`` before the next ``GPGGA``.  A group becomes one report: mode from
@@ -14,22 +15,36 @@ held by one task.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
 from roadtrace.operators.sequence import SEQ_BUCKET_WIDTH, bucket_of, running_total
+from roadtrace.session import ship_package
 
 SENTENCE = r"^\$([^*]*)\*([0-9A-Fa-f]{2})$"
 KNOTS_TO_MPS = 1852.0 / 3600.0
 
 
-def _xor_of_bytes(body: Column) -> Column:
-    codes = F.transform(F.split(body, ""), lambda ch: F.ascii(ch))
-    return F.aggregate(codes, F.lit(0), lambda acc, x: acc.bitwiseXOR(x))
+@F.pandas_udf(IntegerType())
+def xor_of_bytes(bodies: pd.Series) -> pd.Series:
+    """XOR of each text's UTF-8 bytes, for a whole Arrow batch at once (NumPy ``reduceat``)."""
+    encoded = [b.encode("utf-8") if isinstance(b, str) else b"" for b in bodies]
+    lengths = np.fromiter((len(b) for b in encoded), dtype=np.int64, count=len(encoded))
+    data = np.frombuffer(b"".join(encoded), dtype=np.uint8)
+    out = np.zeros(len(encoded), dtype=np.int32)
+    filled = lengths > 0
+    if filled.any():
+        starts = (np.cumsum(lengths) - lengths)[filled]
+        out[filled] = np.bitwise_xor.reduceat(data, starts)
+    return pd.Series(out)
 
 
 def check_sentences(lines: DataFrame) -> DataFrame:
     """Distinct (user_id, seq) lines with ``body`` and ``problem`` (null when valid)."""
+    ship_package(lines.sparkSession)
     df = lines.dropDuplicates(["user_id", "seq"])
     line = F.col("line")
     body = F.regexp_extract(line, SENTENCE, 1)
@@ -38,8 +53,7 @@ def check_sentences(lines: DataFrame) -> DataFrame:
                .when(~line.startswith("$"), F.lit("no leading $"))
                .when(~line.contains("*"), F.lit("no checksum marker (cut off?)"))
                .when(~line.rlike(SENTENCE), F.lit("malformed checksum field or cut-off line"))
-               .when(~body.rlike(r"^[\x20-\x7E]*$"), F.lit("non-ASCII body"))
-               .when(_xor_of_bytes(body) != given, F.lit("checksum mismatch")))
+               .when(xor_of_bytes(body) != given, F.lit("checksum mismatch")))
     return df.withColumns({"body": body, "problem": problem})
 
 
