@@ -193,7 +193,7 @@ def drop_reasons(reports: DataFrame, *, keys: Sequence[str] = TRIP_KEYS, max_dri
     return annotated.where(F.col("reason").isNotNull()).select("user_id", "seq", "reason")
 
 
-# Reference SQL (DuckDB dialect) over a view ``fix_reports``: the cleaning chain
+# Expected-result SQL (DuckDB dialect) over a view ``fix_reports``: the cleaning chain
 # with plain windows over each whole key.
 _ANNOTATED_SQL = """
 WITH d AS (SELECT DISTINCT * FROM fix_reports),

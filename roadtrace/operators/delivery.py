@@ -80,7 +80,7 @@ def resent_spool_points(send_log: DataFrame) -> DataFrame:
             .where(F.col("times_sent") >= 2))
 
 
-# Reference SQL (DuckDB dialect) over views named after the tables.
+# Expected-result SQL (DuckDB dialect) over views named after the tables.
 
 RECONCILE_DELIVERY_SQL = """
 SELECT attempt_id, ANY_VALUE(user_id) AS user_id, COUNT(*) AS read_count,

@@ -37,7 +37,7 @@ def legacy_top_speed_by_day(legacy: DataFrame) -> DataFrame:
             .select("speed_mph", "dt"))
 
 
-# Reference SQL (DuckDB dialect) over a view ``legacy_points``.
+# Expected-result SQL (DuckDB dialect) over a view ``legacy_points``.
 _LEGACY_LOCAL_TS = """CASE WHEN regexp_full_match(ts,
     '[0-9]{4}-[0-9]{2}-[0-9]{2}T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?')
   THEN TRY_CAST(regexp_replace(ts, '(Z|[+-][0-9]{2}:[0-9]{2})$', '') AS TIMESTAMP) END"""

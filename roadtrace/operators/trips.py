@@ -143,7 +143,7 @@ def step_distances(trips: DataFrame) -> DataFrame:
     return trip_steps(trips)
 
 
-# Reference SQL (DuckDB dialect) over views named after the tables; the tests
+# Expected-result SQL (DuckDB dialect) over views named after the tables; the tests
 # compare each query above with it.
 
 TRIP_STATS_SQL = """

@@ -6,7 +6,7 @@ also be printed to the console or appended over JDBC.  Rows get an ``id``
 that is unique and rises with load order: the micro-batch id in the high
 bits and the row's position inside the batch below.  Re-sent payloads are
 kept (delivery is at least once).  A 10 s watermark is declared on the
-message time, as the stream's event-time contract, and nothing downstream
+message time, as the stream's event-time declaration, and nothing downstream
 depends on it.
 """
 

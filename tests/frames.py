@@ -1,4 +1,4 @@
-"""Helpers to compare Spark results with expected rows or DuckDB reference SQL."""
+"""Helpers to compare Spark results with expected rows or DuckDB expected-result SQL."""
 
 from __future__ import annotations
 

@@ -12,6 +12,7 @@ from roadtrace.schemas import FIX_REPORTS
 from roadtrace.sources.tables import read_table
 from tests.frames import assert_same_rows, spark_frame
 
+# Made-up reports for the test: one device, positions A and B, fix times one second apart.
 BASE = datetime(2024, 3, 1, 12, 0, 0, tzinfo=timezone.utc)
 A = (41.5, -81.7)
 B = (41.6, -81.8)

@@ -1,4 +1,4 @@
-"""Each query that has reference SQL agrees with it on the shared tables and on the odd copy."""
+"""Each query that has expected-result SQL agrees with it on the shared tables and on the odd copy."""
 
 from __future__ import annotations
 
@@ -33,7 +33,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[job.__name__ for job, _ in CASES])
-def test_query_matches_reference_sql(spark, data_dir, folder_name, job, sql):
+def test_query_matches_expected_sql(spark, data_dir, folder_name, job, sql):
     folder = f"{data_dir}/{folder_name}"
     expected = duckdb_frame(sql, folder)
     actual = spark_frame(job(spark, folder))

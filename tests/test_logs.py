@@ -9,6 +9,7 @@ from roadtrace.sources.nmea import nmea_line_rejects, nmea_to_reports
 from roadtrace.sources.report_logs import load_report_logs, report_line_rejects
 from roadtrace.sources.tables import read_table
 
+# A made-up log line for the test; the broken variants below are made up too.
 GOOD = ('{"class":"TPV","mode":3,"time":"2024-05-13T09:54:47.753Z","lat":30.2,"lon":-120.7,"alt":8,'
         '"speed":14.1,"user_id":290,"seq":2,"received_at":"2024-05-13T09:54:48.655Z","online":true,"trip_id":88}')
 
