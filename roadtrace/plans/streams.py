@@ -116,3 +116,28 @@ def stream_assign_trips_run(spark: SparkSession, source: str, folders: StreamFol
 
 def stream_assign_trips(spark: SparkSession, folder: str) -> DataFrame:
     return stream_assign_trips_run(spark, table_glob(folder, "fix_reports"), StreamFolders.new(spark, "trips"))
+
+
+def ingest_from_kafka(spark: SparkSession, servers: str, topic: str, group_id: str, folders: StreamFolders, *,
+                      jdbc: dict | None = None, console: bool = False, continuous: bool = True):
+    """The backend job on a live topic: subscribe, decode, append point rows (and JDBC rows).
+
+    Runs continuously with a micro-batch every 200 ms and returns the query;
+    with ``continuous=False`` it processes what is available and returns.
+    Needs Spark's Kafka connector on the classpath.
+    """
+    from roadtrace.sources.connectors import read_kafka
+
+    messages = read_kafka(spark, servers, topic, group_id)
+    return ingest.ingest_messages(messages, folders.output, folders.side_output, folders.checkpoint,
+                                  console=console, jdbc=jdbc, continuous=continuous)
+
+
+def drain_spool_to_kafka(spark: SparkSession, spool_location: str, servers: str, topic: str,
+                         folders: StreamFolders) -> None:
+    """Forward the spool folder to a Kafka topic; a batch commits only after its publish succeeded."""
+    from roadtrace.sources.connectors import write_kafka
+
+    spool = file_stream(spark, spool_location, SPOOL_RECORDS)
+    spool_drain.drain_spool(spool, folders.output, folders.checkpoint,
+                            publish=lambda messages, batch_id: write_kafka(messages, servers, topic))
