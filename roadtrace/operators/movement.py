@@ -29,7 +29,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
-    ArrayType, BooleanType, DoubleType, LongType, StructField, StructType,
+    ArrayType, BooleanType, LongType, StructField, StructType,
 )
 
 from roadtrace.functions.geodesic import with_geodesic_m

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadtrace.operators.cleaning import DEVICE_KEYS, TRIP_KEYS
+from roadtrace.operators.cleaning import TRIP_KEYS
 from roadtrace.schemas import FIX_REPORTS, MESSAGES, SPOOL_RECORDS, TRIPS
 from roadtrace.session import work_folder
 from roadtrace.streaming import ingest, spool_drain, stateful, views
