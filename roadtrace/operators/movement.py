@@ -48,29 +48,35 @@ STEP_BLOCK = 512
 
 # --------------------------------------------------------------------------- stored trips
 
-def _day_order_key():
-    """(ts, id) order inside a UTC day as one decimal, so the carry summary can hash-aggregate.
+def _day_order_key(bucket_seconds: int = SECONDS_PER_DAY):
+    """(ts, id) order inside a time bucket as one decimal, so the carry summary can hash-aggregate.
 
-    Microseconds of the day (11 digits) above the id shifted to be non-negative (20 digits).
+    Microseconds into the bucket (at most 11 digits for a day) above the id
+    shifted to be non-negative (20 digits).
     """
-    micros_of_day = F.unix_micros("ts") - F.col("__day") * F.lit(SECONDS_PER_DAY * 1_000_000)
+    micros_of_day = F.unix_micros("ts") - F.col("__day") * F.lit(bucket_seconds * 1_000_000)
     id_part = F.col("id").cast("decimal(20,0)") + F.expr("CAST('9223372036854775808' AS DECIMAL(20,0))")
     return (micros_of_day.cast("decimal(38,0)") * F.expr("CAST('100000000000000000000' AS DECIMAL(38,0))")
             + id_part).cast("decimal(38,0)")
 
 
-def trip_steps(trips: DataFrame) -> DataFrame:
+def trip_steps(trips: DataFrame, bucket_seconds: int = SECONDS_PER_DAY) -> DataFrame:
     """``id, tripId, step_m``: metres from the previous row of the trip in (ts, id) order.
 
     Null for a trip's first row and when this or the previous row lacks a
-    coordinate.  Positions are the stored decimals.
+    coordinate.  Positions are the stored decimals.  Rows are processed per
+    (trip, time bucket of ``bucket_seconds``, a UTC day by default), with the
+    previous bucket's last row carried in; at one fix per second a bucket
+    holds at most 86,400 rows of a trip.
     """
+    if bucket_seconds > SECONDS_PER_DAY:
+        raise ValueError("buckets longer than a day would overflow the ordering key")
     rows = trips.select(
         "id", "tripId", "ts",
         F.col("lat").cast("double").alias("lat"), F.col("lon").cast("double").alias("lon"),
-        F.floor(F.unix_seconds("ts") / F.lit(SECONDS_PER_DAY)).cast("long").alias("__day"),
+        F.floor(F.unix_seconds("ts") / F.lit(bucket_seconds)).cast("long").alias("__day"),
     ).withColumn("__carry", F.lit(False))
-    carries = carry_rows(rows, ["tripId"], "__day", _day_order_key(), F.lit(True), ["lat", "lon"])
+    carries = carry_rows(rows, ["tripId"], "__day", _day_order_key(bucket_seconds), F.lit(True), ["lat", "lon"])
     both = rows.unionByName(carries.withColumn("__carry", F.lit(True)), allowMissingColumns=True)
     w = Window.partitionBy("tripId", "__day").orderBy(F.col("__carry").desc(), "ts", "id")
     both = both.withColumns({"__plat": F.lag("lat").over(w), "__plon": F.lag("lon").over(w)}).where(~F.col("__carry"))
