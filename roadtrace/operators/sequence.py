@@ -37,8 +37,10 @@ POINT_CHUNK_SIZE = 1 << 20
 
 
 def bucket_of(order_col: str, width: int) -> Column:
-    """Bucket number of an integer ordering column (floor division)."""
+    """Bucket number of an integer ordering column (floor division, exact for any long)."""
     c = F.col(order_col).cast("long")
+    if width & (width - 1) == 0:
+        return F.shiftright(c, width.bit_length() - 1)  # arithmetic shift: floor for negatives too
     return ((c - F.pmod(c, F.lit(width))) / F.lit(width)).cast("long")
 
 
@@ -103,6 +105,8 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Data
 
 def chunk_of(number_col: str, size: int) -> Column:
     """Chunk of a 1-based dense point number."""
+    if size & (size - 1) == 0:
+        return F.shiftright(F.col(number_col) - 1, size.bit_length() - 1)
     return ((F.col(number_col) - 1) / F.lit(size)).cast("long")
 
 
