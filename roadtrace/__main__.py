@@ -29,6 +29,7 @@ JOBS = {
     "reconcile_delivery": spool.reconcile_delivery_job,
     "spool_backlog": spool.spool_backlog_job,
     "resent_spool_points": spool.resent_spool_points_job,
+    "offline_stretches": spool.offline_stretches_job,
     "rolling_movement": tracks.rolling_movement_job,
     "standstill_checks": tracks.standstill_checks_job,
     "assign_trips": tracks.assign_trips_job,

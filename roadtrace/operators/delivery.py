@@ -104,3 +104,23 @@ points AS (SELECT DISTINCT user_id, spool_seq, spooled_at FROM spool_records)
 SELECT p.user_id, p.spool_seq, p.spooled_at FROM points p
 WHERE NOT EXISTS (SELECT 1 FROM cleared c WHERE c.user_id = p.user_id AND c.spool_seq = p.spool_seq)
 """
+
+
+def offline_stretches(points: DataFrame, bucket_width: int = SEQ_BUCKET_WIDTH) -> DataFrame:
+    """Runs of consecutive clean points of a device gathered out of network reach.
+
+    ``points`` are clean points keyed by device (``user_id, seq, timestamp,
+    online``).  A stretch is identified by the number of online points before
+    it (a running total per device and seq bucket).  One row per stretch:
+    first and last seq, points, and the seconds between its first and last fix.
+    """
+    from roadtrace.operators.sequence import bucket_of, running_total
+
+    rows = points.withColumn("__b", bucket_of("seq", bucket_width))
+    counted = running_total(rows, ["user_id"], "__b", "seq", F.col("online").cast("int"), "__run")
+    return (counted.where(~F.col("online"))
+            .groupBy("user_id", "__run")
+            .agg(F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"),
+                 F.count(F.lit(1)).alias("points"),
+                 (F.max("timestamp") - F.min("timestamp")).alias("seconds"))
+            .drop("__run"))

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadtrace.operators.delivery import reconcile_delivery, resent_spool_points, spool_backlog
+from roadtrace.operators.cleaning import clean_reports_by_device
+from roadtrace.operators.delivery import offline_stretches, reconcile_delivery, resent_spool_points, spool_backlog
 from roadtrace.sources.tables import read_table
 
 
@@ -19,3 +20,8 @@ def spool_backlog_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def resent_spool_points_job(spark: SparkSession, folder: str) -> DataFrame:
     return resent_spool_points(read_table(spark, folder, "send_log"))
+
+
+def offline_stretches_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per device, the stretches of clean points gathered offline (what the spool has to hold)."""
+    return offline_stretches(clean_reports_by_device(read_table(spark, folder, "fix_reports")))

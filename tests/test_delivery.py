@@ -32,3 +32,24 @@ def test_backlog_and_resent_points(spark):
 def test_empty_spool_has_no_attempts(spark):
     log = _log(spark, [])
     assert reconcile_delivery(log).count() == 0
+
+
+def test_offline_stretches_match_a_loop(spark, sf001):
+    from roadtrace.operators.cleaning import clean_reports_by_device
+    from roadtrace.operators.delivery import offline_stretches
+    from roadtrace.sources.tables import read_table
+
+    points = clean_reports_by_device(read_table(spark, sf001, "fix_reports"))
+    expected = []
+    for uid, group in points.toPandas().sort_values(["user_id", "seq"]).groupby("user_id"):
+        run = []
+        for row in list(group.itertuples()) + [None]:
+            if row is not None and not row.online:
+                run.append(row)
+            elif run:
+                expected.append((uid, run[0].seq, run[-1].seq, len(run), run[-1].timestamp - run[0].timestamp))
+                run = []
+    for width in (1 << 20, 16):
+        got = sorted(tuple(r) for r in offline_stretches(points, bucket_width=width)
+                     .select("user_id", "first_seq", "last_seq", "points", "seconds").collect())
+        assert got == sorted(expected) and len(expected) > 0
