@@ -91,14 +91,15 @@ def ship_package(spark: SparkSession) -> None:
 
     Operators that run Python on executors (``applyInPandas`` and the
     stateful stream operators) pickle functions of this package by
-    reference, so executors need the package itself: it is zipped on the
-    driver and distributed with ``addPyFile``.
+    reference, so executors need the package itself.  On a cluster it is
+    shipped with the job (``spark-submit --py-files roadtrace.zip``); a
+    local-mode session gets it zipped and added with ``addPyFile`` here.
     """
     import zipfile
 
     sc = spark.sparkContext
     marker = sc.applicationId
-    if marker in _SHIPPED:
+    if marker in _SHIPPED or not (sc.master or "").startswith("local"):
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
     archive = os.path.join(tempfile.mkdtemp(prefix="roadtrace-code-"), "roadtrace.zip")
