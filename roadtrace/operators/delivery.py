@@ -67,7 +67,7 @@ def cleared_points(send_log: DataFrame) -> DataFrame:
 
 def spool_backlog(spool_records: DataFrame, send_log: DataFrame) -> DataFrame:
     """Spooled points not yet cleared by any attempt: ``user_id, spool_seq, spooled_at``."""
-    points = spool_records.dropDuplicates(["user_id", "spool_seq"]).select("user_id", "spool_seq", "spooled_at")
+    points = spool_records.select("user_id", "spool_seq", "spooled_at").distinct()  # copies are identical
     return points.join(cleared_points(send_log), ["user_id", "spool_seq"], "left_anti")
 
 
@@ -114,10 +114,13 @@ def offline_stretches(points: DataFrame, bucket_width: int = SEQ_BUCKET_WIDTH) -
     it (a running total per device and seq bucket).  One row per stretch:
     first and last seq, points, and the seconds between its first and last fix.
     """
-    from roadtrace.operators.sequence import bucket_of, running_total
+    from roadtrace.operators.sequence import SEQ_BUCKET_COLUMN, bucket_of, running_total
 
-    rows = points.withColumn("__b", bucket_of("seq", bucket_width))
-    counted = running_total(rows, ["user_id"], "__b", "seq", F.col("online").cast("int"), "__run")
+    if SEQ_BUCKET_COLUMN in points.columns and bucket_width == SEQ_BUCKET_WIDTH:
+        rows, bucket = points, SEQ_BUCKET_COLUMN  # the producer's partitioning: no new shuffle
+    else:
+        rows, bucket = points.withColumn("__b", bucket_of("seq", bucket_width)), "__b"
+    counted = running_total(rows, ["user_id"], bucket, "seq", F.col("online").cast("int"), "__run")
     return (counted.where(~F.col("online"))
             .groupBy("user_id", "__run")
             .agg(F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"),

@@ -31,6 +31,6 @@ def report_drop_reasons_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def upload_batches_job(spark: SparkSession, folder: str) -> DataFrame:
     """Upload batches of 11 clean points per (device, trip)."""
-    points = clean_reports(read_table(spark, folder, "fix_reports"))
+    points = clean_reports(read_table(spark, folder, "fix_reports"), keep_bucket=True)
     return upload_batches(points).select("user_id", "trip_id", "batch_no", "points", "first_seq", "last_seq",
                                          "complete")

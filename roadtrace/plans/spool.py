@@ -24,4 +24,4 @@ def resent_spool_points_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def offline_stretches_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per device, the stretches of clean points gathered offline (what the spool has to hold)."""
-    return offline_stretches(clean_reports_by_device(read_table(spark, folder, "fix_reports")))
+    return offline_stretches(clean_reports_by_device(read_table(spark, folder, "fix_reports"), keep_bucket=True))

@@ -45,7 +45,7 @@ def xor_of_bytes(bodies: pd.Series) -> pd.Series:
 def check_sentences(lines: DataFrame) -> DataFrame:
     """Distinct (user_id, seq) lines with ``body`` and ``problem`` (null when valid)."""
     ship_package(lines.sparkSession)
-    df = lines.dropDuplicates(["user_id", "seq"])
+    df = lines.distinct()  # rows sharing (user_id, seq) are exact copies; distinct hash-aggregates
     line = F.col("line")
     body = F.regexp_extract(line, SENTENCE, 1)
     given = F.conv(F.regexp_extract(line, SENTENCE, 2), 16, 10).cast("int")
@@ -101,25 +101,35 @@ def reports_from_checked(checked: DataFrame, bucket_width: int = SEQ_BUCKET_WIDT
     valid = valid.withColumns({"kind": kind, "__b": bucket_of("seq", bucket_width)})
     grouped = running_total(valid, ["user_id"], "__b", "seq", (F.col("kind") == "GPGGA").cast("int"), "group_no")
     grouped = grouped.where((F.col("group_no") > 0) & F.col("kind").isin("GPGGA", "GPGSA", "GPRMC"))
+    body = F.col("body")
+
+    def of(kind: str, value: Column) -> Column:
+        return F.when(F.col("kind") == kind, value)
+
+    # Fields are parsed per line, so the group aggregates below are over numbers and hash-aggregate.
+    fields = grouped.select(
+        "user_id", "group_no", "seq", "kind",
+        of("GPGGA", _field(body, 9).try_cast("double")).alias("alt"),
+        of("GPGSA", _field(body, 2).try_cast("bigint")).alias("mode"),
+        of("GPRMC", _fix_time(_field(body, 9), _field(body, 1))).alias("fix_time"),
+        of("GPRMC", _degrees(_field(body, 3), _field(body, 4), "S", 2)).alias("lat"),
+        of("GPRMC", _degrees(_field(body, 5), _field(body, 6), "W", 3)).alias("lon"),
+        of("GPRMC", _field(body, 7).try_cast("double") * F.lit(KNOTS_TO_MPS)).alias("speed"),
+        of("GPRMC", F.col("received_at")).alias("received_at"),
+    )
 
-    def first(sentence_kind: str, what: str) -> Column:
-        return F.min_by(F.when(F.col("kind") == sentence_kind, F.col(what)),
-                        F.when(F.col("kind") == sentence_kind, F.col("seq")))
-
-    groups = grouped.groupBy("user_id", "group_no").agg(
-        first("GPGGA", "seq").alias("seq"),
-        first("GPGGA", "body").alias("gga"),
-        first("GPGSA", "body").alias("gsa"),
-        first("GPRMC", "body").alias("rmc"),
+    def first(kind: str, what: str) -> Column:
+        return F.min_by(F.col(what), of(kind, F.col("seq")))
+
+    groups = fields.groupBy("user_id", "group_no").agg(
+        F.min(of("GPGGA", F.col("seq"))).alias("seq"),
+        first("GPGGA", "alt").alias("alt"),
+        first("GPGSA", "mode").alias("mode"),
+        first("GPRMC", "fix_time").alias("fix_time"),
+        first("GPRMC", "lat").alias("lat"),
+        first("GPRMC", "lon").alias("lon"),
+        first("GPRMC", "speed").alias("speed"),
         first("GPRMC", "received_at").alias("received_at"),
     )
-    rmc, gga, gsa = F.col("rmc"), F.col("gga"), F.col("gsa")
-    return groups.select(
-        "user_id", "seq", "received_at", F.lit("TPV").alias("report_class"),
-        _field(gsa, 2).try_cast("bigint").alias("mode"),
-        _fix_time(_field(rmc, 9), _field(rmc, 1)).alias("fix_time"),
-        _degrees(_field(rmc, 3), _field(rmc, 4), "S", 2).alias("lat"),
-        _degrees(_field(rmc, 5), _field(rmc, 6), "W", 3).alias("lon"),
-        _field(gga, 9).try_cast("double").alias("alt"),
-        (_field(rmc, 7).try_cast("double") * F.lit(KNOTS_TO_MPS)).alias("speed"),
-    )
+    return groups.select("user_id", "seq", "received_at", F.lit("TPV").alias("report_class"), "mode",
+                         "fix_time", "lat", "lon", "alt", "speed")

@@ -76,7 +76,8 @@ def read_reports(spark: SparkSession, location: str, streaming: bool = False) ->
 
 
 def _checked_lines(lines: DataFrame, dedupe: bool = True) -> DataFrame:
-    distinct = lines.dropDuplicates(["path", "line_no"]) if dedupe else lines
+    # Rows sharing (path, line_no) are exact copies: distinct hash-aggregates them away.
+    distinct = lines.select("path", "line_no", "line").distinct() if dedupe else lines
     text = F.col("line")
     df = with_columns_once(distinct, {"__v": parse_variant_fields(text, REPORT_KEYS)})
     kinds = {f"__k_{key}": token_type(F.col(f"__v.`{key}`")) for key in REPORT_KEYS}
