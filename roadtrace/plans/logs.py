@@ -24,6 +24,7 @@ def load_report_logs_job(spark: SparkSession, folder: str, output: str | None =
 
 
 def report_line_rejects_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Uploaded log lines that cannot be loaded as reports, with file, line and reason."""
     return report_logs.report_line_rejects(read_table(spark, folder, "report_lines"))
 
 
@@ -37,6 +38,7 @@ def nmea_to_reports_job(spark: SparkSession, folder: str, rejects_output: str |
 
 
 def nmea_line_rejects_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Recorded NMEA lines that are not valid sentences, with device, position and reason."""
     return nmea.nmea_line_rejects(read_table(spark, folder, "nmea_lines"))
 
 

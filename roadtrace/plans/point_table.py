@@ -17,10 +17,12 @@ def _trips(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def trip_stats_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per trip: mean speed over rows, row count, first and last fix time."""
     return trip_ops.trip_stats(_trips(spark, folder))
 
 
 def trip_wkt_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per trip: its path as a WKT LINESTRING of longitude-latitude pairs in time order."""
     return trip_ops.trip_wkt(_trips(spark, folder))
 
 
@@ -30,30 +32,37 @@ def publish_trip_lines(spark: SparkSession, folder: str, view_name: str = TRIP_L
 
 
 def top_speed_by_day_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC day: the top speed in miles per hour over all devices."""
     return trip_ops.top_speed_by_day(_trips(spark, folder))
 
 
 def valid_points_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored points with usable coordinates, with speed and fix time."""
     return trip_ops.valid_points(_trips(spark, folder))
 
 
 def valid_points_by_day_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC day: stored points with usable coordinates and the devices they come from."""
     return trip_ops.valid_points_by_day(_trips(spark, folder))
 
 
 def step_distances_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per stored point: geodesic metres from the previous point of its trip."""
     return movement.trip_steps(_trips(spark, folder))
 
 
 def movement_check_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per stored trip: whether the mean geodesic step reaches 0.1 m."""
     return movement.movement_check(_trips(spark, folder))
 
 
 def trip_distance_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per stored trip: driven metres between consecutive usable points."""
     return movement.trip_distance(_trips(spark, folder))
 
 
 def duplicate_delivery_by_trip_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per stored trip: rows stored against distinct points (at-least-once inflation)."""
     return trip_ops.duplicate_delivery_by_trip(_trips(spark, folder))
 
 
@@ -65,12 +74,15 @@ def dedupe_trip_points_job(spark: SparkSession, folder: str, output: str | None
 
 
 def encode_points_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored points as queue messages keyed by device, in the backend JSON form."""
     return encode_points(_trips(spark, folder))
 
 
 def legacy_valid_points_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Legacy table: points with usable coordinates, times as local clock time."""
     return reports.legacy_valid_points(read_table(spark, folder, "legacy_points"))
 
 
 def legacy_top_speed_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Legacy table: the top speed in miles per hour per local calendar day."""
     return reports.legacy_top_speed_by_day(read_table(spark, folder, "legacy_points"))

@@ -10,15 +10,18 @@ from roadtrace.sources.tables import read_table
 
 
 def reconcile_delivery_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per forwarding attempt: points read and sent, and whether the spool is cleared."""
     return reconcile_delivery(read_table(spark, folder, "send_log")).select(
         "attempt_id", "user_id", "read_count", "sent_count", "verdict")
 
 
 def spool_backlog_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Spooled points not yet cleared by a successful forwarding attempt."""
     return spool_backlog(read_table(spark, folder, "spool_records"), read_table(spark, folder, "send_log"))
 
 
 def resent_spool_points_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Spooled points sent in two or more attempts."""
     return resent_spool_points(read_table(spark, folder, "send_log"))
 
 

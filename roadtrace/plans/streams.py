@@ -43,6 +43,7 @@ class StreamFolders:
 
 def ingest_queue_to_trips_run(spark: SparkSession, source: str, folders: StreamFolders,
                               max_files_per_trigger: int | None = None, console: bool = False) -> DataFrame:
+    """Ingest messages landed under ``source`` into the point table kept in ``folders``."""
     messages = file_stream(spark, source, MESSAGES, max_files_per_trigger)
     ingest.ingest_messages(messages, folders.output, folders.side_output, folders.checkpoint, console=console)
     return spark.read.parquet(folders.output).select(*TRIPS.fieldNames())
@@ -55,6 +56,7 @@ def ingest_queue_to_trips(spark: SparkSession, folder: str) -> DataFrame:
 
 def drain_spool_to_queue_run(spark: SparkSession, source: str, folders: StreamFolders,
                              max_files_per_trigger: int | None = None) -> DataFrame:
+    """Drain the spool files under ``source`` into the queue folder kept in ``folders``."""
     spool = file_stream(spark, source, SPOOL_RECORDS, max_files_per_trigger)
     spool_drain.drain_spool(spool, folders.output, folders.checkpoint)
     return spark.read.parquet(folders.output).select("user_id", "spool_seq", "key", "value")
@@ -67,17 +69,20 @@ def drain_spool_to_queue(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_top_speed_by_day_run(spark: SparkSession, source: str, folders: StreamFolders,
                                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep the daily top speed of the point-table files under ``source``."""
     views.top_speed_by_day_stream(file_stream(spark, source, TRIPS, max_files_per_trigger),
                                   folders.output, folders.checkpoint)
     return spark.read.parquet(folders.output).select("dt", "speed_mph")
 
 
 def stream_top_speed_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily top speed kept up to date while the point table is streamed."""
     return stream_top_speed_by_day_run(spark, table_glob(folder, "trips"), StreamFolders.new(spark, "top-speed"))
 
 
 def stream_trip_lines_run(spark: SparkSession, source: str, folders: StreamFolders,
                           max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep the trip-lines view of the point-table files under ``source``."""
     views.trip_lines_stream(file_stream(spark, source, TRIPS, max_files_per_trigger),
                             folders.output, folders.checkpoint)
     return spark.read.parquet(folders.output).select(
@@ -85,6 +90,7 @@ def stream_trip_lines_run(spark: SparkSession, source: str, folders: StreamFolde
 
 
 def stream_trip_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The trip-lines view kept up to date while the point table is streamed."""
     return stream_trip_lines_run(spark, table_glob(folder, "trips"), StreamFolders.new(spark, "trip-lines"))
 
 
@@ -100,6 +106,7 @@ def stream_clean_reports_run(spark: SparkSession, source: str, folders: StreamFo
 
 
 def stream_clean_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaning chain run on the raw reports as a stream."""
     return stream_clean_reports_run(spark, table_glob(folder, "fix_reports"), StreamFolders.new(spark, "clean"))
 
 
@@ -115,6 +122,7 @@ def stream_assign_trips_run(spark: SparkSession, source: str, folders: StreamFol
 
 
 def stream_assign_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-device cleaning and trip splitting run on the raw reports as a stream."""
     return stream_assign_trips_run(spark, table_glob(folder, "fix_reports"), StreamFolders.new(spark, "trips"))
 
 

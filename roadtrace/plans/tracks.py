@@ -21,6 +21,7 @@ def device_movement(spark: SparkSession, folder: str, n: int = movement.STANDSTI
 
 
 def rolling_movement_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per clean point of a device: the mean step over its latest 300 points."""
     return device_movement(spark, folder).select("user_id", "seq", "point_no", "mean_step_m", "moving")
 
 
@@ -30,11 +31,13 @@ def _marked(spark: SparkSession, folder: str, n: int = movement.STANDSTILL_POINT
 
 
 def standstill_checks_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The standstill checks a vehicle client makes (300 points, 0.1 m)."""
     _, marked = _marked(spark, folder)
     return movement.standstill_checks(marked)
 
 
 def assign_trips_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each device's clean points split into trips at still standstill checks."""
     _, marked = _marked(spark, folder)
     return movement.assign_trips(marked).select("user_id", "seq", "trip_no", "trip_id")
 
