@@ -31,6 +31,9 @@ def build_session(master: str | None = None, app_name: str = "roadtrace", **conf
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        # Per-device stream state off the JVM heap, in the checkpoint's RocksDB files.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         # Remove lineage-cut copies once nothing refers to them any more.
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
