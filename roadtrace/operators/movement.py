@@ -264,8 +264,9 @@ def mark_standstill_checks(movement: DataFrame, n: int = STANDSTILL_POINTS, thre
     block_schema = StructType([StructField("user_id", LongType()), StructField("block", LongType()),
                                StructField("exits", ArrayType(LongType())), StructField("counts", ArrayType(LongType()))])
     blocks = transitions.groupBy("user_id", "block").applyInPandas(_compose_blocks(n), block_schema)
-    entry_schema = lambda col: StructType([StructField("user_id", LongType()), StructField(col, LongType()),
-                                           StructField("entry", LongType()), StructField("checks_before", LongType())])
+    def entry_schema(col: str) -> StructType:
+        return StructType([StructField("user_id", LongType()), StructField(col, LongType()),
+                           StructField("entry", LongType()), StructField("checks_before", LongType())])
     block_entries = blocks.groupBy("user_id").applyInPandas(_fold_entries("block", None, n), entry_schema("block"))
     chunk_entries = (transitions.join(block_entries, ["user_id", "block"])
                      .groupBy("user_id", "block")

@@ -11,6 +11,8 @@ type.  ``decode_points`` and ``decode_rejects`` split the input exactly.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,17 +28,17 @@ POINT_FIELDS = {
 POSITION_COLUMNS = ("topic", "partition", "offset")
 
 
-def _checked(messages: DataFrame, text: Column) -> DataFrame:
-    df = with_columns_once(messages, {"__v": parse_variant_fields(text, POINT_FIELDS)})
-    df = with_columns_once(df, {f"__k_{name}": token_type(F.col(f"__v.`{name}`")) for name in POINT_FIELDS})
-    kinds = {name: F.col(f"__k_{name}") for name in POINT_FIELDS}
+def _checked(messages: DataFrame, text: Column, fields: Mapping[str, str] = POINT_FIELDS) -> DataFrame:
+    df = with_columns_once(messages, {"__v": parse_variant_fields(text, fields)})
+    df = with_columns_once(df, {f"__k_{name}": token_type(F.col(f"__v.`{name}`")) for name in fields})
+    kinds = {name: F.col(f"__k_{name}") for name in fields}
     problem = F.when(text.isNull() | (F.trim(text) == ""), F.lit("empty payload"))
     problem = problem.when(F.col("__v").isNull(), F.lit("not a JSON object"))
     no_field = F.lit(True)
-    for n in POINT_FIELDS:
+    for n in fields:
         no_field = no_field & kinds[n].isNull()
     problem = problem.when(no_field, F.lit("malformed JSON, not an object, or no point fields"))
-    for name, wanted in POINT_FIELDS.items():
+    for name, wanted in fields.items():
         k = kinds[name]
         problem = (problem.when(k.isNull(), F.lit(f"missing {name}"))
                    .when(k == "null", F.lit(f"null {name}"))
@@ -44,23 +46,29 @@ def _checked(messages: DataFrame, text: Column) -> DataFrame:
     return df.withColumn("__problem", problem)
 
 
-def decode_messages(messages: DataFrame) -> DataFrame:
-    """All messages with ``__problem`` (null when accepted) and the typed point fields."""
+def decode_messages(messages: DataFrame, fields: Mapping[str, str] = POINT_FIELDS) -> DataFrame:
+    """All messages with ``__problem`` (null when accepted) and the typed fields.
+
+    ``fields`` maps each required key to its JSON kind (``integer``,
+    ``number``, ``string``, ``boolean``); the point's seven fields by default.
+    """
     text = F.col("value").cast("string")
-    df = _checked(messages, text)
-    values = {name: typed_value(F.col(f"__v.`{name}`"), wanted) for name, wanted in POINT_FIELDS.items()}
+    df = _checked(messages, text, fields)
+    values = {name: typed_value(F.col(f"__v.`{name}`"), wanted) for name, wanted in fields.items()}
     return df.withColumns(values)
 
 
-def decode_points(messages: DataFrame, keep: tuple[str, ...] = POSITION_COLUMNS) -> DataFrame:
-    """One point per accepted message, with the message's queue position."""
-    df = decode_messages(messages)
-    return df.where(F.col("__problem").isNull()).select(*keep, *POINT_FIELDS)
+def decode_points(messages: DataFrame, keep: tuple[str, ...] = POSITION_COLUMNS,
+                  fields: Mapping[str, str] = POINT_FIELDS) -> DataFrame:
+    """One record per accepted message (a point by default), with the message's queue position."""
+    df = decode_messages(messages, fields)
+    return df.where(F.col("__problem").isNull()).select(*keep, *fields)
 
 
-def decode_rejects(messages: DataFrame, keep: tuple[str, ...] = POSITION_COLUMNS) -> DataFrame:
+def decode_rejects(messages: DataFrame, keep: tuple[str, ...] = POSITION_COLUMNS,
+                   fields: Mapping[str, str] = POINT_FIELDS) -> DataFrame:
     """One row per rejected message: queue position, payload text and reason."""
-    df = _checked(messages, F.col("value").cast("string"))
+    df = _checked(messages, F.col("value").cast("string"), fields)
     payload = F.make_valid_utf8(F.col("value").cast("string"))
     return df.where(F.col("__problem").isNotNull()).select(*keep, payload.alias("payload"),
                                                              F.col("__problem").alias("reason"))

@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 
 import numpy as np
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from roadtrace.functions.geodesic import geodesic_m_numpy, with_geodesic_m
 
@@ -50,3 +52,24 @@ def test_numpy_twin_matches_columns(spark):
     df = spark.createDataFrame(rows, "a double, b double, c double, d double")
     cols = np.array([r.m for r in with_geodesic_m(df, "a", "b", "c", "d", "m").collect()])
     assert np.allclose(cols, geodesic_m_numpy(lat1, lon1, lat2, lon2), rtol=1e-12)
+
+
+latitudes = st.floats(min_value=-89.9, max_value=89.9, allow_nan=False)
+longitudes = st.floats(min_value=-180.0, max_value=180.0, allow_nan=False)
+
+
+@settings(max_examples=200, deadline=None)
+@given(latitudes, longitudes, latitudes, longitudes)
+def test_distance_is_symmetric_and_bounded(lat1, lon1, lat2, lon2):
+    there = geodesic_m_numpy([lat1], [lon1], [lat2], [lon2])[0]
+    back = geodesic_m_numpy([lat2], [lon2], [lat1], [lon1])[0]
+    if np.isnan(there) or np.isnan(back):
+        return  # nearly antipodal pairs may not settle; they are null by design
+    assert there >= 0 and there <= 20_004_000
+    assert math.isclose(there, back, rel_tol=1e-9, abs_tol=1e-6)
+
+
+@settings(max_examples=100, deadline=None)
+@given(latitudes, longitudes)
+def test_distance_to_itself_is_zero(lat, lon):
+    assert geodesic_m_numpy([lat], [lon], [lat], [lon])[0] == 0.0

@@ -83,3 +83,11 @@ def test_encode_then_decode_returns_the_points(spark, sf0001):
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
     first = json.loads(encoded.first().value.decode())
     assert list(first) == ["tripId", "userId", "lat", "lon", "altitude", "speed", "timestamp"]
+
+
+def test_other_record_types_decode_with_their_fields(spark):
+    fields = {"userId": "integer", "online": "boolean", "note": "string"}
+    messages = _messages(spark, ['{"userId": 7, "online": true, "note": "ok"}', '{"userId": 7, "online": "yes"}'])
+    got = decode_points(messages, fields=fields).collect()
+    assert [(r.userId, r.online, r.note) for r in got] == [(7, True, "ok")]
+    assert decode_rejects(messages, fields=fields).count() == 1
