@@ -72,7 +72,7 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     args = parser.parse_args(argv)
     spark = build_session(args.master)
-    JOBS[args.job](spark, args.input).write.mode("overwrite").parquet(args.output)
+    JOBS[args.job](spark, args.input).write.parquet(args.output)
     return 0
 
 

@@ -23,5 +23,5 @@ def reports_to_trip_lines(spark: SparkSession, folder: str, point_table: str | N
     """
     points = clean_reports(read_table(spark, folder, "fix_reports")).where(F.col("trip_id").isNotNull())
     target = point_table or work_folder(spark, "trips")
-    to_trip_rows(points, id_col="seq").write.mode("overwrite").parquet(target)
+    to_trip_rows(points, id_col="seq").write.parquet(target)
     return trip_lines_view(trips_table(spark, target), view_name)

@@ -18,8 +18,8 @@ def load_report_logs_job(spark: SparkSession, folder: str, output: str | None =
     target = output or work_folder(spark, "reports")
     quarantine = rejects_output or work_folder(spark, "report-line-rejects")
     checked = cut_lineage(report_logs.check_lines(lines))  # parse once, write both tables from it
-    report_logs.rejected_lines(checked).write.mode("overwrite").parquet(quarantine)
-    report_logs.loaded_reports(checked).write.mode("overwrite").parquet(target)
+    report_logs.rejected_lines(checked).write.parquet(quarantine)
+    report_logs.loaded_reports(checked).write.parquet(target)
     return spark.read.parquet(target)
 
 
@@ -33,7 +33,7 @@ def nmea_to_reports_job(spark: SparkSession, folder: str, rejects_output: str |
     lines = read_table(spark, folder, "nmea_lines")
     quarantine = rejects_output or work_folder(spark, "nmea-line-rejects")
     checked = cut_lineage(nmea.check_sentences(lines))  # check once, for the quarantine and the reports
-    nmea.rejected_sentences(checked).write.mode("overwrite").parquet(quarantine)
+    nmea.rejected_sentences(checked).write.parquet(quarantine)
     return nmea.reports_from_checked(checked)
 
 

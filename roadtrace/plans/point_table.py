@@ -69,7 +69,7 @@ def duplicate_delivery_by_trip_job(spark: SparkSession, folder: str) -> DataFram
 def dedupe_trip_points_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write the merged point table (one row per distinct point) and return it as written."""
     target = output or work_folder(spark, "trips-deduplicated")
-    trip_ops.dedupe_trip_points(_trips(spark, folder)).write.mode("overwrite").parquet(target)
+    trip_ops.dedupe_trip_points(_trips(spark, folder)).write.parquet(target)
     return trips_table(spark, target)
 
 

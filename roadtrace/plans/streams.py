@@ -16,7 +16,7 @@ from roadtrace.operators.cleaning import TRIP_KEYS
 from roadtrace.schemas import FIX_REPORTS, MESSAGES, SPOOL_RECORDS, TRIPS
 from roadtrace.session import work_folder
 from roadtrace.streaming import ingest, spool_drain, stateful, views
-from roadtrace.streaming.runner import drain, file_stream, table_glob
+from roadtrace.streaming.runner import drain, file_stream, latest_committed, table_glob
 
 
 @dataclass(frozen=True)
@@ -72,7 +72,7 @@ def stream_top_speed_by_day_run(spark: SparkSession, source: str, folders: Strea
     """Keep the daily top speed of the point-table files under ``source``."""
     views.top_speed_by_day_stream(file_stream(spark, source, TRIPS, max_files_per_trigger),
                                   folders.output, folders.checkpoint)
-    return spark.read.parquet(folders.output).select("dt", "speed_mph")
+    return spark.read.parquet(latest_committed(spark, folders.output)).select("dt", "speed_mph")
 
 
 def stream_top_speed_by_day(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,7 +85,7 @@ def stream_trip_lines_run(spark: SparkSession, source: str, folders: StreamFolde
     """Keep the trip-lines view of the point-table files under ``source``."""
     views.trip_lines_stream(file_stream(spark, source, TRIPS, max_files_per_trigger),
                             folders.output, folders.checkpoint)
-    return spark.read.parquet(folders.output).select(
+    return spark.read.parquet(latest_committed(spark, folders.output)).select(
         "tripId", "tripLine", "averageSpeed", "points", "start_ts", "end_ts")
 
 

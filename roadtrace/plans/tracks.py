@@ -72,8 +72,8 @@ def capture_reports_to_queue(spark: SparkSession, folder: str, spool_output: str
     spool = spool_output or work_folder(spark, "spool")
     in_full_batches = batch_points(messages, keys=("user_id", "trip_id")).where(F.col("complete"))
     (in_full_batches.select("user_id", "trip_id", "batch_no", "seq", F.col("value").alias("payload"))
-     .write.mode("overwrite").parquet(spool))
+     .write.parquet(spool))
 
     queue = queue_output or work_folder(spark, "queue")
-    messages.write.mode("overwrite").parquet(queue)
+    messages.write.parquet(queue)
     return spark.read.parquet(queue)

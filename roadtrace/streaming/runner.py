@@ -55,11 +55,44 @@ def drain(writer: DataStreamWriter, checkpoint: str, restarts: int = RESTARTS,
                       restarts, delay_s)
 
 
-def batch_folder(base: str, batch_id: int) -> str:
-    """Output folder of one micro-batch; rewriting it on a retry keeps the sink exactly-once."""
+def batch_folder(base: str, batch_id: int, prefix: str = "batch") -> str:
+    """Output folder of one micro-batch."""
     sep = "" if base.endswith("/") else "/"
-    return f"{base}{sep}batch={batch_id}"
+    return f"{base}{sep}{prefix}={batch_id}"
 
 
-def write_batch(df: DataFrame, base: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(batch_folder(base, batch_id))
+def _hadoop_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def committed(spark: SparkSession, folder: str) -> bool:
+    """Whether a completed write left its ``_SUCCESS`` marker in ``folder``."""
+    marker, fs = _hadoop_path(spark, f"{folder.rstrip('/')}/_SUCCESS")
+    return bool(fs.exists(marker))
+
+
+def write_batch(df: DataFrame, base: str, batch_id: int, prefix: str = "batch") -> None:
+    """Write one micro-batch exactly once, deleting nothing.
+
+    A batch replayed after a restart whose earlier write completed is
+    skipped (its output is already there); otherwise the rows are appended
+    (an interrupted write commits no data files, only the final commit does).
+    """
+    folder = batch_folder(base, batch_id, prefix)
+    if not committed(df.sparkSession, folder):
+        df.write.mode("append").parquet(folder)
+
+
+def latest_committed(spark: SparkSession, base: str, prefix: str = "version") -> str:
+    """The committed ``<prefix>=N`` folder under ``base`` with the highest N."""
+    root, fs = _hadoop_path(spark, base)
+    versions = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.startswith(f"{prefix}=") and committed(spark, status.getPath().toString()):
+            versions.append((int(name.split("=", 1)[1]), status.getPath().toString()))
+    if not versions:
+        raise FileNotFoundError(f"no committed {prefix} under {base}")
+    return max(versions)[1]

@@ -2,7 +2,9 @@
 
 Both are streaming aggregations without a watermark, so a row that arrives
 hours after its fix time still counts.  The aggregation state is kept in the
-checkpoint and the whole current view is rewritten after each micro-batch.
+checkpoint and the whole current view is written after each micro-batch, as
+a new ``version=<batch id>`` folder; readers take the newest committed one
+(:func:`roadtrace.streaming.runner.latest_committed`), nothing is deleted.
 Trip lines keep their state per (trip, UTC day), so one long trip is spread
 over many state keys; each micro-batch joins a trip's day pieces in order.
 """
@@ -13,12 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadtrace.operators.trips import geojson_day_pieces, trip_lines_from_pieces, utc_date
-from roadtrace.streaming.runner import drain
+from roadtrace.streaming.runner import drain, write_batch
 
 
-def _overwrite(target: str):
+def _new_version(target: str):
     def each_batch(view: DataFrame, batch_id: int) -> None:
-        view.write.mode("overwrite").parquet(target)
+        write_batch(view, target, batch_id, prefix="version")
     return each_batch
 
 
@@ -26,7 +28,7 @@ def top_speed_by_day_stream(trips_stream: DataFrame, view_output: str, checkpoin
     """Keep the daily top speed (mph) of the streamed point table in ``view_output``."""
     view = (trips_stream.groupBy(utc_date("ts").alias("dt"))
             .agg(F.max(F.col("speed") * F.lit(2.237)).alias("speed_mph")))
-    drain(view.writeStream.outputMode("complete").foreachBatch(_overwrite(view_output)), checkpoint)
+    drain(view.writeStream.outputMode("complete").foreachBatch(_new_version(view_output)), checkpoint)
 
 
 def trip_lines_stream(trips_stream: DataFrame, view_output: str, checkpoint: str) -> None:
@@ -38,6 +40,6 @@ def trip_lines_stream(trips_stream: DataFrame, view_output: str, checkpoint: str
     pieces = geojson_day_pieces(trips_stream)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        trip_lines_from_pieces(batch).write.mode("overwrite").parquet(view_output)
+        write_batch(trip_lines_from_pieces(batch), view_output, batch_id, prefix="version")
 
     drain(pieces.writeStream.outputMode("complete").foreachBatch(each_batch), checkpoint)
