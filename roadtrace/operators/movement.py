@@ -35,7 +35,7 @@ from pyspark.sql.types import (
 from roadtrace.functions.geodesic import with_geodesic_m
 from roadtrace.session import ship_package
 from roadtrace.operators.sequence import (
-    POINT_CHUNK_SIZE, SEQ_BUCKET_COLUMN, SEQ_BUCKET_WIDTH, carry_rows, number_rows, running_total, with_halo,
+    POINT_CHUNK_SIZE, SEQ_BUCKET_COLUMN, SEQ_BUCKET_WIDTH, bucket_of, carry_rows, number_rows, running_total, with_halo,
 )
 
 STANDSTILL_POINTS = 300
@@ -324,3 +324,23 @@ def derived_trip_summary(trips: DataFrame) -> DataFrame:
                  (F.coalesce(F.sum("step_m"), F.lit(0.0))
                   - F.coalesce(F.min_by("step_m", "point_no"), F.lit(0.0))).alias("distance_m"),
                  F.avg("speed").alias("mean_speed")))
+
+
+def movement_by_keys(points: DataFrame, keys=("user_id",), threshold_m: float = MOVEMENT_THRESHOLD_M,
+                     bucket_width: int = SEQ_BUCKET_WIDTH) -> DataFrame:
+    """Per group of ``keys``: steps between consecutive points in ``seq`` order, their mean,
+    and ``moving`` when the mean reaches ``threshold_m`` (null below two points).
+
+    Works per (keys, seq bucket) with the previous bucket's last point carried in.
+    """
+    keys = list(keys)
+    rows = points.select(*keys, "seq", "lat", "lon").withColumns(
+        {"__b": bucket_of("seq", bucket_width), "__carry": F.lit(False)})
+    carries = carry_rows(rows, keys, "__b", "seq", F.lit(True), ["lat", "lon"]).withColumn("__carry", F.lit(True))
+    both = rows.unionByName(carries, allowMissingColumns=True)
+    w = Window.partitionBy(*keys, "__b").orderBy(F.col("seq").asc_nulls_first())
+    both = both.withColumns({"__plat": F.lag("lat").over(w), "__plon": F.lag("lon").over(w)}).where(~F.col("__carry"))
+    steps = with_geodesic_m(both, "__plat", "__plon", "lat", "lon", "step_m")
+    return (steps.groupBy(*keys)
+            .agg(F.count("step_m").alias("steps"), F.avg("step_m").alias("mean_step_m"))
+            .withColumn("moving", F.col("mean_step_m") >= F.lit(threshold_m)))

@@ -145,3 +145,18 @@ def test_capture_publishes_each_clean_point_once(spark, sf0001, tmp_path):
     assert messages.select("user_id", "seq", "trip_no", "trip_id").exceptAll(trips).count() == 0
     spool = spark.read.parquet(str(tmp_path / "spool"))
     assert spool.count() % 11 == 0 and spool.count() <= messages.count()
+
+
+def test_movement_by_keys_matches_a_loop(spark, sf0001):
+    from roadtrace.operators.movement import movement_by_keys
+
+    points = clean_reports_by_device(read_table(spark, sf0001, "fix_reports"))
+    expected = {}
+    for uid, g in points.toPandas().sort_values(["user_id", "seq"]).groupby("user_id"):
+        steps = geodesic_m_numpy(g.lat.values[:-1], g.lon.values[:-1], g.lat.values[1:], g.lon.values[1:])
+        expected[uid] = (len(steps), steps.mean() if len(steps) else None)
+    for width in (1 << 20, 8):
+        got = {r.user_id: (r.steps, r.mean_step_m) for r in movement_by_keys(points, bucket_width=width).collect()}
+        assert got.keys() == expected.keys()
+        for uid, (n, mean) in expected.items():
+            assert got[uid][0] == n and (mean is None or np.isclose(got[uid][1], mean, rtol=1e-9))
