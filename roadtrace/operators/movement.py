@@ -35,7 +35,8 @@ from pyspark.sql.types import (
 from roadtrace.functions.geodesic import with_geodesic_m
 from roadtrace.session import ship_package
 from roadtrace.operators.sequence import (
-    POINT_CHUNK_SIZE, SEQ_BUCKET_COLUMN, SEQ_BUCKET_WIDTH, bucket_of, carry_rows, number_rows, running_total, with_halo,
+    POINT_CHUNK_SIZE, SEQ_BUCKET_COLUMN, SEQ_BUCKET_WIDTH, bucket_of, carry_rows, number_rows, running_total,
+    with_halo,
 )
 
 STANDSTILL_POINTS = 300
