@@ -36,7 +36,8 @@ def with_geodesic_m(df: DataFrame, lat1: str, lon1: str, lat2: str, lon2: str, o
     a, f, b = WGS84_A, WGS84_F, WGS84_B
     c = F.col
     rad = math.pi / 180.0
-    tmp = [f"__g_{name}" for name in ("L", "su1", "cu1", "su2", "cu2", "lam", "prev", "ss", "cs", "sg", "sa", "c2a", "c2m")]
+    names = ("L", "su1", "cu1", "su2", "cu2", "lam", "prev", "ss", "cs", "sg", "sa", "c2a", "c2m")
+    tmp = [f"__g_{name}" for name in names]
     gL, su1, cu1, su2, cu2, lam, prev, ss, cs, sg, sa, c2a, c2m = tmp
 
     u1 = F.atan((1 - f) * F.tan(c(lat1).cast("double") * rad))

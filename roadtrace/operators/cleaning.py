@@ -165,7 +165,8 @@ def _as_points(annotated: DataFrame, with_trip: bool, keep_bucket: bool = False)
 
 
 def clean_reports(reports: DataFrame, *, keys: Sequence[str] = TRIP_KEYS, max_drift_s: float = DEFAULT_MAX_DRIFT_S,
-                  drop_empty: bool = True, bucket_width: int = SEQ_BUCKET_WIDTH, keep_bucket: bool = False) -> DataFrame:
+                  drop_empty: bool = True, bucket_width: int = SEQ_BUCKET_WIDTH,
+                  keep_bucket: bool = False) -> DataFrame:
     """Clean points: one row per kept report.
 
     Columns ``user_id, [trip_id,] seq, lat, lon, altitude, speed, timestamp,

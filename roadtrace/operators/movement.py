@@ -263,7 +263,8 @@ def mark_standstill_checks(movement: DataFrame, n: int = STANDSTILL_POINTS, thre
                                                                    _transition_schema())
     transitions = transitions.withColumn("block", (F.col("chunk") / F.lit(chunks_per_block)).cast("long"))
     block_schema = StructType([StructField("user_id", LongType()), StructField("block", LongType()),
-                               StructField("exits", ArrayType(LongType())), StructField("counts", ArrayType(LongType()))])
+                               StructField("exits", ArrayType(LongType())),
+                               StructField("counts", ArrayType(LongType()))])
     blocks = transitions.groupBy("user_id", "block").applyInPandas(_compose_blocks(n), block_schema)
     def entry_schema(col: str) -> StructType:
         return StructType([StructField("user_id", LongType()), StructField(col, LongType()),
