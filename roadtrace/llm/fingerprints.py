@@ -28,7 +28,7 @@ def bottom_hashes(texts: pa.Array, size: int = SIZE, shingle_words: int = SHINGL
     """Per text the ``size`` smallest distinct shingle hashes in order; none for a text without words."""
     out = []
     for _, data, offsets in words.text_slices(texts):
-        hashes, _, first = words.word_hashes(data, offsets)
+        hashes, first = words.word_hashes(data, offsets)
         text, runs = words.shingle_hashes(hashes, first, shingle_words)
         edges = np.searchsorted(text, np.arange(len(offsets)))
         for i in range(len(offsets) - 1):

@@ -9,7 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadtrace.llm import fingerprints, mixing, neighbours, quality, secret_scan, sharding, url_filter
+from roadtrace.llm import bpe, fingerprints, mixing, neighbours, quality, secret_scan, sharding, toxicity, url_filter
+from roadtrace.llm.constants import constant_rows
 from roadtrace.session import cut_lineage, work_folder
 
 SHARDS = 8
@@ -35,19 +36,23 @@ def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
                          F.lit(None).cast("int").alias("grown_shard"))
 
 
+def _kind_if(kind: str):
+    return lambda span: F.when(span["kind"] == kind, kind)
+
+
 def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in every document: counts and a digest of the basic kinds, and the spans of all kinds."""
     found = secret_scan.find_secrets(_table(spark, folder, "documents"))
     kinds = [rule.kind for rule in secret_scan.BASE_RULES]
     base = F.filter("spans", lambda s: s["kind"].isin(kinds))
-    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("bigint").alias(f"n_{k}") for k in kinds]
+    counts = [F.size(F.array_compact(F.transform("spans", _kind_if(k)))).cast("bigint").alias(f"n_{k}") for k in kinds]
     return found.select("doc_id", *counts, F.sha2(secret_scan.span_text(base).cast("binary"), 256).alias("base_sha256"),
                         secret_scan.span_text(F.col("spans")).alias("spans"))
 
 
 def judge_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Every page's URL judged by the allow and block list."""
-    entries = spark.createDataFrame(URL_RULES, "entry string, verdict string")
+    entries = constant_rows(spark, ("entry", "verdict"), URL_RULES)
     return (url_filter.filter_urls(_table(spark, folder, "pages").select("page_id", "url"), entries)
             .select("page_id", "host", "path", "rule", "verdict"))
 
@@ -98,3 +103,27 @@ def compare_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     return neighbours.in_ranges(docs, "doc_id", ranges).mapInArrow(
         compare, "doc_id bigint, n_chars bigint, edited_sha256 string, fingerprint string, edited_fingerprint string, "
                  "near_edited double, near_next double")
+
+
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for every document, learned from four fifths of the labels.
+
+    The rest, chosen by a checksum of doc_id, is held out to measure accuracy.
+    """
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = toxicity.learn_toxicity(docs, _table(spark, folder, "labels").where(~held_out))
+    scored = toxicity.score_toxicity(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), F.col("toxicity.score").alias("score"),
+                         (F.col("toxicity.score") >= 0.5).cast("int").alias("predicted"),
+                         F.col("toxicity.offences").alias("offences"))
+
+
+def encode_documents(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """Token ids of every document and the text decoded from them, as counts and digests."""
+    tokenizer = bpe.read_tokenizer(tokenizer_folder)
+    encoded = bpe.encode_texts(_table(spark, folder, "documents").select("doc_id", "text"), tokenizer)
+    decoded = bpe.decode_ids(encoded.drop("text"), tokenizer)
+    return decoded.select("doc_id", (F.octet_length("token_ids") / 4).cast("bigint").alias("n_tokens"),
+                          F.sha2("token_ids", 256).alias("ids_sha256"),
+                          F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))

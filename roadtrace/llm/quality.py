@@ -94,7 +94,7 @@ def _measure(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = []
         for _, data, offsets in words.text_slices(pa.Array.from_pandas(batch, type=pa.string())):
-            hashes, _, first = words.word_hashes(data, offsets)
+            hashes, first = words.word_hashes(data, offsets)
             for i in range(len(offsets) - 1):
                 text = data[offsets[i]:offsets[i + 1]].tobytes()
                 count = int(first[i + 1] - first[i])

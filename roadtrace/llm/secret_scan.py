@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadtrace.llm.constants import constant_rows
 from roadtrace.llm.trigrams import trigram_query
 
 
@@ -62,8 +63,7 @@ def candidate_rules(texts: DataFrame, key: str, text: str, rules: tuple[SecretRu
               for trigram in sorted(alternative)]
     if not wanted:
         return None
-    spark = texts.sparkSession
-    queries = spark.createDataFrame(wanted, "kind string, alternative int, trigram string, needed int")
+    queries = constant_rows(texts.sparkSession, ("kind", "alternative", "trigram", "needed"), wanted)
     postings = trigram_postings(texts, key, text, sorted({w[2] for w in wanted}))
     met = (postings.join(F.broadcast(queries), "trigram").groupBy(key, "kind", "alternative")
            .agg(F.countDistinct("trigram").alias("found"), F.max("needed").alias("needed")).where("found = needed"))

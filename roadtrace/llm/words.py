@@ -16,8 +16,8 @@ import pyarrow.compute as pc
 
 SLICE_BYTES = 1 << 20
 
-_IS_SPACE = np.zeros(256, dtype=bool)
-_IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
+IS_SPACE = np.zeros(256, dtype=bool)
+IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
 
 # Odd multipliers, so that each has an inverse modulo 2**64.
 _BYTE_BASE = 0x9E3779B97F4A7C15
@@ -33,7 +33,7 @@ def mix(values: np.ndarray) -> np.ndarray:
     return z ^ (z >> np.uint64(31))
 
 
-def _byte_powers(count: int) -> tuple[np.ndarray, np.ndarray]:
+def byte_powers(count: int) -> tuple[np.ndarray, np.ndarray]:
     """``base**i`` and ``base**-i`` modulo 2**64 for i below ``count``."""
     if not _powers or len(_powers[0]) < count:
         size = max(count, SLICE_BYTES + 1)
@@ -67,28 +67,47 @@ def text_slices(column: pa.Array | pa.ChunkedArray, max_bytes: int = SLICE_BYTES
         first = last
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All words of the texts: (64-bit hash per word, byte position per word, first word of each text).
-
-    The last array has one more entry than there are texts, like offsets.
-    """
-    texts = len(offsets) - 1
+def _edges(data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where words start and end."""
     if not len(data):
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(texts + 1, np.int64)
-    space = _IS_SPACE[data]
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    space = breaks[data]
     before = np.empty_like(space)
     before[0], before[1:] = True, space[:-1]
     before[offsets[:-1][offsets[:-1] < len(data)]] = True
     after = np.empty_like(space)
     after[-1], after[:-1] = True, space[1:]
     after[offsets[1:][offsets[1:] > 0] - 1] = True
-    starts = np.flatnonzero(~space & before)
-    ends = np.flatnonzero(~space & after) + 1
-    up, down = _byte_powers(len(data) + 1)
-    sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[:len(data)], out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * down[starts])
-    return hashes, starts, np.searchsorted(starts, offsets)
+    return np.flatnonzero(~space & before), np.flatnonzero(~space & after) + 1
+
+
+class ByteHashes:
+    """Hashes of any stretches of the same bytes, from running sums."""
+
+    def __init__(self, data: np.ndarray):
+        up, self.down = byte_powers(len(data) + 1)
+        self.sums = np.zeros(len(data) + 1, dtype=np.uint64)
+        np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[:len(data)], out=self.sums[1:])
+
+    def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mix((self.sums[ends] - self.sums[starts]) * self.down[starts])
+
+
+def word_spans(data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray = IS_SPACE
+               ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All words of the texts: (start per word, end per word, first word of each text).
+
+    ``breaks`` tells for each byte value whether it parts words.  The last
+    array has one more entry than there are texts, like offsets.
+    """
+    starts, ends = _edges(data, offsets, breaks)
+    return starts, ends, np.searchsorted(starts, offsets)
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every word, and the first word of each text (one more entry than there are texts)."""
+    starts, ends, first = word_spans(data, offsets)
+    return ByteHashes(data).of(starts, ends), first
 
 
 def shingle_hashes(words: np.ndarray, first_word: np.ndarray, size: int = 5) -> tuple[np.ndarray, np.ndarray]:
