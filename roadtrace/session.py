@@ -88,6 +88,17 @@ def cut_lineage(df):
     return copy
 
 
+def written_copy(df, purpose: str):
+    """Write ``df`` as Parquet in the shared folder and continue from the table.
+
+    For results that several later steps read: each of them reads only the
+    columns it needs, and nothing is held in executors' memory.
+    """
+    folder = work_folder(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 _SHIPPED: set[str] = set()
 
 
