@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadtrace.llm import bpe, fingerprints, mixing, neighbours, quality, secret_scan, sharding, toxicity, url_filter
+from roadtrace.llm import bpe, fingerprints, mixing, near_copies, neighbours, passages, quality, secret_scan, sharding, toxicity, url_filter
 from roadtrace.llm.constants import constant_rows
 from roadtrace.session import cut_lineage, work_folder
 
@@ -127,3 +127,13 @@ def encode_documents(spark: SparkSession, folder: str, tokenizer_folder: str | N
     return decoded.select("doc_id", (F.octet_length("token_ids") / 4).cast("bigint").alias("n_tokens"),
                           F.sha2("token_ids", 256).alias("ids_sha256"),
                           F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def find_near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near copies of every document."""
+    return near_copies.find_near_copies(_table(spark, folder, "documents"))
+
+
+def find_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line that repeats in another document, and whether it would be removed."""
+    return passages.find_repeated_passages(_table(spark, folder, "documents"))
