@@ -40,8 +40,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every document, checked by decoding them."""
     tokenizer = bpe.read_tokenizer()
-    decoded = bpe.decode_ids(bpe.encode_texts(docs, tokenizer), tokenizer)
-    return decoded.select("doc_id", "lang", "source", (F.octet_length("token_ids") / 4).cast("bigint").alias("n_tokens"), "token_ids",
+    encoded = bpe.encode_texts(docs, tokenizer, decoded="decoded")
+    return encoded.select("doc_id", "lang", "source", (F.octet_length("token_ids") / 4).cast("bigint").alias("n_tokens"), "token_ids",
                           (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("decodes_to_text"))
 
 

@@ -13,8 +13,9 @@ pattern never joins such a pair, whatever stands around it.
 
 from __future__ import annotations
 
+import json
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -56,21 +57,50 @@ def _last_break(text: str) -> int:
     return at
 
 
+#: The split pattern of byte-level vocabularies: contractions, then letters, digits or symbols with one space before, then space.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+def plain_encoder(tokenizer_json: str) -> Callable[[str], list[int]]:
+    """A function from text to token ids that equals the tokenizer's own.
+
+    Where the ids follow the order of the merges, as in most byte-level
+    vocabularies, ``tiktoken`` does the same work several times faster.
+    """
+    made = json.loads(tokenizer_json)
+    vocabulary, merges = made["model"]["vocab"], made["model"]["merges"]
+    first = len(vocabulary) - len(merges) - len([t for t in made["added_tokens"] if t["content"] in vocabulary])
+    pairs = (m if isinstance(m, list) else m.split(" ") for m in merges)
+    in_order = all(vocabulary.get("".join(pair)) == first + n for n, pair in enumerate(pairs))
+    plain = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
+    if in_order and made["normalizer"] is None and plain.items() <= (made["pre_tokenizer"] or {}).items():
+        import tiktoken
+
+        table = token_bytes(tokenizer_json)
+        special = {t["content"]: t["id"] for t in made["added_tokens"]}
+        ranks = {word: i for i, word in enumerate(table) if i not in special.values()}
+        encoding = tiktoken.Encoding("bytes", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+        return lambda text: encoding.encode(text, allowed_special="all")
+
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_str(tokenizer_json)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+
+
 class ChunkEncoder:
     """Encodes texts to little-endian 32-bit token ids, chunk by chunk."""
 
     def __init__(self, tokenizer_json: str, kept_chunks: int = KEPT_CHUNKS):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+        self.token_ids = plain_encoder(tokenizer_json)
         self.kept_chunks = kept_chunks
         self.chunks: dict[bytes, tuple[str, bytes | None, str]] = {}
         self.seams: dict[str, bytes] = {}
 
     def _ids(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        return np.array(self.token_ids(text), dtype="<u4").tobytes()
 
     def _chunk(self, chunk: bytes) -> tuple[str, bytes | None, str]:
         """The text up to the first settled break, the ids up to the last one, and the text after it."""
@@ -106,9 +136,10 @@ class ChunkEncoder:
         out.append(self._seam("".join(open_parts)))
         return b"".join(out)
 
-    def encode_column(self, texts: pa.Array) -> list[bytes]:
-        out = []
+    def encode_column(self, texts: pa.Array) -> Iterator[list[bytes]]:
+        """The ids of every text, in lists that cover about a megabyte of text each."""
         for _, data, offsets in words.text_slices(texts):
+            out = []
             if len(data) < HASHED_BYTES:
                 ends = np.unique(offsets[1:])
             else:
@@ -121,7 +152,7 @@ class ChunkEncoder:
                     continue
                 inner = [int(offsets[i]), *(e for e in edges[last[i] + 1:last[i + 1] + 2] if offsets[i] < e <= offsets[i + 1])]
                 out.append(self.encode([whole[a:b] for a, b in zip(inner, inner[1:])]))
-        return out
+            yield out
 
 
 def token_bytes(tokenizer_json: str) -> list[bytes]:
@@ -144,34 +175,45 @@ def read_tokenizer(folder: str | None = None, name: str = "byte_bpe_50k.json") -
         return file.read()
 
 
-def encode_texts(docs: DataFrame, tokenizer_json: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
+def decode(ids: bytes | None, table: list[bytes]) -> str:
+    return b"".join([table[i] for i in np.frombuffer(ids or b"", "<u4").tolist()]).decode(errors="replace")
+
+
+def encode_texts(docs: DataFrame, tokenizer_json: str, text: str = "text", ids: str = "token_ids", decoded: str | None = None
+                 ) -> DataFrame:
     """Add every text's token ids as bytes, four per id, lowest first (``numpy.frombuffer(ids, "<u4")``).
 
     The ids equal the tokenizer's own for the whole text.  Null and empty
-    texts have none.  An input column named like the new one is replaced.
+    texts have none.  With ``decoded``, a column of that name gets the text
+    that the ids stand for.  Input columns named like the new ones are replaced.
     """
     tokenizer = _shared(docs.sparkSession, tokenizer_json)
 
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = ChunkEncoder(tokenizer.value)
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encoder, table = ChunkEncoder(tokenizer.value), token_bytes(tokenizer.value)
         for batch in batches:
-            yield pd.Series(encoder.encode_column(pa.Array.from_pandas(batch, type=pa.string())), dtype=object)
+            for encoded in encoder.encode_column(pa.Array.from_pandas(batch, type=pa.string())):
+                texts = [decode(x, table) if decoded else None for x in encoded]
+                yield pd.DataFrame({"ids": pd.Series(encoded, dtype=object), "decoded": pd.Series(texts, dtype=object)})
 
-    # Marked as not repeatable so that Spark computes it once, however often the column is used.
-    return docs.withColumn(ids, F.pandas_udf(encode, "binary").asNondeterministic()(F.col(f"`{text}`")))
+    # Marked as not repeatable so that Spark computes it once, however often its fields are used.
+    both = F.pandas_udf(encode, "struct<ids:binary,decoded:string>").asNondeterministic()
+    kept = [F.col(f"`{c}`") for c in docs.columns if c not in (ids, decoded)]
+    out = docs.select(*kept, both(F.col(f"`{text}`")).alias("__encoded"))
+    added = {ids: F.col("__encoded.ids")} | ({decoded: F.col("__encoded.decoded")} if decoded else {})
+    return out.withColumns(added).drop("__encoded")
 
 
 def decode_ids(docs: DataFrame, tokenizer_json: str, ids: str = "token_ids", text: str = "decoded") -> DataFrame:
-    """Add the text that the token ids stand for; null ids give an empty text."""
+    """Add the text that stored token ids stand for; null ids give an empty text."""
     tokenizer = _shared(docs.sparkSession, tokenizer_json)
 
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def read(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         table = token_bytes(tokenizer.value)
         for batch in batches:
-            yield pd.Series([b"".join([table[i] for i in np.frombuffer(x or b"", "<u4").tolist()]).decode(errors="replace")
-                             for x in batch], dtype=object)
+            yield pd.Series([decode(x, table) for x in batch], dtype=object)
 
-    return docs.withColumn(text, F.pandas_udf(decode, "string")(F.col(f"`{ids}`")))
+    return docs.withColumn(text, F.pandas_udf(read, "string")(F.col(f"`{ids}`")))
 
 
 def _shared(spark: SparkSession, tokenizer_json: str):

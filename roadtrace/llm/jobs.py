@@ -122,11 +122,11 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def encode_documents(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
     """Token ids of every document and the text decoded from them, as counts and digests."""
     tokenizer = bpe.read_tokenizer(tokenizer_folder)
-    encoded = bpe.encode_texts(_table(spark, folder, "documents").select("doc_id", "text"), tokenizer)
-    decoded = bpe.decode_ids(encoded.drop("text"), tokenizer)
-    return decoded.select("doc_id", (F.octet_length("token_ids") / 4).cast("bigint").alias("n_tokens"),
-                          F.sha2("token_ids", 256).alias("ids_sha256"),
-                          F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return bpe.encode_texts(docs, tokenizer, decoded="decoded").select(
+        "doc_id", (F.octet_length("token_ids") / 4).cast("bigint").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 
 
 def find_near_copies(spark: SparkSession, folder: str) -> DataFrame:
