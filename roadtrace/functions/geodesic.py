@@ -4,9 +4,9 @@ Vincenty's inverse method (1975) is unrolled into a fixed number of
 iterations.  Each iteration is its own projection, so Catalyst keeps the
 expression tree small and the whole computation stays in generated JVM
 code.  The result agrees with a full geodesic solver to well under a
-millimetre; for nearly antipodal points, where the iteration does not
-settle, the distance is null.  ``geodesic_m_numpy`` is the same method on
-NumPy arrays, for code that already runs inside a Python task.
+millimetre.  For nearly antipodal points the iteration does not settle; only
+such rows take a slower way, which always does: bisection on the azimuth at
+the first point, following each geodesic by numerical integration.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # WGS-84 ellipsoid: semi-major axis in metres and flattening.
@@ -31,7 +31,7 @@ def with_geodesic_m(df: DataFrame, lat1: str, lon1: str, lat2: str, lon2: str, o
                     iterations: int = ITERATIONS) -> DataFrame:
     """Add column ``out``: metres between (lat1, lon1) and (lat2, lon2), altitude ignored.
 
-    Null when any coordinate is null or the method does not converge.
+    Null only when a coordinate is null.
     """
     a, f, b = WGS84_A, WGS84_F, WGS84_B
     c = F.col
@@ -42,8 +42,9 @@ def with_geodesic_m(df: DataFrame, lat1: str, lon1: str, lat2: str, lon2: str, o
 
     u1 = F.atan((1 - f) * F.tan(c(lat1).cast("double") * rad))
     u2 = F.atan((1 - f) * F.tan(c(lat2).cast("double") * rad))
+    turn = (c(lon2).cast("double") - c(lon1).cast("double")) / 360.0
     df = df.withColumns({
-        gL: (c(lon2).cast("double") - c(lon1).cast("double")) * rad,
+        gL: (turn - F.rint(turn)) * (2 * math.pi),
         su1: F.sin(u1), cu1: F.cos(u1), su2: F.sin(u2), cu2: F.cos(u2),
     }).withColumns({lam: c(gL), prev: F.lit(None).cast("double")})
 
@@ -79,45 +80,65 @@ def with_geodesic_m(df: DataFrame, lat1: str, lon1: str, lat2: str, lon2: str, o
         c(cs) * (-1 + 2 * c(c2m) * c(c2m))
         - big_b / 6 * c(c2m) * (-3 + 4 * c(ss) * c(ss)) * (-3 + 4 * c(c2m) * c(c2m))))
     dist = b * big_a * (c(sg) - d_sigma)
-    settled = F.abs(c(lam) - c(prev)) <= CONVERGENCE_RAD
-    df = df.withColumn(out, F.when(c(ss) == 0, F.lit(0.0)).when(settled, dist))
+    settled = (F.abs(c(lam) - c(prev)) <= CONVERGENCE_RAD) & (F.abs(c(lam)) <= math.pi)
+    df = df.withColumn(out, F.when((c(ss) == 0) & (c(cs) > 0), F.lit(0.0)).when(settled, dist)
+                       .when(c(gL).isNotNull() & c(su1).isNotNull() & c(su2).isNotNull(),
+                             _by_bisection(c(su1), c(cu1), c(su2), c(cu2), F.abs(c(gL)))))
     return df.drop(*tmp)
 
 
-def geodesic_m_numpy(lat1, lon1, lat2, lon2, iterations: int = ITERATIONS) -> np.ndarray:
-    """The same method as :func:`with_geodesic_m`, on NumPy arrays (NaN where undefined)."""
-    a, f, b = WGS84_A, WGS84_F, WGS84_B
-    lat1, lon1, lat2, lon2 = (np.asarray(x, dtype="float64") for x in (lat1, lon1, lat2, lon2))
-    rad = np.pi / 180.0
-    big_l = (lon2 - lon1) * rad
-    u1 = np.arctan((1 - f) * np.tan(lat1 * rad))
-    u2 = np.arctan((1 - f) * np.tan(lat2 * rad))
-    su1, cu1, su2, cu2 = np.sin(u1), np.cos(u1), np.sin(u2), np.cos(u2)
-    lam = big_l.copy()
-    prev = np.full_like(lam, np.nan)
-
-    def terms(lam):
-        sin_l, cos_l = np.sin(lam), np.cos(lam)
-        ss = np.sqrt((cu2 * sin_l) ** 2 + (cu1 * su2 - su1 * cu2 * cos_l) ** 2)
-        cs = su1 * su2 + cu1 * cu2 * cos_l
-        sg = np.arctan2(ss, cs)
-        with np.errstate(divide="ignore", invalid="ignore"):
-            sa = np.where(ss != 0, cu1 * cu2 * sin_l / ss, 0.0)
-            c2a = 1 - sa * sa
-            c2m = np.where(c2a != 0, (cs * c2a - 2 * su1 * su2) / c2a, 0.0)
-        return ss, cs, sg, sa, c2a, c2m
+def _with(values: Column, body) -> Column:
+    """``body`` of a struct that is computed once."""
+    return F.element_at(F.transform(F.array(values), body), 1)
 
-    for _ in range(iterations):
-        ss, cs, sg, sa, c2a, c2m = terms(lam)
-        cc = f / 16 * c2a * (4 + f * (4 - 3 * c2a))
-        prev, lam = lam, big_l + (1 - cc) * f * sa * (sg + cc * ss * (c2m + cc * cs * (-1 + 2 * c2m * c2m)))
-    ss, cs, sg, sa, c2a, c2m = terms(lam)
-    u_sq = c2a * (a * a - b * b) / (b * b)
-    big_a = 1 + u_sq / 16384 * (4096 + u_sq * (-768 + u_sq * (320 - 175 * u_sq)))
-    big_b = u_sq / 1024 * (256 + u_sq * (-128 + u_sq * (74 - 47 * u_sq)))
-    d_sigma = big_b * ss * (c2m + big_b / 4 * (cs * (-1 + 2 * c2m * c2m)
-                                               - big_b / 6 * c2m * (-3 + 4 * ss * ss) * (-3 + 4 * c2m * c2m)))
-    dist = b * big_a * (sg - d_sigma)
-    with np.errstate(invalid="ignore"):
-        settled = np.abs(lam - prev) <= CONVERGENCE_RAD
-    return np.where(ss == 0, 0.0, np.where(settled, dist, np.nan))
+
+def _by_bisection(su1: Column, cu1: Column, su2: Column, cu2: Column, turn: Column) -> Column:
+    """Metres from the sines and cosines of both reduced latitudes and the angle between the meridians.
+
+    Seen from the point farther from the equator, turned to the south, the
+    longitude at which a geodesic reaches the other latitude rises with its
+    azimuth from 0 to a half turn.
+    """
+    nodes = F.array(*[F.struct(F.lit(float(x)).alias("x"), F.lit(float(w)).alias("w"))
+                      for x, w in zip(*np.polynomial.legendre.leggauss(16))])
+    swap = F.abs(su1) < F.abs(su2)
+    far, near = F.when(swap, su2).otherwise(su1), F.when(swap, su1).otherwise(su2)
+    ends = F.struct((-F.abs(far)).alias("s1"), F.when(swap, cu2).otherwise(cu1).alias("c1"),
+                    F.when(far > 0, -near).otherwise(near).alias("s2"), F.when(swap, cu1).otherwise(cu2).alias("c2"))
+
+    def follow(e: Column, azimuth: Column) -> Column:
+        """Longitude and metres at which the geodesic of this azimuth reaches the second latitude."""
+        across, along = F.sin(azimuth) * e["c1"], F.cos(azimuth) * e["c1"]
+        path = F.struct(across.alias("across"), (-F.atan2(-e["s1"], along)).alias("start"),
+                        F.atan2(e["s2"], F.sqrt(F.greatest(F.lit(0.0), along ** 2 + e["c2"] ** 2 - e["c1"] ** 2))).alias("end"),
+                        ((WGS84_A ** 2 / WGS84_B ** 2 - 1) * (1 - across ** 2)).alias("k2"))
+
+        def integrate(p: Column) -> Column:
+            half, middle = (p["end"] - p["start"]) / 2, (p["end"] + p["start"]) / 2
+
+            def add(total: Column, node: Column) -> Column:
+                root = F.sqrt(1 + p["k2"] * F.sin(middle + half * node["x"]) ** 2)
+                return F.struct((total["metres"] + node["w"] * root).alias("metres"),
+                                (total["bend"] + node["w"] * (2 - WGS84_F) / (1 + (1 - WGS84_F) * root)).alias("bend"))
+
+            def angle(at: str) -> Column:
+                return F.atan2(p["across"] * F.sin(p[at]), F.cos(p[at]))
+
+            return F.aggregate(nodes, F.struct(F.lit(0.0).alias("metres"), F.lit(0.0).alias("bend")), add, lambda total: F.struct(
+                (angle("end") - angle("start") - WGS84_F * p["across"] * half * total["bend"]).alias("longitude"),
+                (WGS84_B * half * total["metres"]).alias("metres")))
+
+        return _with(path, integrate)
+
+    def search(e: Column) -> Column:
+        def halve(state: Column, _: Column) -> Column:
+            middle = (state["low"] + state["high"]) / 2
+            short = follow(e, middle)["longitude"] < turn
+            return _with(F.struct(middle.alias("middle"), short.alias("short")), lambda s: F.struct(
+                F.when(s["short"], s["middle"]).otherwise(state["low"]).alias("low"),
+                F.when(s["short"], state["high"]).otherwise(s["middle"]).alias("high")))
+
+        return F.aggregate(F.sequence(F.lit(1), F.lit(52)), F.struct(F.lit(0.0).alias("low"), F.lit(math.pi).alias("high")), halve,
+                           lambda state: follow(e, (state["low"] + state["high"]) / 2)["metres"])
+
+    return _with(ends, search)

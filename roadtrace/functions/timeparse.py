@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Hours 00-23, minutes and seconds 00-59; the calendar date is checked by the cast.
+# ``\z`` is the very end: ``$`` would also match before a final line break.  Hours 00-23, minutes and seconds 00-59; the calendar date is checked by the cast.
 ISO_DATE_TIME = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
-                 r"(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?$")
-ZONE_SUFFIX = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
+                 r"(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?\z")
+ZONE_SUFFIX = r"(Z|[+-][0-9]{2}:[0-9]{2})\z"
 
 
 def _col(c) -> Column:

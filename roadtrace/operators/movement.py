@@ -62,7 +62,7 @@ def _day_order_key(bucket_seconds: int = SECONDS_PER_DAY):
 
 
 def trip_steps(trips: DataFrame, bucket_seconds: int = SECONDS_PER_DAY) -> DataFrame:
-    """``id, tripId, step_m``: metres from the previous row of the trip in (ts, id) order.
+    """``id, tripId, ts, step_m``: metres from the previous row of the trip in (ts, id) order.
 
     Null for a trip's first row and when this or the previous row lacks a
     coordinate.  Positions are the stored decimals.  Rows are processed per
@@ -82,7 +82,7 @@ def trip_steps(trips: DataFrame, bucket_seconds: int = SECONDS_PER_DAY) -> DataF
     w = Window.partitionBy("tripId", "__day").orderBy(F.col("__carry").desc(), "ts", "id")
     both = both.withColumns({"__plat": F.lag("lat").over(w), "__plon": F.lag("lon").over(w)}).where(~F.col("__carry"))
     both = with_geodesic_m(both, "__plat", "__plon", "lat", "lon", "step_m")
-    return both.select("id", "tripId", "step_m")
+    return both.select("id", "tripId", "ts", "step_m")
 
 
 def movement_check(trips: DataFrame, threshold_m: float = MOVEMENT_THRESHOLD_M) -> DataFrame:
@@ -96,10 +96,7 @@ def movement_check(trips: DataFrame, threshold_m: float = MOVEMENT_THRESHOLD_M)
 def trip_distance(trips: DataFrame) -> DataFrame:
     """Per trip with a usable point: points, driven metres between them, first and last time."""
     ok = F.col("lat").isNotNull() & F.col("lon").isNotNull() & (F.col("lat") != 0) & (F.col("lon") != 0)
-    valid = trips.where(ok)
-    steps = trip_steps(valid)
-    return (valid.select("id", "tripId", "ts").join(steps.select("id", "step_m"), "id")
-            .groupBy("tripId")
+    return (trip_steps(trips.where(ok)).groupBy("tripId")
             .agg(F.count(F.lit(1)).alias("valid_points"),
                  F.coalesce(F.sum("step_m"), F.lit(0.0)).alias("distance_m"),
                  F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts")))
@@ -301,6 +298,34 @@ def assign_trips(marked: DataFrame) -> DataFrame:
     return counted.select("user_id", "seq", "trip_no", trip_id.alias("trip_id"), "point_no", *carried)
 
 
+def parkings(movement: DataFrame, n: int = STANDSTILL_POINTS) -> DataFrame:
+    """Longest runs of points over which a device stood still.
+
+    ``movement`` is :func:`rolling_movement` output for windows of ``n``
+    points, read more than once.  A point whose mean step is below the
+    threshold makes itself and the ``n - 1`` points before it parked.  Runs are
+    first found inside each chunk, then joined across chunks.
+    """
+    still = movement.where(~F.col("moving")).select("user_id", "chunk", "point_no")
+
+    def runs(rows: DataFrame, part: list[str], first: str, last: str) -> DataFrame:
+        order = Window.partitionBy(*part).orderBy(first)
+        apart = F.coalesce(F.col(first) - F.lag(last).over(order) > n, F.lit(True))
+        numbered = rows.withColumn("apart", apart.cast("int")).withColumn("run", F.sum("apart").over(order))
+        return numbered.groupBy(*part, "run").agg(F.min(first).alias("first_still"), F.max(last).alias("last_no"))
+
+    joined = runs(runs(still, ["user_id", "chunk"], "point_no", "point_no"), ["user_id"], "first_still", "last_no")
+    ends = joined.select("user_id", (F.col("first_still") - (n - 1)).alias("first_no"), "last_no")
+    points = movement.select("user_id", "point_no", "seq", "timestamp", "lat", "lon")
+    first = points.select("user_id", F.col("point_no").alias("first_no"), F.col("seq").alias("first_seq"),
+                          F.timestamp_seconds("timestamp").alias("from_ts"))
+    last = points.select("user_id", F.col("point_no").alias("last_no"), F.col("seq").alias("last_seq"),
+                         F.timestamp_seconds("timestamp").alias("to_ts"), "lat", "lon")
+    return (ends.join(first, ["user_id", "first_no"]).join(last, ["user_id", "last_no"])
+            .select("user_id", "first_seq", "last_seq", (F.col("last_no") - F.col("first_no") + 1).alias("points"),
+                    "from_ts", "to_ts", "lat", "lon"))
+
+
 def device_daily_distance(movement: DataFrame) -> DataFrame:
     """Per device and UTC day of the fix: clean points and driven metres.
 

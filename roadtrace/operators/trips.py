@@ -59,8 +59,8 @@ def _per_trip(pieces: DataFrame) -> DataFrame:
 
 
 def plain_decimal(c: str) -> Column:
-    """Text of a decimal column in plain notation (``0.00000000``, never ``0E-8``)."""
-    return F.col(c).cast("string")
+    """Text of a position in plain notation (``0.00000000``, never ``0E-8``), whatever the session's ANSI mode."""
+    return F.format_number(F.col(c), 8)
 
 
 def trip_wkt(trips: DataFrame) -> DataFrame:
@@ -132,9 +132,9 @@ def dedupe_trip_points(trips: DataFrame) -> DataFrame:
     """One stored row per distinct point: the one with the smallest id, all columns unchanged."""
     cols = trips.columns
     rest = [c for c in cols if c not in POINT_COLUMNS]
-    return (trips.groupBy(*POINT_COLUMNS)
-            .agg(F.min_by(F.struct(*rest), F.col("id")).alias("__row"))
-            .select(*[F.col(f"__row.{c}").alias(c) if c in rest else F.col(c) for c in cols]))
+    # One value per column keeps fixed-width buffers, so Spark can hash-aggregate.
+    kept = [F.min("id").alias("id") if c == "id" else F.min_by(c, "id").alias(c) for c in rest]
+    return trips.groupBy(*POINT_COLUMNS).agg(*kept).select(cols)
 
 
 # Expected-result SQL (DuckDB dialect) over views named after the tables; the tests

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadtrace.operators.cleaning import clean_reports, clean_reports_by_device, drop_reasons
 from roadtrace.operators.delivery import upload_batches
+from roadtrace.session import written_copy
 from roadtrace.sources.tables import read_table
 
 
@@ -31,6 +32,6 @@ def report_drop_reasons_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def upload_batches_job(spark: SparkSession, folder: str) -> DataFrame:
     """Upload batches of 11 clean points per (device, trip)."""
-    points = clean_reports(read_table(spark, folder, "fix_reports"), keep_bucket=True)
+    points = written_copy(clean_reports(read_table(spark, folder, "fix_reports")).select("user_id", "trip_id", "seq"), "clean-points")
     return upload_batches(points).select("user_id", "trip_id", "batch_no", "points", "first_seq", "last_seq",
                                          "complete")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadtrace.operators.cleaning import DEVICE_KEYS, clean_reports
-from roadtrace.session import cut_lineage, work_folder
+from roadtrace.session import cut_lineage, work_folder, written_copy
 from roadtrace.sources import nmea, report_logs
 from roadtrace.sources.tables import read_table
 
@@ -32,7 +32,7 @@ def nmea_to_reports_job(spark: SparkSession, folder: str, rejects_output: str |
     """Assemble reports from NMEA fix groups; invalid lines go to a quarantine table."""
     lines = read_table(spark, folder, "nmea_lines")
     quarantine = rejects_output or work_folder(spark, "nmea-line-rejects")
-    checked = cut_lineage(nmea.check_sentences(lines))  # check once, for the quarantine and the reports
+    checked = written_copy(nmea.check_sentences(lines), "nmea-checked")  # check once, for the quarantine and the reports
     nmea.rejected_sentences(checked).write.parquet(quarantine)
     return nmea.reports_from_checked(checked)
 
@@ -44,6 +44,6 @@ def nmea_line_rejects_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def replay_nmea_to_points(spark: SparkSession, folder: str, rejects_output: str | None = None) -> DataFrame:
     """NMEA logs to clean points, cleaned per device exactly like live reports."""
-    reports = nmea_to_reports_job(spark, folder, rejects_output)
+    reports = written_copy(nmea_to_reports_job(spark, folder, rejects_output), "nmea-reports")  # cleaning reads them twice
     points = clean_reports(reports.withColumn("online", F.lit(True)), keys=DEVICE_KEYS)
     return points.select("user_id", "seq", "lat", "lon", "altitude", "speed", "timestamp")

@@ -48,7 +48,7 @@ def valid_points_by_day_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def step_distances_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per stored point: geodesic metres from the previous point of its trip."""
-    return movement.trip_steps(_trips(spark, folder))
+    return movement.trip_steps(_trips(spark, folder)).select("id", "tripId", "step_m")
 
 
 def movement_check_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadtrace.operators.cleaning import clean_reports_by_device
 from roadtrace.operators.delivery import offline_stretches, reconcile_delivery, resent_spool_points, spool_backlog
+from roadtrace.session import written_copy
 from roadtrace.sources.tables import read_table
 
 
@@ -27,4 +28,5 @@ def resent_spool_points_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def offline_stretches_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per device, the stretches of clean points gathered offline (what the spool has to hold)."""
-    return offline_stretches(clean_reports_by_device(read_table(spark, folder, "fix_reports"), keep_bucket=True))
+    points = clean_reports_by_device(read_table(spark, folder, "fix_reports")).select("user_id", "seq", "timestamp", "online")
+    return offline_stretches(written_copy(points, "clean-points"))

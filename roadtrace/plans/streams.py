@@ -11,12 +11,17 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from roadtrace.operators.cleaning import TRIP_KEYS
-from roadtrace.schemas import FIX_REPORTS, MESSAGES, SPOOL_RECORDS, TRIPS
+from roadtrace.operators.cleaning import DEVICE_KEYS, TRIP_KEYS
+from roadtrace.plans.tracks import append_to_spool, assign_trips_to_points, captured_points
+from roadtrace.schemas import (
+    FIX_REPORTS, LIVE_POSITIONS, MESSAGES, SPOOL_MESSAGES, SPOOL_RECORDS, TOP_SPEED, TRIP_LINES, TRIPS,
+)
 from roadtrace.session import work_folder
+from roadtrace.sources.tables import read_if_present
 from roadtrace.streaming import ingest, spool_drain, stateful, views
-from roadtrace.streaming.runner import drain, file_stream, latest_committed, table_glob
+from roadtrace.streaming.runner import drain, file_stream, read_batches, read_latest_batch, table_glob
 
 
 @dataclass(frozen=True)
@@ -42,11 +47,11 @@ class StreamFolders:
 
 
 def ingest_queue_to_trips_run(spark: SparkSession, source: str, folders: StreamFolders,
-                              max_files_per_trigger: int | None = None, console: bool = False) -> DataFrame:
+                              max_files_per_trigger: int | None = None, console: bool = True) -> DataFrame:
     """Ingest messages landed under ``source`` into the point table kept in ``folders``."""
     messages = file_stream(spark, source, MESSAGES, max_files_per_trigger)
     ingest.ingest_messages(messages, folders.output, folders.side_output, folders.checkpoint, console=console)
-    return spark.read.parquet(folders.output).select(*TRIPS.fieldNames())
+    return read_batches(spark, folders.output, TRIPS)
 
 
 def ingest_queue_to_trips(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,7 +64,7 @@ def drain_spool_to_queue_run(spark: SparkSession, source: str, folders: StreamFo
     """Drain the spool files under ``source`` into the queue folder kept in ``folders``."""
     spool = file_stream(spark, source, SPOOL_RECORDS, max_files_per_trigger)
     spool_drain.drain_spool(spool, folders.output, folders.checkpoint)
-    return spark.read.parquet(folders.output).select("user_id", "spool_seq", "key", "value")
+    return read_if_present(spark, folders.output, SPOOL_MESSAGES)
 
 
 def drain_spool_to_queue(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,7 +77,7 @@ def stream_top_speed_by_day_run(spark: SparkSession, source: str, folders: Strea
     """Keep the daily top speed of the point-table files under ``source``."""
     views.top_speed_by_day_stream(file_stream(spark, source, TRIPS, max_files_per_trigger),
                                   folders.output, folders.checkpoint)
-    return spark.read.parquet(latest_committed(spark, folders.output)).select("dt", "speed_mph")
+    return read_latest_batch(spark, folders.output, TOP_SPEED)
 
 
 def stream_top_speed_by_day(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,8 +90,7 @@ def stream_trip_lines_run(spark: SparkSession, source: str, folders: StreamFolde
     """Keep the trip-lines view of the point-table files under ``source``."""
     views.trip_lines_stream(file_stream(spark, source, TRIPS, max_files_per_trigger),
                             folders.output, folders.checkpoint)
-    return spark.read.parquet(latest_committed(spark, folders.output)).select(
-        "tripId", "tripLine", "averageSpeed", "points", "start_ts", "end_ts")
+    return read_latest_batch(spark, folders.output, TRIP_LINES)
 
 
 def stream_trip_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,14 +99,13 @@ def stream_trip_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_clean_reports_run(spark: SparkSession, source: str, folders: StreamFolders, keys=TRIP_KEYS,
-                             max_files_per_trigger: int | None = None,
-                             horizon: int = stateful.DEFAULT_HORIZON) -> DataFrame:
+                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream raw reports through the cleaning chain; returns the current clean points."""
     reports = file_stream(spark, source, FIX_REPORTS, max_files_per_trigger)
-    changelog = stateful.stream_clean_reports(reports, keys, horizon=horizon)
+    changelog = stateful.stream_clean_reports(reports, keys)
     drain(changelog.writeStream.format("parquet").option("path", folders.output), folders.checkpoint)
-    current = stateful.latest_versions(spark.read.parquet(folders.output), flag="kept")
-    return current.select(*[f.name for f in stateful._point_schema("trip_id" in keys).fields])
+    published = read_if_present(spark, folders.output, stateful.changelog_schema(keys))
+    return stateful.settled_points(published, keys)
 
 
 def stream_clean_reports(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,34 +114,70 @@ def stream_clean_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_assign_trips_run(spark: SparkSession, source: str, folders: StreamFolders,
-                            max_files_per_trigger: int | None = None,
-                            horizon: int = stateful.DEFAULT_HORIZON) -> DataFrame:
-    """Stream raw reports, clean them per device and split them into trips; returns the current trips."""
-    reports = file_stream(spark, source, FIX_REPORTS, max_files_per_trigger)
-    changelog = stateful.stream_assign_trips(reports, horizon=horizon)
-    drain(changelog.writeStream.format("parquet").option("path", folders.output), folders.checkpoint)
-    current = stateful.latest_versions(spark.read.parquet(folders.output), flag="kept")
-    return current.select("user_id", "seq", "trip_no", "trip_id")
+                            max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep each device's clean points up to date from a stream of raw reports; returns them split into trips.
+
+    A late point can move every later standstill check of its device, so the
+    checks are placed when the result is read, by the same parallel fold as in
+    the batch job.
+    """
+    points = stream_clean_reports_run(spark, source, folders, DEVICE_KEYS, max_files_per_trigger)
+    return assign_trips_to_points(points)
 
 
 def stream_assign_trips(spark: SparkSession, folder: str) -> DataFrame:
-    """Per-device cleaning and trip splitting run on the raw reports as a stream."""
+    """Per-device cleaning run on the raw reports as a stream, and the trips of its points."""
     return stream_assign_trips_run(spark, table_glob(folder, "fix_reports"), StreamFolders.new(spark, "trips"))
 
 
+def live_positions_run(spark: SparkSession, source: str, folders: StreamFolders,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep each vehicle's latest position from the messages landed under ``source``."""
+    views.live_positions_stream(file_stream(spark, source, MESSAGES, max_files_per_trigger), folders.output, folders.checkpoint)
+    return read_latest_batch(spark, folders.output, LIVE_POSITIONS)
+
+
+def live_positions(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest known position of every vehicle, kept up to date while messages arrive."""
+    return live_positions_run(spark, table_glob(folder, "messages"), StreamFolders.new(spark, "positions"))
+
+
+def deliver_reports_run(spark: SparkSession, folder: str, root: str) -> DataFrame:
+    """From raw reports to the point table through spool and queue, all kept below ``root``.
+
+    Each stage adds only what it has not passed on yet, so the flow can stop
+    anywhere and run again.
+    """
+    spool, queue, table = f"{root}/spool", StreamFolders(f"{root}/queue"), StreamFolders(f"{root}/table")
+    append_to_spool(captured_points(spark, folder), spool)
+    drain_spool_to_queue_run(spark, spool, queue)
+    landed = file_stream(spark, queue.output, SPOOL_MESSAGES).select(
+        F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"), F.lit("points").alias("topic"),
+        F.lit(0).alias("partition"), F.col("spool_seq").alias("offset"), F.current_timestamp().alias("timestamp"),
+        F.lit(0).alias("timestampType"))
+    ingest.ingest_messages(landed, table.output, table.side_output, table.checkpoint, console=True)
+    return read_batches(spark, table.output, TRIPS)
+
+
+def deliver_reports_to_point_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole system in one flow: clean, split trips, spool, forward, decode and store."""
+    return deliver_reports_run(spark, folder, work_folder(spark, "delivery"))
+
+
 def ingest_from_kafka(spark: SparkSession, servers: str, topic: str, group_id: str, folders: StreamFolders, *,
-                      jdbc: dict | None = None, console: bool = False, continuous: bool = True):
+                      jdbc: dict | None = None, console: bool = True, continuous: bool = True, started=None) -> None:
     """The backend job on a live topic: subscribe, decode, append point rows (and JDBC rows).
 
-    Runs continuously with a micro-batch every 200 ms and returns the query;
-    with ``continuous=False`` it processes what is available and returns.
+    Runs a micro-batch every 200 ms until the query, which ``started``
+    receives, is stopped; with ``continuous=False`` it processes what is
+    available and returns.
     Needs Spark's Kafka connector on the classpath.
     """
     from roadtrace.sources.connectors import read_kafka
 
     messages = read_kafka(spark, servers, topic, group_id)
-    return ingest.ingest_messages(messages, folders.output, folders.side_output, folders.checkpoint,
-                                  console=console, jdbc=jdbc, continuous=continuous)
+    ingest.ingest_messages(messages, folders.output, folders.side_output, folders.checkpoint, console=console, jdbc=jdbc,
+                           continuous=continuous, started=started)
 
 
 def drain_spool_to_kafka(spark: SparkSession, spool_location: str, servers: str, topic: str,

@@ -1,4 +1,7 @@
-"""Device-track jobs: rolling movement, standstill checks, trips, and the client capture flow."""
+"""Device-track jobs: rolling movement, standstill checks, trips, parkings, and the client capture flow.
+
+A result is written as a table only where two later steps read it.
+"""
 
 from __future__ import annotations
 
@@ -7,50 +10,72 @@ from pyspark.sql import functions as F
 
 from roadtrace.operators import movement
 from roadtrace.operators.cleaning import clean_reports_by_device
-from roadtrace.operators.delivery import batch_points
-from roadtrace.session import cut_lineage, work_folder
-from roadtrace.sources.tables import read_table
+from roadtrace.operators.delivery import batch_points, spool_append
+from roadtrace.schemas import CAPTURED_POINTS, SPOOL_RECORDS
+from roadtrace.session import work_folder, written_copy
+from roadtrace.sources.tables import read_if_present, read_table
 from roadtrace.sources.wire import points_to_messages
 
 
-def device_movement(spark: SparkSession, folder: str, n: int = movement.STANDSTILL_POINTS) -> DataFrame:
-    """Clean points per device, numbered, with the rolling mean step (lineage cut)."""
-    points = clean_reports_by_device(read_table(spark, folder, "fix_reports"), keep_bucket=True)
-    numbered = cut_lineage(movement.number_points(points))
-    return cut_lineage(movement.rolling_movement(numbered, n=n))
+def clean_device_points(spark: SparkSession, folder: str) -> DataFrame:
+    """The clean points of every device, written once because numbering reads them twice."""
+    return written_copy(clean_reports_by_device(read_table(spark, folder, "fix_reports")), "clean-points")
 
 
-def rolling_movement_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Per clean point of a device: the mean step over its latest 300 points."""
-    return device_movement(spark, folder).select("user_id", "seq", "point_no", "mean_step_m", "moving")
+def points_movement(points: DataFrame, n: int = movement.STANDSTILL_POINTS) -> DataFrame:
+    """Written clean points, numbered, with the rolling mean step."""
+    return movement.rolling_movement(movement.number_points(points), n=n)
+
+
+def mark_checks(points: DataFrame, n: int = movement.STANDSTILL_POINTS) -> DataFrame:
+    """Written clean points with the client's standstill checks."""
+    return movement.mark_standstill_checks(written_copy(points_movement(points, n), "movement"), n=n)
 
 
-def _marked(spark: SparkSession, folder: str, n: int = movement.STANDSTILL_POINTS) -> tuple[DataFrame, DataFrame]:
-    moved = device_movement(spark, folder, n)
-    return moved, cut_lineage(movement.mark_standstill_checks(moved, n=n))
+def split_trips(points: DataFrame) -> DataFrame:
+    """Written clean points split into trips at still standstill checks, with their point columns."""
+    return movement.assign_trips(written_copy(mark_checks(points), "checks"))
+
+
+def assign_trips_to_points(points: DataFrame) -> DataFrame:
+    """The trip of every clean point, from points that need not be written yet."""
+    return split_trips(written_copy(points, "clean-points")).select("user_id", "seq", "trip_no", "trip_id")
+
+
+def rolling_movement_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per clean point of a device: the mean step over its latest 300 points."""
+    return points_movement(clean_device_points(spark, folder)).select("user_id", "seq", "point_no", "mean_step_m", "moving")
 
 
 def standstill_checks_job(spark: SparkSession, folder: str) -> DataFrame:
     """The standstill checks a vehicle client makes (300 points, 0.1 m)."""
-    _, marked = _marked(spark, folder)
-    return movement.standstill_checks(marked)
+    return movement.standstill_checks(mark_checks(clean_device_points(spark, folder)))
 
 
 def assign_trips_job(spark: SparkSession, folder: str) -> DataFrame:
     """Each device's clean points split into trips at still standstill checks."""
-    _, marked = _marked(spark, folder)
-    return movement.assign_trips(marked).select("user_id", "seq", "trip_no", "trip_id")
+    return split_trips(clean_device_points(spark, folder)).select("user_id", "seq", "trip_no", "trip_id")
 
 
 def device_daily_distance_job(spark: SparkSession, folder: str) -> DataFrame:
     """Fleet mileage: driven metres and clean points per device and UTC day."""
-    return movement.device_daily_distance(device_movement(spark, folder))
+    return movement.device_daily_distance(points_movement(clean_device_points(spark, folder)))
 
 
 def derived_trip_summary_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per trip found by the standstill split: points, time span, driven metres, mean speed."""
-    _, marked = _marked(spark, folder)
-    return movement.derived_trip_summary(movement.assign_trips(marked))
+    return movement.derived_trip_summary(split_trips(clean_device_points(spark, folder)))
+
+
+def parking_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Where, from when and until when each vehicle stood still."""
+    return movement.parkings(written_copy(points_movement(clean_device_points(spark, folder)), "movement"))
+
+
+def captured_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Every clean point with its trip and its queue message."""
+    messages = points_to_messages(split_trips(clean_device_points(spark, folder)))
+    return messages.select(CAPTURED_POINTS.fieldNames())
 
 
 def capture_reports_to_queue(spark: SparkSession, folder: str, spool_output: str | None = None,
@@ -58,22 +83,25 @@ def capture_reports_to_queue(spark: SparkSession, folder: str, spool_output: str
     """The client flow for a whole fleet.
 
     Clean reports per device, split tracks into trips at still standstill
-    checks, append complete upload batches of 11 points to the spool, and
-    publish one keyed JSON message per point to the queue folder.  Both
-    outputs are overwritten as a whole, so a rerun neither loses nor repeats
-    messages.  Returns the published messages.
+    checks, publish one keyed JSON message per point to the queue folder, and
+    append complete upload batches of 11 points to the spool.  Points that
+    the outputs hold already are left out, so a run that was cut off, or is
+    repeated with more reports, adds just what is missing.  Returns all
+    published messages.
     """
-    _, marked = _marked(spark, folder)
-    points = movement.assign_trips(marked)
-    messages = points_to_messages(points).select(
-        "user_id", "seq", "trip_no", "trip_id", "lat", "lon", "altitude", "speed", "timestamp", "key", "value")
-    messages = cut_lineage(messages)
-
-    spool = spool_output or work_folder(spark, "spool")
-    in_full_batches = batch_points(messages, keys=("user_id", "trip_id")).where(F.col("complete"))
-    (in_full_batches.select("user_id", "trip_id", "batch_no", "seq", F.col("value").alias("payload"))
-     .write.parquet(spool))
-
     queue = queue_output or work_folder(spark, "queue")
-    messages.write.parquet(queue)
-    return spark.read.parquet(queue)
+    spool = spool_output or work_folder(spark, "spool")
+    published = read_if_present(spark, queue, CAPTURED_POINTS)
+    captured_points(spark, folder).join(published, ["user_id", "seq"], "left_anti").write.mode("append").parquet(queue)
+    messages = spark.read.schema(CAPTURED_POINTS).parquet(queue)
+    batched = batch_points(messages, keys=("user_id", "trip_id")).where("complete")
+    append_to_spool(batched, spool)
+    return messages
+
+
+def append_to_spool(messages: DataFrame, spool: str) -> None:
+    """Append captured points to the spool, except those that it holds already."""
+    held = read_if_present(messages.sparkSession, spool, SPOOL_RECORDS)
+    rows = messages.select("user_id", F.col("seq").alias("spool_seq"), F.current_timestamp().alias("spooled_at"),
+                           F.col("value").alias("payload"))
+    spool_append(rows.join(held, ["user_id", "spool_seq"], "left_anti"), spool)

@@ -5,7 +5,7 @@ the data is an error rather than a silent new column type.
 """
 
 from pyspark.sql.types import (
-    ArrayType, BinaryType, BooleanType, DateType, DecimalType, DoubleType,
+    BinaryType, BooleanType, DateType, DecimalType, DoubleType,
     IntegerType, LongType, StringType, StructField, StructType, TimestampType,
 )
 
@@ -71,10 +71,6 @@ TABLES = {
     "send_log": SEND_LOG,
 }
 
-# A point on the wire: the seven fields of a queue message, all required.
-WIRE_POINT_FIELDS = ("tripId", "userId", "lat", "lon", "altitude", "speed", "timestamp")
-WIRE_INTEGER_FIELDS = ("tripId", "userId", "timestamp")
-
 # Trip lines view.
 TRIP_LINES = _schema(
     ("tripId", LongType()), ("tripLine", StringType()), ("averageSpeed", DoubleType()),
@@ -83,4 +79,20 @@ TRIP_LINES = _schema(
 
 TOP_SPEED = _schema(("dt", DateType()), ("speed_mph", DoubleType()))
 
-UPLOAD_BATCH = ArrayType(LongType())
+# Clean points with their trip and their queue message.
+CAPTURED_POINTS = _schema(
+    ("user_id", LongType()), ("seq", LongType()), ("trip_no", LongType()), ("trip_id", LongType()),
+    ("lat", DoubleType()), ("lon", DoubleType()), ("altitude", DoubleType()), ("speed", DoubleType()),
+    ("timestamp", LongType()), ("key", StringType()), ("value", StringType()),
+)
+
+# Each vehicle's latest position.
+LIVE_POSITIONS = _schema(
+    ("userId", LongType()), ("tripId", LongType()), ("lat", DoubleType()), ("lon", DoubleType()),
+    ("altitude", DoubleType()), ("speed", DoubleType()), ("ts", TimestampType()),
+)
+
+# Spooled points as keyed messages.
+SPOOL_MESSAGES = _schema(
+    ("user_id", LongType()), ("spool_seq", LongType()), ("key", StringType()), ("value", StringType()),
+)

@@ -19,13 +19,15 @@ JDBC_FLUSH_INTERVAL = "200 milliseconds"
 
 
 def read_kafka(spark: SparkSession, servers: str, topic: str, group_id: str) -> DataFrame:
-    """Subscribe to one topic; the checkpoint holds committed offsets, else start at the earliest."""
+    """Subscribe to one topic; the checkpoint holds committed offsets, else start at the earliest.
+
+    Offsets that the queue no longer has fail the query rather than being skipped.
+    """
     return (spark.readStream.format("kafka")
             .option("kafka.bootstrap.servers", servers)
             .option("subscribe", topic)
             .option("startingOffsets", "earliest")
             .option("groupIdPrefix", group_id)
-            .option("failOnDataLoss", "false")
             .load())
 
 
@@ -35,21 +37,16 @@ def write_kafka(messages: DataFrame, servers: str, topic: str) -> None:
      .write.format("kafka").option("kafka.bootstrap.servers", servers).option("topic", topic).save())
 
 
-def write_console(points: DataFrame, rows: int = 1000):
-    """Print a stream's rows to the console in each micro-batch; returns the started query."""
-    return points.writeStream.format("console").option("numRows", str(rows)).option("truncate", "false").start()
-
-
 def write_jdbc(rows: DataFrame, url: str, table: str, properties: Mapping[str, str] | None = None,
                batch_rows: int = JDBC_BATCH_ROWS, retries: int = JDBC_RETRIES, pause_s: float = 1.0) -> None:
-    """Append rows over JDBC in statement batches of ``batch_rows``, retrying the write.
+    """Append rows over JDBC in statement batches of ``batch_rows``, retrying a failed write ``retries`` times.
 
     Delivery is at least once: a retried write may insert rows twice.  Leave
     out an auto-increment ``id`` column so the database assigns it.
     """
     props = dict(properties or {})
     props.setdefault("batchsize", str(batch_rows))
-    for attempt in range(1, retries + 1):
+    for attempt in range(retries + 1):
         try:
             rows.write.mode("append").jdbc(url, table, properties=props)
             return

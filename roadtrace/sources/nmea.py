@@ -24,7 +24,7 @@ from pyspark.sql.types import IntegerType
 from roadtrace.operators.sequence import SEQ_BUCKET_WIDTH, bucket_of, running_total
 from roadtrace.session import ship_package
 
-SENTENCE = r"^\$([^*]*)\*([0-9A-Fa-f]{2})$"
+SENTENCE = r"^\$([^*]*)\*([0-9A-Fa-f]{2})\z"
 KNOTS_TO_MPS = 1852.0 / 3600.0
 
 

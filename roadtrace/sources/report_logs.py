@@ -40,8 +40,9 @@ def read_log_lines(spark: SparkSession, location: str, streaming: bool = False)
     """
     reader = spark.readStream if streaming else spark.read
     files = reader.text(location, wholetext=True)
+    # A line break at the very end closes the last line and opens no further one.
     lines = files.select(F.input_file_name().alias("path"),
-                         F.posexplode(F.split(F.col("value"), "\n")).alias("pos", "line"))
+                         F.posexplode(F.split(F.regexp_replace("value", r"\n\z", ""), "\n")).alias("pos", "line"))
     return lines.select("path", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from roadtrace.schemas import TABLES
 
@@ -21,3 +22,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def trips_table(spark: SparkSession, location: str) -> DataFrame:
     """Scan the 9-column point table stored as Parquet at ``location``."""
     return spark.read.schema(TABLES["trips"]).parquet(location)
+
+
+def read_if_present(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """The table in ``folder``, or no rows if nothing was written there yet."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+        return spark.read.schema(schema).parquet(folder)
+    return spark.createDataFrame([], schema)

@@ -12,17 +12,20 @@ depends on it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable, Iterator
+
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from roadtrace.operators.points import epoch_seconds_to_ts
-from roadtrace.schemas import POSITION_DECIMAL
+from roadtrace.schemas import POSITION_DECIMAL, TRIPS
 from roadtrace.sources.connectors import JDBC_FLUSH_INTERVAL, write_jdbc
 from roadtrace.sources.wire import POSITION_COLUMNS, decode_messages
-from roadtrace.streaming.runner import drain, write_batch
+from roadtrace.streaming.runner import RESTART_DELAY_S, RESTARTS, run_to_completion, write_batch
 
 WATERMARK_DELAY = "10 seconds"
-BATCH_ID_SHIFT = 40
+BATCH_ID_SHIFT = 33
 
 
 def with_arrival_watermark(messages: DataFrame, delay: str = WATERMARK_DELAY, column: str = "timestamp") -> DataFrame:
@@ -31,14 +34,15 @@ def with_arrival_watermark(messages: DataFrame, delay: str = WATERMARK_DELAY, co
 
 
 def batch_row_ids(df: DataFrame, batch_id: int) -> DataFrame:
-    """Add ``id``: ``batch_id << 40`` plus the row's 1-based position in the batch.
+    """Add ``id``: ``batch_id << 33`` plus the row's 1-based position in the batch.
+
+    That leaves room for 2**30 batches, some six years of one every 200 ms.
 
     Positions come from per-partition row counts and their running sum (one
     small row per partition), so no task sees more than its own partition.
     ``df`` must be persisted so that both passes see the same rows.
     """
     tagged = df.withColumns({"__p": F.spark_partition_id(), "__m": F.monotonically_increasing_id()})
-    tagged = tagged.persist()
     counts = tagged.groupBy("__p").agg(F.count(F.lit(1)).alias("__n"))
     earlier = Window.orderBy("__p").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("__p", F.sum("__n").over(earlier).alias("__o"))
@@ -68,36 +72,52 @@ def decoded_rows(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows, rejects
 
 
+def print_points(points: DataFrame) -> None:
+    """Print every row on the console of the executor that holds it."""
+    def show(rows: Iterator[Row]) -> None:
+        for row in rows:
+            print(*row, sep="\t")
+
+    points.foreachPartition(show)
+
+
 def ingest_messages(messages: DataFrame, trips_output: str, rejects_output: str, checkpoint: str, *,
-                    console: bool = False, jdbc: dict | None = None, continuous: bool = False):
+                    console: bool = False, jdbc: dict | None = None, continuous: bool = False,
+                    started: Callable[[StreamingQuery], None] | None = None, restarts: int = RESTARTS,
+                    restart_delay_s: float = RESTART_DELAY_S) -> None:
     """Ingest messages; resumable from ``checkpoint`` without loss.
 
     By default everything available is processed and the call returns.  With
-    ``continuous=True`` the query keeps running with a micro-batch every
-    200 ms (the JDBC flush interval) and is returned to the caller.
-    ``jdbc`` (``url``, ``table``, optional ``properties``) also appends the
-    rows over JDBC, in statement batches of 100 with 5 retries, at least once.
+    ``continuous=True`` it runs a micro-batch every 200 ms (the JDBC flush
+    interval) and returns once the query is stopped; ``started`` receives the
+    query each time it starts.  Either way a failed query is restarted up to
+    ``restarts`` times.  ``console`` prints every stored point.  ``jdbc``
+    (``url``, ``table``, optional ``properties``) also appends the rows over
+    JDBC, in statement batches of 100 with 5 retries, at least once.
     """
     watermarked = with_arrival_watermark(messages)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        rows, rejects = decoded_rows(batch)
-        write_batch(rejects, rejects_output, batch_id)
-        with_ids = batch_row_ids(rows, batch_id).select(
-            "id", "tripId", "userId", "lat", "lon", "altitude", "speed", "ts", "updated_at")
-        with_ids = with_ids.persist()
-        write_batch(with_ids, trips_output, batch_id)
-        if console:
-            with_ids.show(n=max(with_ids.count(), 1), truncate=False)
-        if jdbc:
-            write_jdbc(with_ids.drop("id"), jdbc["url"], jdbc["table"], jdbc.get("properties"))
-        with_ids.unpersist()
-        batch.unpersist()
-
-    writer = watermarked.writeStream.foreachBatch(each_batch)
-    if continuous:
-        return (writer.option("checkpointLocation", checkpoint)
-                .trigger(processingTime=JDBC_FLUSH_INTERVAL).start())
-    drain(writer, checkpoint)
-    return None
+        accepted, rejects = decoded_rows(batch)
+        accepted = accepted.persist()
+        try:
+            write_batch(rejects, rejects_output, batch_id)
+            rows = batch_row_ids(accepted, batch_id).select(TRIPS.fieldNames())
+            write_batch(rows, trips_output, batch_id)
+            if console:
+                print_points(rows)
+            if jdbc:
+                write_jdbc(rows.drop("id"), jdbc["url"], jdbc["table"], jdbc.get("properties"))
+        finally:
+            accepted.unpersist()
+
+    writer = watermarked.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(processingTime=JDBC_FLUSH_INTERVAL) if continuous else writer.trigger(availableNow=True)
+
+    def start() -> StreamingQuery:
+        query = writer.start()
+        if started:
+            started(query)
+        return query
+
+    run_to_completion(start, restarts, restart_delay_s)

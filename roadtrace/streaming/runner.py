@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import time
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 RESTARTS = 3
 RESTART_DELAY_S = 10.0
@@ -55,10 +57,7 @@ def drain(writer: DataStreamWriter, checkpoint: str, restarts: int = RESTARTS,
                       restarts, delay_s)
 
 
-def batch_folder(base: str, batch_id: int, prefix: str = "batch") -> str:
-    """Output folder of one micro-batch."""
-    sep = "" if base.endswith("/") else "/"
-    return f"{base}{sep}{prefix}={batch_id}"
+RECORDS = "_recorded"
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -67,32 +66,53 @@ def _hadoop_path(spark: SparkSession, path: str):
     return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def committed(spark: SparkSession, folder: str) -> bool:
-    """Whether a completed write left its ``_SUCCESS`` marker in ``folder``."""
-    marker, fs = _hadoop_path(spark, f"{folder.rstrip('/')}/_SUCCESS")
-    return bool(fs.exists(marker))
+def recorded_batches(spark: SparkSession, base: str) -> dict[int, str]:
+    """The folder that counts for each micro-batch written below ``base``."""
+    root, fs = _hadoop_path(spark, f"{base.rstrip('/')}/{RECORDS}")
+    if not fs.exists(root):
+        return {}
+    found: dict[int, str] = {}
+    for name in sorted(status.getPath().getName() for status in fs.listStatus(root)):
+        batch, _, attempt = name.partition(".")
+        if attempt:
+            found.setdefault(int(batch), f"{base.rstrip('/')}/batch={batch}/{attempt}")
+    return found
 
 
-def write_batch(df: DataFrame, base: str, batch_id: int, prefix: str = "batch") -> None:
-    """Write one micro-batch exactly once, deleting nothing.
+def write_batch(df: DataFrame, base: str, batch_id: int) -> None:
+    """Write one micro-batch so that it counts exactly once, deleting nothing.
 
-    A batch replayed after a restart whose earlier write completed is
-    skipped (its output is already there); otherwise the rows are appended
-    (an interrupted write commits no data files, only the final commit does).
+    Every attempt writes to a folder of its own.  Once it is complete, an
+    empty file that names it is created below ``base/_recorded``, in one step
+    on any file system.  Readers take one recorded attempt per batch, so what
+    an interrupted attempt left behind is never read, and a batch replayed
+    after it was recorded is skipped.
     """
-    folder = batch_folder(base, batch_id, prefix)
-    if not committed(df.sparkSession, folder):
-        df.write.mode("append").parquet(folder)
-
-
-def latest_committed(spark: SparkSession, base: str, prefix: str = "version") -> str:
-    """The committed ``<prefix>=N`` folder under ``base`` with the highest N."""
-    root, fs = _hadoop_path(spark, base)
-    versions = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith(f"{prefix}=") and committed(spark, status.getPath().toString()):
-            versions.append((int(name.split("=", 1)[1]), status.getPath().toString()))
-    if not versions:
-        raise FileNotFoundError(f"no committed {prefix} under {base}")
-    return max(versions)[1]
+    spark = df.sparkSession
+    if batch_id in recorded_batches(spark, base):
+        return
+    attempt = uuid.uuid4().hex
+    df.write.parquet(f"{base.rstrip('/')}/batch={batch_id}/{attempt}")
+    record_batch(spark, base, batch_id, attempt)
+
+
+def record_batch(spark: SparkSession, base: str, batch_id: int, attempt: str) -> None:
+    """Make a finished attempt the one that counts for its batch."""
+    record, fs = _hadoop_path(spark, f"{base.rstrip('/')}/{RECORDS}/{batch_id}.{attempt}")
+    fs.mkdirs(record.getParent())
+    fs.createNewFile(record)
+
+
+def read_batches(spark: SparkSession, base: str, schema: StructType) -> DataFrame:
+    """All recorded micro-batches below ``base``; no rows if there are none."""
+    return _read(spark, list(recorded_batches(spark, base).values()), schema)
+
+
+def read_latest_batch(spark: SparkSession, base: str, schema: StructType) -> DataFrame:
+    """The recorded micro-batch with the highest number, for views that are written whole each time."""
+    found = recorded_batches(spark, base)
+    return _read(spark, [found[max(found)]] if found else [], schema)
+
+
+def _read(spark: SparkSession, folders: list[str], schema: StructType) -> DataFrame:
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)

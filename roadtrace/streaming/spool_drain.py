@@ -4,8 +4,8 @@ The spool is read as a stream of appended files.  Each micro-batch turns
 its spool rows into keyed messages (the spooled JSON point is the message
 value, unchanged) and writes them to the queue; the batch is committed in
 the checkpoint only after that write succeeded.  A failed write leaves the
-batch pending and the restart sends it again, to the same batch folder, so
-the final queue holds exactly one message per spool row.  Draining again
+batch pending and the restart sends it again; only one attempt per batch
+counts, so the final queue holds exactly one message per spool row.  Draining again
 sends nothing new.
 """
 
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadtrace.streaming.runner import drain, write_batch
+from roadtrace.streaming.runner import drain
 
 
 def spool_to_messages(spool: DataFrame) -> DataFrame:
@@ -24,13 +24,11 @@ def spool_to_messages(spool: DataFrame) -> DataFrame:
 
 
 def drain_spool(spool_stream: DataFrame, queue_output: str, checkpoint: str, publish=None) -> None:
-    """Forward all pending spool rows; ``publish(messages, batch_id)`` replaces the folder sink."""
-
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        messages = spool_to_messages(batch)
-        if publish is not None:
-            publish(messages, batch_id)
-        else:
-            write_batch(messages, queue_output, batch_id)
-
-    drain(spool_stream.writeStream.foreachBatch(each_batch), checkpoint)
+    """Forward all pending spool rows to the queue folder, or to ``publish(messages, batch_id)`` if given."""
+    messages = spool_to_messages(spool_stream)
+    if publish is None:
+        # Spark's file sink lists the files of every finished micro-batch; readers see no others.
+        writer = messages.writeStream.format("parquet").option("path", queue_output)
+    else:
+        writer = messages.writeStream.foreachBatch(publish)
+    drain(writer, checkpoint)

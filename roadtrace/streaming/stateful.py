@@ -1,23 +1,15 @@
-"""Stateful track operators on live streams (``applyInPandasWithState``).
-
-``lag`` and ordered windows are not available on streams, so the two
-order-dependent steps keep a small state per key in the checkpoint:
-
-* a **reorder buffer** of the key's latest ``horizon`` rows (by ``seq``),
-  with the decision last published for each;
-* the **base**: what is known about all older rows, which have left the
-  buffer (cleaning: the last passing position; trip splitting: points seen,
-  next check, trip number, last position and the latest ``n - 1`` steps).
-
-Each micro-batch merges a key's new rows into its buffer in ``seq`` order,
-recomputes the buffer from the base, and publishes every row whose decision
-is new or changed, tagged with a rising ``version``.  The published table
-is a changelog; :func:`latest_versions` turns it into the current result,
-which equals the batch operator for any arrival order inside the horizon.
-A row at or below the oldest buffered ``seq`` is taken as a re-delivered
-copy (log re-uploads) and ignored; so is a ``seq`` already buffered.  State
-is bounded by the horizon, whatever the track length, and no watermark is
-used, so an offline backlog is never dropped.
+"""The cleaning chain on a live stream (``applyInPandasWithState``).
+
+Whether a report repeats the previous position depends on the report before
+it, which may arrive later.  The stream therefore keeps, per key and bucket
+of consecutive ``seq`` values, the bucket's passing reports with the decision
+last published for each.  New rows are merged in ``seq`` order, and every row
+whose decision is new or changed is published with a rising ``version``.
+
+The first row of a bucket is settled when the result is read, from the last
+position of the bucket before (:func:`settled_points`).  No row is ever too
+late, no watermark is used, and a busy device is spread over as many state
+entries as it has buckets; each holds at most the bucket's rows.
 """
 
 from __future__ import annotations
@@ -29,254 +21,89 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import (
-    ArrayType, BooleanType, DoubleType, LongType, StructField, StructType,
-)
+from pyspark.sql.types import ArrayType, BooleanType, DoubleType, LongType, StructField, StructType
 
-from roadtrace.functions.geodesic import geodesic_m_numpy
 from roadtrace.functions.timeparse import epoch_seconds_floor
 from roadtrace.operators.cleaning import DEFAULT_MAX_DRIFT_S, TRIP_KEYS, local_checks
-from roadtrace.operators.movement import MOVEMENT_THRESHOLD_M, STANDSTILL_POINTS
+from roadtrace.operators.sequence import bucket_of
 from roadtrace.session import ship_package
 
-DEFAULT_HORIZON = 512
-
+BUCKET_WIDTH = 1024
 
-def _point_schema(with_trip: bool) -> StructType:
-    fields = [StructField("user_id", LongType())]
-    if with_trip:
-        fields.append(StructField("trip_id", LongType()))
-    fields += [StructField(n, t) for n, t in (
-        ("seq", LongType()), ("lat", DoubleType()), ("lon", DoubleType()), ("altitude", DoubleType()),
-        ("speed", DoubleType()), ("timestamp", LongType()), ("online", BooleanType()))]
-    return StructType(fields)
-
-
-def _passing_points(reports: DataFrame, keys: list[str], max_drift_s: float, drop_empty: bool) -> DataFrame:
-    """Rules 1-5 (row-local, stateless) and the point columns of the rows that pass."""
-    passing = local_checks(reports, max_drift_s, drop_empty).where(F.col("local_reason").isNull())
-    return passing.select(*keys, "seq", F.col("lat0").alias("lat"), F.col("lon0").alias("lon"),
-                          F.col("alt0").alias("altitude"), F.col("speed0").alias("speed"),
-                          epoch_seconds_floor("fix_ts").alias("timestamp"),
-                          F.coalesce(F.col("online"), F.lit(True)).alias("online"))
+VALUES = StructType([
+    StructField("seq", LongType()), StructField("lat", DoubleType()), StructField("lon", DoubleType()),
+    StructField("altitude", DoubleType()), StructField("speed", DoubleType()), StructField("timestamp", LongType()),
+    StructField("online", BooleanType())])
+STATE = StructType([StructField("version", LongType()), StructField("kept", ArrayType(BooleanType())),
+                    *[StructField(f.name, ArrayType(f.dataType)) for f in VALUES.fields]])
 
 
-def latest_versions(changelog: DataFrame, keys: Sequence[str] = ("user_id", "seq"),
-                    flag: str | None = None) -> DataFrame:
-    """The current rows of a changelog: the highest ``version`` per key (and ``flag`` true when given)."""
-    latest = changelog.withColumn("__top", F.max("version").over(Window.partitionBy(*keys)))
-    latest = latest.where(F.col("version") == F.col("__top"))
-    if flag:
-        latest = latest.where(F.col(flag))
-    return latest.drop("__top", "version", *([flag] if flag else []))
+def point_schema(keys: Sequence[str]) -> StructType:
+    """The columns of clean points: the keys, then the point."""
+    return StructType([StructField(k, LongType()) for k in keys] + VALUES.fields)
 
 
-def _state_tuple(state, empty):
-    return state.get if state.exists else empty
+def changelog_schema(keys: Sequence[str]) -> StructType:
+    return StructType(point_schema(keys).fields + [
+        StructField("bucket", LongType()), StructField("kept", BooleanType()), StructField("version", LongType())])
 
 
-def _merge_new(buffer: pd.DataFrame, pdf: pd.DataFrame, floor_seq) -> tuple[pd.DataFrame, np.ndarray]:
-    """Buffer rows plus genuinely new rows, sorted by seq; also a mask of the new ones."""
-    pdf = pdf.drop_duplicates("seq")
-    if floor_seq is not None:
-        pdf = pdf[pdf["seq"] > floor_seq]
-    pdf = pdf[~pdf["seq"].isin(buffer["seq"])]
-    merged = pd.concat([buffer.assign(__new=False), pdf.assign(__new=True)], ignore_index=True)
-    merged = merged.sort_values("seq", kind="stable").reset_index(drop=True)
-    return merged, merged.pop("__new").to_numpy(dtype=bool)
+def _update_bucket(keys: list[str]):
+    names = VALUES.fieldNames()
 
-
-CLEAN_VALUES = ("lat", "lon", "altitude", "speed", "timestamp", "online")
-CLEAN_STATE = StructType([
-    StructField("floor_seq", LongType()), StructField("base_lat", DoubleType()), StructField("base_lon", DoubleType()),
-    StructField("version", LongType()),
-    StructField("seqs", ArrayType(LongType())), StructField("lats", ArrayType(DoubleType())),
-    StructField("lons", ArrayType(DoubleType())), StructField("alts", ArrayType(DoubleType())),
-    StructField("speeds", ArrayType(DoubleType())), StructField("stamps", ArrayType(LongType())),
-    StructField("onlines", ArrayType(BooleanType())), StructField("kept", ArrayType(BooleanType())),
-])
-
-
-def _clean_step(keys: list[str], columns: list[str], horizon: int):
     def run(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(batches), ignore_index=True)
-        floor_seq, base_lat, base_lon, version, seqs, lats, lons, alts, speeds, stamps, onlines, kept = \
-            _state_tuple(state, (None, None, None, 0, [], [], [], [], [], [], [], []))
-        buffer = pd.DataFrame({"seq": pd.array(seqs or [], dtype="int64"), "lat": lats or [], "lon": lons or [],
-                               "altitude": alts or [], "speed": speeds or [],
-                               "timestamp": pd.array(stamps or [], dtype="int64"),
-                               "online": pd.array(onlines or [], dtype="boolean"),
-                               "kept": pd.array(kept or [], dtype="boolean")})
-        merged, is_new = _merge_new(buffer, pdf[["seq", *CLEAN_VALUES]], floor_seq)
-        if not is_new.any():
+        version, kept, *held = state.get if state.exists else (0, [], *[[] for _ in names])
+        rows = pd.DataFrame({name: list(column) for name, column in zip(names, held)}, dtype=object)
+        rows["before"] = pd.Series(list(kept), dtype=object)
+        known = len(rows)
+        for batch in batches:
+            batch = batch[names].drop_duplicates("seq")
+            fresh = batch[~batch["seq"].isin(rows["seq"])].astype(object).assign(before=None)
+            if len(fresh):
+                rows = pd.concat([rows, fresh], ignore_index=True) if len(rows) else fresh.reset_index(drop=True)
+        if len(rows) == known:
             return
-        lat = merged["lat"].to_numpy(dtype="float64")
-        lon = merged["lon"].to_numpy(dtype="float64")
-        prev_lat = np.r_[np.nan if base_lat is None else base_lat, lat[:-1]]
-        prev_lon = np.r_[np.nan if base_lon is None else base_lon, lon[:-1]]
-        now_kept = ~((prev_lat == lat) & (prev_lon == lon))
-        before = merged["kept"].to_numpy(dtype=object)
-        changed = is_new | np.array([b is pd.NA or bool(b) != k for b, k in zip(before, now_kept)])
-        merged["kept"] = now_kept
+        rows = rows.sort_values("seq", kind="stable", ignore_index=True)
+        lat, lon = rows["lat"].to_numpy(dtype="float64"), rows["lon"].to_numpy(dtype="float64")
+        now = np.ones(len(rows), dtype=bool)
+        now[1:] = (lat[1:] != lat[:-1]) | (lon[1:] != lon[:-1])
+        changed = np.array([before is None or before != after for before, after in zip(rows["before"], now.tolist())])
         version += 1
-        out = merged.loc[changed].copy()
-        for i, name in enumerate(keys):
-            out[name] = key[i]
-        out["version"] = version
-        leave = max(len(merged) - horizon, 0)
-        if leave:
-            floor_seq = int(merged["seq"].iloc[leave - 1])
-            base_lat, base_lon = float(lat[leave - 1]), float(lon[leave - 1])
-            merged = merged.iloc[leave:]
-        state.update((floor_seq, base_lat, base_lon, version,
-                      merged["seq"].astype("int64").tolist(), merged["lat"].tolist(), merged["lon"].tolist(),
-                      merged["altitude"].tolist(), merged["speed"].tolist(),
-                      merged["timestamp"].astype("int64").tolist(),
-                      [bool(x) for x in merged["online"]], [bool(x) for x in merged["kept"]]))
-        yield out[columns]
-    return run
+        state.update((version, now.tolist(), *[rows[name].tolist() for name in names]))
+        out = rows.loc[changed, names].assign(kept=now[changed], version=version)
+        for name, value in zip([*keys, "bucket"], key):
+            out[name] = pd.array([value] * len(out), dtype="Int64")
+        yield out[changelog_schema(keys).fieldNames()].astype({"seq": "int64", "timestamp": "int64", "online": "boolean"})
 
+    return run
 
-def stream_clean_reports(reports: DataFrame, keys: Sequence[str] = TRIP_KEYS, *,
-                         max_drift_s: float = DEFAULT_MAX_DRIFT_S, drop_empty: bool = True,
-                         horizon: int = DEFAULT_HORIZON) -> DataFrame:
-    """The cleaning chain on a stream of raw reports, as a changelog.
 
-    Columns are those of the batch chain plus ``kept`` and ``version``;
-    ``latest_versions(changelog, flag="kept")`` gives the clean points.
-    """
+def stream_clean_reports(reports: DataFrame, keys: Sequence[str] = TRIP_KEYS, *, max_drift_s: float = DEFAULT_MAX_DRIFT_S,
+                         drop_empty: bool = True, bucket_width: int = BUCKET_WIDTH) -> DataFrame:
+    """The cleaning chain on a stream of raw reports, as a changelog for :func:`settled_points`."""
     keys = list(keys)
     ship_package(reports.sparkSession)
-    with_trip = "trip_id" in keys
-    schema = _point_schema(with_trip)
-    out_schema = StructType(schema.fields + [StructField("kept", BooleanType()), StructField("version", LongType())])
-    rows = _passing_points(reports, keys, max_drift_s, drop_empty)
-    return rows.groupBy(*keys).applyInPandasWithState(
-        _clean_step(keys, [f.name for f in out_schema.fields], horizon), out_schema, CLEAN_STATE, "append",
-        GroupStateTimeout.NoTimeout)
-
-
-TRIP_STATE = StructType([
-    StructField("floor_seq", LongType()), StructField("points", LongType()), StructField("next_check", LongType()),
-    StructField("trip_no", LongType()), StructField("base_lat", DoubleType()), StructField("base_lon", DoubleType()),
-    StructField("ring", ArrayType(DoubleType())), StructField("version", LongType()),
-    StructField("seqs", ArrayType(LongType())), StructField("lats", ArrayType(DoubleType())),
-    StructField("lons", ArrayType(DoubleType())), StructField("onlines", ArrayType(BooleanType())),
-    StructField("kept", ArrayType(BooleanType())), StructField("trips", ArrayType(LongType())),
-])
-TRIP_OUTPUT = StructType([StructField("user_id", LongType()), StructField("seq", LongType()),
-                          StructField("kept", BooleanType()), StructField("point_no", LongType()),
-                          StructField("trip_no", LongType()), StructField("version", LongType())])
-
-
-def _walk(n, threshold_m, points, next_check, trip_no, base_lat, base_lon, ring, lat, lon, online):
-    """Steps, checks and trip numbers of kept points following the given base state."""
-    prev_lat = np.r_[np.nan if base_lat is None else base_lat, lat[:-1]]
-    prev_lon = np.r_[np.nan if base_lon is None else base_lon, lon[:-1]]
-    steps = geodesic_m_numpy(prev_lat, prev_lon, lat, lon)
-    history = np.asarray(ring, dtype="float64")
-    all_steps = np.r_[history, steps]
-    point_no = points + 1 + np.arange(len(lat), dtype=np.int64)
-    means = np.full(len(lat), np.nan)
-    if len(all_steps) >= n - 1:
-        window_sums = np.lib.stride_tricks.sliding_window_view(all_steps, n - 1).sum(axis=1)
-        ends = len(history) + np.arange(len(lat))
-        ok = ends >= n - 2
-        means[ok] = window_sums[ends[ok] - (n - 2)] / (n - 1)
-    still_at = np.zeros(len(lat), dtype=bool)
-    next_after = np.empty(len(lat), dtype=np.int64)
-    for idx in range(len(lat)):
-        if online[idx] and point_no[idx] >= next_check:
-            still_at[idx] = means[idx] < threshold_m
-            next_check = int(point_no[idx]) + n
-        next_after[idx] = next_check
-    trips = trip_no + np.cumsum(still_at) - still_at
-    return point_no, trips.astype(np.int64), still_at, next_after, all_steps
-
-
-def _trip_step(n: int, threshold_m: float, horizon: int):
-    def run(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(batches), ignore_index=True)
-        (floor_seq, points, next_check, trip_no, base_lat, base_lon, ring, version,
-         seqs, lats, lons, onlines, kept, trips) = _state_tuple(
-            state, (None, 0, n, 0, None, None, [], 0, [], [], [], [], [], []))
-        buffer = pd.DataFrame({"seq": pd.array(seqs or [], dtype="int64"), "lat": lats or [], "lon": lons or [],
-                               "online": pd.array(onlines or [], dtype="boolean"),
-                               "kept": pd.array(kept or [], dtype="boolean"),
-                               "trip_no": pd.array(trips or [], dtype="Int64")})
-        new = pdf[["seq", "lat", "lon", "online"]].assign(kept=pd.NA, trip_no=pd.NA)
-        merged, is_new = _merge_new(buffer, new, floor_seq)
-        if not is_new.any():
-            return
-        lat = merged["lat"].to_numpy(dtype="float64")
-        lon = merged["lon"].to_numpy(dtype="float64")
-        online = merged["online"].fillna(True).astype(bool).to_numpy()
-        prev_lat = np.r_[np.nan if base_lat is None else base_lat, lat[:-1]]
-        prev_lon = np.r_[np.nan if base_lon is None else base_lon, lon[:-1]]
-        now_kept = ~((prev_lat == lat) & (prev_lon == lon))
-        k_idx = np.flatnonzero(now_kept)
-        point_no, k_trips, still_at, next_after, all_steps = _walk(
-            n, threshold_m, points, next_check, trip_no, base_lat, base_lon, ring or [],
-            lat[k_idx], lon[k_idx], online[k_idx])
-        now_trips = np.full(len(merged), -1, dtype=np.int64)
-        now_trips[k_idx] = k_trips
-        now_points = np.full(len(merged), -1, dtype=np.int64)
-        now_points[k_idx] = point_no
-        before_kept = merged["kept"].to_numpy(dtype=object)
-        before_trips = merged["trip_no"].to_numpy(dtype=object)
-        changed = is_new.copy()
-        for i in range(len(merged)):
-            if not changed[i]:
-                was_kept = bool(before_kept[i])
-                was_trip = -1 if before_trips[i] is pd.NA else int(before_trips[i])
-                changed[i] = was_kept != bool(now_kept[i]) or (now_kept[i] and was_trip != now_trips[i])
-        version += 1
-        m = int(changed.sum())
-        out = pd.DataFrame({"user_id": np.full(m, key[0], dtype=np.int64),
-                            "seq": merged["seq"].to_numpy(dtype=np.int64)[changed],
-                            "kept": now_kept[changed],
-                            "point_no": pd.array(np.where(now_kept, now_points, 0)[changed], dtype="Int64"),
-                            "trip_no": pd.array(np.where(now_kept, now_trips, 0)[changed], dtype="Int64"),
-                            "version": np.full(m, version, dtype=np.int64)})
-        out.loc[~out["kept"], ["point_no", "trip_no"]] = pd.NA
-        merged["kept"] = now_kept
-        merged["trip_no"] = np.where(now_kept, now_trips, -1)
-        leave = max(len(merged) - horizon, 0)
-        if leave:
-            floor_seq = int(merged["seq"].iloc[leave - 1])
-            base_lat, base_lon = float(lat[leave - 1]), float(lon[leave - 1])
-            gone = int(np.searchsorted(k_idx, leave))  # kept points that leave the buffer
-            if gone:
-                points = int(point_no[gone - 1])
-                next_check = int(next_after[gone - 1])
-                trip_no = int(k_trips[gone - 1] + still_at[gone - 1])
-                history_len = len(ring or [])
-                ring = [float(x) for x in all_steps[: history_len + gone][-(n - 1):]]
-            merged = merged.iloc[leave:]
-        state.update((floor_seq, points, next_check, trip_no, base_lat, base_lon, ring, version,
-                      merged["seq"].astype("int64").tolist(), merged["lat"].tolist(), merged["lon"].tolist(),
-                      [bool(x) for x in merged["online"].fillna(True)], [bool(x) for x in merged["kept"]],
-                      [int(x) for x in merged["trip_no"]]))
-        yield out
-    return run
-
+    passing = local_checks(reports, max_drift_s, drop_empty).where(F.col("local_reason").isNull())
+    rows = passing.select(*keys, "seq", F.col("lat0").alias("lat"), F.col("lon0").alias("lon"), F.col("alt0").alias("altitude"),
+                          F.col("speed0").alias("speed"), epoch_seconds_floor("fix_ts").alias("timestamp"),
+                          F.coalesce(F.col("online"), F.lit(True)).alias("online"), bucket_of("seq", bucket_width).alias("bucket"))
+    return rows.groupBy(*keys, "bucket").applyInPandasWithState(
+        _update_bucket(keys), changelog_schema(keys), STATE, "append", GroupStateTimeout.NoTimeout)
 
-def stream_assign_trips(reports: DataFrame, n: int = STANDSTILL_POINTS, threshold_m: float = MOVEMENT_THRESHOLD_M,
-                        *, max_drift_s: float = DEFAULT_MAX_DRIFT_S, drop_empty: bool = True,
-                        horizon: int = DEFAULT_HORIZON) -> DataFrame:
-    """Clean a stream of raw reports per device and split it into trips, as a changelog.
 
-    Cleaning (keyed by device) and trip splitting share one state per
-    device, so no second stream has to follow retractions.  Columns
-    ``user_id, seq, kept, point_no, trip_no, version, trip_id``;
-    ``latest_versions(changelog, flag="kept")`` gives the current assignment.
-    """
-    if n < 2:
-        raise ValueError("n must be at least 2")
-    ship_package(reports.sparkSession)
-    rows = _passing_points(reports, ["user_id"], max_drift_s, drop_empty).select("user_id", "seq", "lat", "lon",
-                                                                                  "online")
-    assigned = rows.groupBy("user_id").applyInPandasWithState(
-        _trip_step(n, threshold_m, horizon), TRIP_OUTPUT, TRIP_STATE, "append", GroupStateTimeout.NoTimeout)
-    trip_id = F.xxhash64("user_id", "trip_no").bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF))
-    return assigned.withColumn("trip_id", F.when(F.col("kept"), trip_id))
+def settled_points(changelog: DataFrame, keys: Sequence[str] = TRIP_KEYS) -> DataFrame:
+    """The clean points that a changelog stands for; equal to the batch chain over the same reports."""
+    keys = list(keys)
+    newest = Window.partitionBy(*keys, "bucket", "seq").orderBy(F.desc("version"))
+    rows = changelog.withColumn("__turn", F.row_number().over(newest)).where("__turn = 1")
+    ends = rows.groupBy(*keys, "bucket").agg(
+        F.min("seq").alias("__first"), F.max_by("lat", "seq").alias("__lat"), F.max_by("lon", "seq").alias("__lon"))
+    earlier = Window.partitionBy(*keys).orderBy("bucket")
+    ends = ends.withColumns({"__lat": F.lag("__lat").over(earlier), "__lon": F.lag("__lon").over(earlier)})
+    same_bucket = F.lit(True)
+    for name in [*keys, "bucket"]:
+        same_bucket &= F.col(f"r.{name}").eqNullSafe(F.col(f"e.{name}"))
+    joined = rows.alias("r").join(ends.alias("e"), same_bucket)
+    repeat = ((F.col("r.seq") == F.col("__first")) & (F.col("r.lat") == F.col("__lat")) & (F.col("r.lon") == F.col("__lon")))
+    return (joined.where(F.col("r.kept") & ~F.coalesce(repeat, F.lit(False)))
+            .select(*[F.col(f"r.{name}") for name in point_schema(keys).fieldNames()]))

@@ -1,10 +1,10 @@
-"""Live views over the point table as it grows: trip lines and daily top speed.
+"""Live views: trip lines and daily top speed of the growing point table, and each vehicle's position.
 
-Both are streaming aggregations without a watermark, so a row that arrives
+All are streaming aggregations without a watermark, so a row that arrives
 hours after its fix time still counts.  The aggregation state is kept in the
-checkpoint and the whole current view is written after each micro-batch, as
-a new ``version=<batch id>`` folder; readers take the newest committed one
-(:func:`roadtrace.streaming.runner.latest_committed`), nothing is deleted.
+checkpoint and the whole current view is written after each micro-batch;
+readers take the newest (:func:`roadtrace.streaming.runner.read_latest_batch`),
+and older ones are left for whoever owns the folder to expire.
 Trip lines keep their state per (trip, UTC day), so one long trip is spread
 over many state keys; each micro-batch joins a trip's day pieces in order.
 """
@@ -15,12 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadtrace.operators.trips import geojson_day_pieces, trip_lines_from_pieces, utc_date
+from roadtrace.operators.points import epoch_seconds_to_ts
+from roadtrace.sources.wire import POSITION_COLUMNS, decode_points
 from roadtrace.streaming.runner import drain, write_batch
 
 
 def _new_version(target: str):
     def each_batch(view: DataFrame, batch_id: int) -> None:
-        write_batch(view, target, batch_id, prefix="version")
+        write_batch(view, target, batch_id)
     return each_batch
 
 
@@ -40,6 +42,21 @@ def trip_lines_stream(trips_stream: DataFrame, view_output: str, checkpoint: str
     pieces = geojson_day_pieces(trips_stream)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch(trip_lines_from_pieces(batch), view_output, batch_id, prefix="version")
+        write_batch(trip_lines_from_pieces(batch), view_output, batch_id)
 
     drain(pieces.writeStream.outputMode("complete").foreachBatch(each_batch), checkpoint)
+
+
+def live_positions_stream(messages: DataFrame, view_output: str, checkpoint: str) -> None:
+    """Keep each vehicle's latest position from a stream of point messages.
+
+    The point with the highest timestamp counts, then the latest broker time,
+    topic, partition and offset, so late backlogs never replace a newer
+    position and the order of arrival does not matter.
+    """
+    points = decode_points(messages.withColumnRenamed("timestamp", "broker_time"), (*POSITION_COLUMNS, "broker_time"))
+    ts = epoch_seconds_to_ts(F.col("timestamp"))
+    usable = points.withColumn("ts", ts).where("ts IS NOT NULL AND lat <> 0 AND lon <> 0")
+    rank = F.struct("timestamp", "broker_time", "topic", "partition", "offset")
+    view = usable.groupBy("userId").agg(F.max_by(F.struct("tripId", "lat", "lon", "altitude", "speed", "ts"), rank).alias("latest"))
+    drain(view.select("userId", "latest.*").writeStream.outputMode("complete").foreachBatch(_new_version(view_output)), checkpoint)

@@ -1,4 +1,4 @@
-"""Golden distances and the NumPy twin of the geodesic columns."""
+"""Known distances, and the geodesic columns against numerical integration."""
 
 from __future__ import annotations
 
@@ -8,13 +8,20 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from roadtrace.functions.geodesic import geodesic_m_numpy, with_geodesic_m
+from roadtrace.functions.geodesic import with_geodesic_m
+from tests.geodesy import geodesic_m_numpy
 
 # (lat1, lon1, lat2, lon2, metres): Newport to Cleveland, across the 180th meridian, equal points.
 GOLDEN = [
     (41.49008, -71.312796, 41.499498, -81.695391, 866455.43),
     (0.0, 179.95, 0.0, -179.95, 11131.949),
     (10.0, -10.0, 10.0, -10.0, 0.0),
+    # Nearly or quite opposite points; the first two lengths are published test values for this ellipsoid.
+    (-30.0, 0.0, 29.9, 179.8, 19989832.82761),
+    (0.0, 0.0, 0.5, 179.5, 19936288.579),
+    (0.0, 0.0, 0.0, 180.0, 20003931.4586),
+    (90.0, 0.0, -90.0, 30.0, 20003931.4586),
+    (0.0, 0.0, 1.5, 179.95, 19838003.1975),
 ]
 
 
@@ -42,7 +49,7 @@ def test_null_coordinates_give_null(spark):
     assert with_geodesic_m(df, "a", "b", "c", "d", "m").first().m is None
 
 
-def test_numpy_twin_matches_columns(spark):
+def test_columns_match_integration(spark):
     rng = np.random.default_rng(7)
     lat1 = rng.uniform(-80, 80, 200)
     lon1 = rng.uniform(-180, 180, 200)
@@ -51,7 +58,18 @@ def test_numpy_twin_matches_columns(spark):
     rows = [tuple(map(float, r)) for r in zip(lat1, lon1, lat2, lon2)]
     df = spark.createDataFrame(rows, "a double, b double, c double, d double")
     cols = np.array([r.m for r in with_geodesic_m(df, "a", "b", "c", "d", "m").collect()])
-    assert np.allclose(cols, geodesic_m_numpy(lat1, lon1, lat2, lon2), rtol=1e-12)
+    assert np.allclose(cols, geodesic_m_numpy(lat1, lon1, lat2, lon2), rtol=1e-7, atol=1e-6)
+
+
+def test_every_pair_has_a_distance(spark):
+    rng = np.random.default_rng(11)
+    lat, lon = rng.uniform(-90, 90, 300), rng.uniform(-180, 180, 300)
+    lat2, lon2 = -lat + rng.normal(0, 0.4, 300), lon + 180 + rng.normal(0, 0.4, 300)
+    rows = [tuple(map(float, r)) for r in zip(lat, lon, lat2, lon2)]
+    both = spark.createDataFrame(rows + [(c, d, a, b) for a, b, c, d in rows], "a double, b double, c double, d double")
+    got = np.array([r.m for r in with_geodesic_m(both, "a", "b", "c", "d", "m").collect()], dtype="float64")
+    assert np.allclose(got[:300], geodesic_m_numpy(lat, lon, lat2, lon2), rtol=1e-9)
+    assert np.allclose(got[:300], got[300:], rtol=1e-9)
 
 
 latitudes = st.floats(min_value=-89.9, max_value=89.9, allow_nan=False)
@@ -63,8 +81,6 @@ longitudes = st.floats(min_value=-180.0, max_value=180.0, allow_nan=False)
 def test_distance_is_symmetric_and_bounded(lat1, lon1, lat2, lon2):
     there = geodesic_m_numpy([lat1], [lon1], [lat2], [lon2])[0]
     back = geodesic_m_numpy([lat2], [lon2], [lat1], [lon1])[0]
-    if np.isnan(there) or np.isnan(back):
-        return  # nearly antipodal pairs may not settle; they are null by design
     assert there >= 0 and there <= 20_004_000
     assert math.isclose(there, back, rel_tol=1e-9, abs_tol=1e-6)
 

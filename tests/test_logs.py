@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from functools import reduce
 
+from roadtrace.functions.timeparse import iso_instant, iso_local_clock
+from roadtrace.plans.logs import replay_nmea_to_points
 from roadtrace.schemas import NMEA_LINES, REPORT_LINES
 from roadtrace.sources.nmea import nmea_line_rejects, nmea_to_reports
-from roadtrace.sources.report_logs import load_report_logs, report_line_rejects
+from roadtrace.sources.report_logs import load_report_logs, read_log_lines, report_line_rejects
 from roadtrace.sources.tables import read_table
 
 # A made-up log line for the test; the broken variants below are made up too.
@@ -88,3 +90,35 @@ def test_read_reports_from_uploaded_files(spark, tmp_path):
 
     rows = read_reports(spark, str(folder)).orderBy("seq").collect()
     assert [(r.seq, r.line_no) for r in rows] == [(2, 1), (3, 3)]
+
+
+def test_text_after_the_end_is_not_overlooked(spark):
+    """A line break after a time or a checksum makes it invalid."""
+    times = spark.createDataFrame([("2024-05-13T09:54:47Z",), ("2024-05-13T09:54:47Z\n",), ("2024-05-13T09:54:47\n",)], "t string")
+    got = times.select(iso_instant("t").isNotNull().alias("a"), iso_local_clock("t").isNotNull().alias("b")).collect()
+    assert [(r.a, r.b) for r in got] == [(True, True), (False, False), (False, False)]
+    sentence = "$GPGLL,4916.45,N,12311.12,W,225444,A*31"
+    lines = [(1, n, None, text) for n, text in enumerate([sentence, sentence + "\n", sentence + "\r"])]
+    assert {r.seq for r in nmea_line_rejects(spark.createDataFrame(lines, NMEA_LINES)).collect()} == {1, 2}
+
+
+def test_final_line_break_opens_no_line(spark, tmp_path):
+    (tmp_path / "log.jsonl").write_text(GOOD + "\n\n" + GOOD + "\n")
+    assert sorted((r.line_no, r.line == GOOD) for r in read_log_lines(spark, str(tmp_path)).collect()) == [(1, True), (2, False), (3, True)]
+
+
+def test_replayed_sentences_become_points(spark, tmp_path):
+    """Two fixes at one place and one elsewhere, made up for the test."""
+    def sentence(body):
+        return f"${body}*{reduce(lambda a, c: a ^ ord(c), body, 0):02X}"
+
+    rows = []
+    for n, (clock, lat) in enumerate([("120000", "4730.000"), ("120001", "4730.000"), ("120002", "4731.500")]):
+        for body in (f"GPGGA,{clock}.00,{lat},N,00830.000,E,1,08,0.9,400.0,M,47.0,M,,", "GPGSA,A,3,04,05,,09,12,,,24,,,,,2.5,1.3,2.1",
+                     f"GPRMC,{clock}.00,A,{lat},N,00830.000,E,010.0,084.4,010624,,"):
+            rows.append((9, len(rows) + 1, None, sentence(body)))
+    spark.createDataFrame(rows, NMEA_LINES).write.parquet(str(tmp_path / "nmea_lines.parquet"))
+    got = replay_nmea_to_points(spark, str(tmp_path)).orderBy("timestamp").collect()
+    assert [(r.user_id, r.lat, r.lon, r.altitude, r.timestamp) for r in got] == [
+        (9, 47.5, 8.5, 400.0, 1717243200), (9, 47.525, 8.5, 400.0, 1717243202)]
+    assert all(abs(r.speed - 10 * 1852 / 3600) < 1e-9 for r in got)

@@ -6,10 +6,13 @@ import json
 from datetime import date, datetime
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from roadtrace.operators.movement import movement_check, trip_distance, trip_steps
 from roadtrace.operators.reports import legacy_top_speed_by_day, legacy_valid_points
-from roadtrace.operators.trips import dedupe_trip_points, trip_lines, trip_wkt
-from roadtrace.schemas import LEGACY_POINTS, TRIPS
+from roadtrace.operators.trips import dedupe_trip_points, plain_decimal, trip_lines, trip_wkt
+from roadtrace.plans.flows import reports_to_trip_lines
+from roadtrace.schemas import FIX_REPORTS, LEGACY_POINTS, TRIPS
 from roadtrace.sources.tables import read_table
 
 T0 = datetime(2024, 1, 1, 12, 0, 0)
@@ -78,3 +81,27 @@ def test_legacy_local_days(spark):
     points = legacy_valid_points(legacy).collect()
     assert len(points) == 4 and points[0].ts == datetime(2024, 1, 1, 23, 30, 0)
     assert [p.ts for p in points[1:]] == [None, None, None]
+
+
+def test_zero_positions_print_plainly_in_any_mode(spark):
+    row = spark.createDataFrame([(0.0, 0.5, -120.25)], "a double, b double, c double").select(
+        *[F.col(c).cast("decimal(11,8)").alias(c) for c in "abc"])
+    for mode in ("true", "false"):
+        spark.conf.set("spark.sql.ansi.enabled", mode)
+        assert tuple(row.select(*[plain_decimal(c) for c in "abc"]).first()) == ("0.00000000", "0.50000000", "-120.25000000")
+    spark.conf.unset("spark.sql.ansi.enabled")
+
+
+def test_reports_become_trip_lines(spark, tmp_path):
+    """Four made-up reports of one trip; one repeats a position."""
+    rows = [(5, n, 42, "TPV", 3, f"2024-06-01T12:00:0{n}Z", 10.0 + lat, 20.0, speed) for n, lat, speed in
+            [(1, 0.0, 2.0), (2, 0.5, 4.0), (3, 0.5, 9.0), (4, 1.0, 6.0)]]
+    given = spark.createDataFrame(rows, "user_id bigint, seq bigint, trip_id bigint, report_class string, mode bigint, "
+                                        "fix_time string, lat double, lon double, speed double")
+    given.select(*[(F.col(f.name) if f.name in given.columns else F.lit(None).cast(f.dataType)).alias(f.name)
+                   for f in FIX_REPORTS.fields]).write.parquet(str(tmp_path / "fix_reports.parquet"))
+    line = reports_to_trip_lines(spark, str(tmp_path)).first()
+    path = json.loads(line.tripLine)
+    assert (line.tripId, line.points, line.averageSpeed) == (42, 3, 4.0)
+    assert (path.get("geometry") or path)["coordinates"] == [[20.0, 10.0], [20.0, 10.5], [20.0, 11.0]]
+    assert (line.end_ts - line.start_ts).total_seconds() == 3

@@ -8,11 +8,15 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from roadtrace.operators.cleaning import clean_reports
+from pyspark.sql.types import LongType, StructField, StructType
+
+from roadtrace.operators.cleaning import clean_reports, clean_reports_by_device
 from roadtrace.operators.trips import top_speed_by_day, trip_lines
 from roadtrace.plans import streams, tracks
+from roadtrace.schemas import FIX_REPORTS, MESSAGES, SPOOL_RECORDS, TRIPS
 from roadtrace.sources.tables import read_table
 from roadtrace.sources.wire import decode_points
+from roadtrace.streaming import ingest, runner
 from tests.frames import assert_same_rows, spark_frame
 
 
@@ -99,27 +103,137 @@ def test_ingest_loads_each_accepted_message_once(spark, sf001, run_root):
     accepted = decode_points(messages).where(F.col("timestamp").between(-62135596800, 253402300799))
     assert rows.count() == accepted.count()
     assert rows.select("id").distinct().count() == rows.count()
-    got = rows.select("tripId", "userId", "altitude", "speed", F.unix_seconds("ts").alias("timestamp"))
-    want = accepted.select("tripId", "userId", "altitude", "speed", "timestamp")
+    position = {name: F.round(F.expr(f"cast(cast({name} as string) as decimal(38,20))"), 8).cast("decimal(11,8)").alias(name) for name in ("lat", "lon")}
+    got = rows.select("tripId", "userId", "lat", "lon", "altitude", "speed", F.unix_seconds("ts").alias("timestamp"))
+    want = accepted.select("tripId", "userId", *position.values(), "altitude", "speed", "timestamp")
     _same(got, want)
-    rejects = spark.read.parquet(folders.side_output)
+    rejects = spark.read.parquet(*runner.recorded_batches(spark, folders.side_output).values())
     assert rejects.count() + rows.count() == messages.count()
 
 
-@pytest.mark.parametrize("order,horizon", [("shuffled", 100_000), ("by_seq", 8)])
-def test_reorder_horizon(spark, sf0001, run_root, order, horizon):
-    reports = read_table(spark, sf0001, "fix_reports").withColumn("__r", F.rand(seed=5))
-    columns = ["__r"] if order == "shuffled" else ["seq", "user_id"]
+def test_rows_however_late_count(spark, run_root):
+    """A backlog older than everything seen so far, with copies, arrives after a restart."""
+    rows = [(7, seq, 7, "TPV", 3, "2024-03-01T00:00:00Z", 45.0 + (seq // 3) * 1e-4, 9.0) for seq in range(1, 3001)]
+    columns = "user_id bigint, seq bigint, trip_id bigint, report_class string, mode bigint, fix_time string, lat double, lon double"
+    reports = spark.createDataFrame(rows, columns).select(
+        *[(F.col(f.name) if f.name in columns else F.lit(None).cast(f.dataType)).alias(f.name) for f in FIX_REPORTS.fields])
+    landing = os.path.join(run_root, "landing")
+    newer, older = reports.where("seq > 1500"), reports.where("seq <= 1500")
+    clean, trips = (streams.StreamFolders(os.path.join(run_root, name)) for name in ("clean", "trips"))
+    newer.write.parquet(landing)
+    streams.stream_clean_reports_run(spark, landing, clean)
+    streams.stream_assign_trips_run(spark, landing, trips)
+    older.unionByName(newer.limit(50)).write.mode("append").parquet(landing)
+    got = streams.stream_clean_reports_run(spark, landing, clean)
+    expected = clean_reports(reports)
+    assert expected.count() == 1001
+    _same(got.select(*expected.columns), expected)
+    split = tracks.assign_trips_to_points(clean_reports_by_device(reports))
+    _same(streams.stream_assign_trips_run(spark, landing, trips), split)
+
+
+def test_only_recorded_attempts_count(spark, run_root):
+    """A crash between the data write and the record leaves rows that nobody reads."""
+    schema = StructType([StructField("n", LongType())])
+    base = os.path.join(run_root, "sink")
+    assert runner.read_batches(spark, base, schema).count() == 0
+    spark.range(10).withColumnRenamed("id", "n").write.parquet(os.path.join(base, "batch=0", "cut-off"))
+    runner.write_batch(spark.range(10).withColumnRenamed("id", "n"), base, 0)
+    runner.write_batch(spark.range(10).withColumnRenamed("id", "n"), base, 0)
+    runner.write_batch(spark.range(5).withColumnRenamed("id", "n"), base, 1)
+    assert runner.read_batches(spark, base, schema).count() == 15
+    assert runner.read_latest_batch(spark, base, schema).count() == 5
+
+
+def test_ingest_replayed_before_its_record(spark, sf0001, run_root, monkeypatch):
+    landing = os.path.join(run_root, "landing")
+    read_table(spark, sf0001, "messages").write.parquet(landing)
+    folders = streams.StreamFolders(os.path.join(run_root, "run"))
+    record, failures = runner.record_batch, []
+
+    def fail_once(session, base, batch_id, attempt):
+        if base == folders.output and not failures:
+            failures.append(attempt)
+            raise RuntimeError("stopped before the record")
+        record(session, base, batch_id, attempt)
+
+    monkeypatch.setattr(runner, "record_batch", fail_once)
+    messages = runner.file_stream(spark, landing, MESSAGES)
+    ingest.ingest_messages(messages, folders.output, folders.side_output, folders.checkpoint, restart_delay_s=0.1)
+    rows = runner.read_batches(spark, folders.output, TRIPS)
+    assert failures and rows.count() == rows.select("id").distinct().count()
+    rejects = spark.read.parquet(*runner.recorded_batches(spark, folders.side_output).values())
+    assert rows.count() + rejects.count() == spark.read.parquet(landing).count()
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == 0
+
+
+def test_batches_of_many_years_have_room(spark):
+    first = ingest.batch_row_ids(spark.range(3), 2**30 - 1).agg(F.min("id")).first()[0]
+    assert first == ((2**30 - 1) << 33) + 1
+
+
+def test_continuous_ingest_runs_until_stopped(spark, sf0001, run_root):
+    landing = os.path.join(run_root, "landing")
+    read_table(spark, sf0001, "messages").write.parquet(landing)
+    folders, seen = streams.StreamFolders(os.path.join(run_root, "run")), []
+
+    def started(query):
+        seen.append(query)
+        query.processAllAvailable()
+        query.stop()
+
+    ingest.ingest_messages(runner.file_stream(spark, landing, MESSAGES), folders.output, folders.side_output,
+                           folders.checkpoint, continuous=True, started=started, restart_delay_s=0.1)
+    assert len(seen) == 1 and runner.read_batches(spark, folders.output, TRIPS).count() > 0
+
+
+def test_empty_spool_sends_nothing(spark, run_root):
+    spool = os.path.join(run_root, "spool")
+    spark.createDataFrame([], SPOOL_RECORDS).write.parquet(spool)
+    assert streams.drain_spool_to_queue_run(spark, spool, streams.StreamFolders(os.path.join(run_root, "run"))).count() == 0
+
+
+def test_capture_feeds_the_drain_and_can_run_again(spark, sf0001, run_root):
+    spool, queue = os.path.join(run_root, "spool"), os.path.join(run_root, "queue")
+    captured = tracks.capture_reports_to_queue(spark, sf0001, spool, queue)
+    count = captured.count()
+    assert captured.select("user_id", "seq").distinct().count() == count > 0
+    spooled = spark.read.parquet(spool).count()
+    assert 0 < spooled <= count
+    folders = streams.StreamFolders(os.path.join(run_root, "drain"))
+    sent = streams.drain_spool_to_queue_run(spark, spool, folders)
+    assert sent.count() == spooled
+    _same(sent.select("user_id", F.col("spool_seq").alias("seq"), "key", "value"),
+          captured.select("user_id", "seq", "key", "value").join(sent.select("user_id", F.col("spool_seq").alias("seq")), ["user_id", "seq"],
+                                                                 "left_semi").select("user_id", "seq", "key", "value"))
+    assert tracks.capture_reports_to_queue(spark, sf0001, spool, queue).count() == count
+    assert streams.drain_spool_to_queue_run(spark, spool, folders).count() == spooled
+
+
+def test_whole_delivery_stores_each_point_once(spark, sf0001, run_root):
+    points = clean_reports_by_device(read_table(spark, sf0001, "fix_reports"))
+    first = streams.deliver_reports_run(spark, sf0001, run_root)
+    again = streams.deliver_reports_run(spark, sf0001, run_root)
+    assert first.count() == points.count() == again.count()
+    got = again.select("userId", F.unix_seconds("ts").alias("timestamp"), "lat", "lon", "speed")
+    want = points.select(F.col("user_id").alias("userId"), "timestamp", F.col("lat").cast("decimal(11,8)"),
+                         F.col("lon").cast("decimal(11,8)"), "speed")
+    _same(got, want)
+
+
+def test_live_positions_in_any_order(spark, sf001, run_root):
+    messages = read_table(spark, sf001, "messages").withColumn("__r", F.rand(seed=4))
+    folders = streams.StreamFolders(os.path.join(run_root, "run"))
     landing = os.path.join(run_root, "landing")
-    _land(reports, run_root, 4, columns, 1, 4)
-    base = reports.drop("__r")
-    clean = streams.stream_clean_reports_run(spark, landing, streams.StreamFolders(os.path.join(run_root, "c")),
-                                             max_files_per_trigger=1, horizon=horizon)
-    expected = clean_reports(base)
-    _same(clean.select(*expected.columns), expected)
-    trips = streams.stream_assign_trips_run(spark, landing, streams.StreamFolders(os.path.join(run_root, "t")),
-                                            max_files_per_trigger=1, horizon=horizon)
-    from roadtrace.operators.cleaning import clean_reports_by_device
-    from roadtrace.operators.movement import assign_trips, mark_standstill_checks, number_points, rolling_movement
-    marked = mark_standstill_checks(rolling_movement(number_points(clean_reports_by_device(base)), n=300), n=300)
-    _same(trips, assign_trips(marked).select("user_id", "seq", "trip_no", "trip_id"))
+    _land(messages, run_root, 3, ["__r"], 1, 2)
+    streams.live_positions_run(spark, landing, folders, max_files_per_trigger=1)
+    _land(messages, run_root, 3, ["__r"], 3, 3)
+    got = {r.userId: r for r in streams.live_positions_run(spark, landing, folders, max_files_per_trigger=1).collect()}
+    latest = {}
+    joined = decode_points(messages.withColumnRenamed("timestamp", "arrived"), ("topic", "partition", "offset", "arrived"))
+    for r in joined.collect():
+        if r.lat and r.lon and -62135596800 <= r.timestamp <= 253402300799:
+            rank = (r.timestamp, r.arrived, r.topic, r.partition, r.offset)
+            latest[r.userId] = max(latest.get(r.userId, (rank, r)), (rank, r), key=lambda x: x[0])
+    assert got.keys() == latest.keys()
+    assert all((got[u].tripId, got[u].lat, got[u].lon, got[u].speed) == (r.tripId, r.lat, r.lon, r.speed) for u, (_, r) in latest.items())

@@ -7,13 +7,13 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from roadtrace.functions.geodesic import geodesic_m_numpy
 from roadtrace.operators.cleaning import clean_reports, clean_reports_by_device
 from roadtrace.operators.delivery import upload_batches
 from roadtrace.operators.movement import (
-    assign_trips, mark_standstill_checks, number_points, rolling_movement, standstill_checks,
+    assign_trips, mark_standstill_checks, number_points, parkings, rolling_movement, standstill_checks,
 )
 from roadtrace.sources.tables import read_table
+from tests.geodesy import geodesic_m_numpy
 
 
 def _points(spark, rows):
@@ -160,3 +160,29 @@ def test_movement_by_keys_matches_a_loop(spark, sf0001):
         assert got.keys() == expected.keys()
         for uid, (n, mean) in expected.items():
             assert got[uid][0] == n and (mean is None or np.isclose(got[uid][1], mean, rtol=1e-9))
+
+
+def test_parkings_join_over_chunks(spark):
+    """Windows of 3 points: runs of parked points, found across chunk borders, against a plain loop."""
+    rng = np.random.default_rng(2)
+    rows = []
+    for device in (1, 2):
+        lat = 10.0
+        for n in range(1, 401):
+            lat += 0.001 if rng.random() < 0.25 else 0.0
+            rows.append((device, n * 2, lat, 5.0, n, True))
+    points = spark.createDataFrame(rows, "user_id long, seq long, lat double, lon double, timestamp long, online boolean")
+    moved = rolling_movement(number_points(points), n=3, chunk_size=16)
+    got = sorted((r.user_id, r.first_seq, r.last_seq, r.points) for r in parkings(moved, n=3).collect())
+    want = []
+    for device in (1, 2):
+        own = [r for r in rows if r[0] == device]
+        parked = [False] * len(own)
+        for i in range(2, len(own)):
+            if own[i][2] == own[i - 1][2] == own[i - 2][2]:
+                parked[i - 2:i + 1] = [True] * 3
+        for i, now in enumerate(parked):
+            if now and (i == 0 or not parked[i - 1]):
+                end = next((j for j in range(i, len(own)) if not parked[j]), len(own)) - 1
+                want.append((device, own[i][1], own[end][1], end - i + 1))
+    assert got == want and len(want) > 10
