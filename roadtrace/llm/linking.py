@@ -1,15 +1,20 @@
 """Link similar texts that share a band of their signatures, without forming all pairs of a bucket.
 
-Every text of a bucket is compared with the bucket's first text only.  Those
-that are not similar to it are regrouped by one more signature value, which
-parts unlike texts quickly and keeps like ones together, and compared again,
-until no bucket has two texts left.
+Every text of a bucket is compared with one leader only, and not even with
+that if both are known to be linked already.  The leader is the text that
+shares most buckets with others: among edited copies that is the original or
+one close to it, to which most of them are similar.  Of those that are
+not similar to it, few are left as a rule, and a task compares them with each
+other.  Where more are left, they are regrouped by one more signature value,
+which parts unlike texts quickly and keeps like ones together, and the same
+is done again until no bucket has two texts left.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -23,6 +28,8 @@ from roadtrace.session import ship_package, written_copy
 SIMILARITY = 0.8
 #: Signature values beside the bands, for regrouping.
 SPARE_VALUES = 12
+#: So many texts of a bucket are compared with each other in one task; more are regrouped first.
+SMALL_BUCKET = 500
 
 
 def tune_bands(similarity: float, recall: float, rows: int) -> int:
@@ -45,28 +52,30 @@ def overlap(a: pa.Array, b: pa.Array, counted: bool, shingle_words: int = 5) ->
     ``counted`` compares multisets, where a shingle counts as often as it
     occurs in both; otherwise repeats count once.
     """
-    out = []
-    for x, y in zip(_shingle_sets(a, shingle_words), _shingle_sets(b, shingle_words)):
-        (left, often), (right, seldom) = x, y
-        if not counted:
-            often, seldom = np.ones_like(often), np.ones_like(seldom)
-        _, i, j = np.intersect1d(left, right, assume_unique=True, return_indices=True)
-        common = int(np.minimum(often[i], seldom[j]).sum())
-        total = int(often.sum() + seldom.sum()) - common
-        out.append(common / total if total else 1.0)
-    return np.array(out, dtype=np.float64)
-
-
-def _shingle_sets(texts: pa.Array, shingle_words: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    sides = zip(_shingle_sets(a, counted, shingle_words), _shingle_sets(b, counted, shingle_words))
+    return np.array([_jaccard(x, y) for x, y in sides], dtype=np.float64)
+
+
+def _jaccard(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
+    total = int(a[1].sum() + b[1].sum())
+    _, i, j = np.intersect1d(a[0], b[0], assume_unique=True, return_indices=True)
+    common = int(np.minimum(a[1][i], b[1][j]).sum())
+    return common / (total - common) if total else 1.0
+
+
+def _shingle_sets(texts: pa.Array, counted: bool, shingle_words: int = 5) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Per text its distinct shingles in order and how often each counts."""
     for _, data, offsets in words.text_slices(texts):
         hashes, first = words.word_hashes(data, offsets)
         text, runs = words.shingle_hashes(hashes, first, shingle_words)
         edges = np.searchsorted(text, np.arange(len(offsets)))
         for i in range(len(offsets) - 1):
-            yield np.unique(runs[edges[i]:edges[i + 1]], return_counts=True)
+            distinct, often = np.unique(runs[edges[i]:edges[i + 1]], return_counts=True)
+            yield distinct, often if counted else np.ones_like(often)
 
 
-def similar_links(items: DataFrame, texts: DataFrame, counted: bool, similarity: float = SIMILARITY) -> DataFrame:
+def similar_links(items: DataFrame, texts: DataFrame, counted: bool, similarity: float = SIMILARITY,
+                  small_bucket: int = SMALL_BUCKET) -> DataFrame:
     """Links (a, b) between the keys of similar texts.
 
     ``items`` has ``key``, ``bands`` and ``spare`` (signature values), and is
@@ -79,27 +88,60 @@ def similar_links(items: DataFrame, texts: DataFrame, counted: bool, similarity:
     def likeness(a: pd.Series, b: pd.Series) -> pd.Series:
         return pd.Series(overlap(pa.Array.from_pandas(a, type=pa.string()), pa.Array.from_pandas(b, type=pa.string()), counted))
 
-    members = written_copy(_with_leader(items.select("key", F.explode("bands").alias("bucket"))), "buckets")
+    def compare(pairs: DataFrame) -> DataFrame:
+        sides = (pairs.join(texts, "key")
+                 .join(texts.select(F.col("key").alias("leader"), F.col("text").alias("leader_text")), "leader"))
+        return written_copy(sides.select("key", "leader", (likeness("text", "leader_text") >= similarity).alias("similar")), "compared")
+
+    def compare_bucket(rows: pd.DataFrame) -> pd.DataFrame:
+        keys, sets = rows["key"].tolist(), list(_shingle_sets(pa.array(rows["text"], pa.string()), counted))
+        sizes, found = [int(often.sum()) for _, often in sets], []
+        for i in range(1, len(keys)):
+            for j in range(i):
+                if min(sizes[i], sizes[j]) >= similarity * max(sizes[i], sizes[j]) and _jaccard(sets[i], sets[j]) >= similarity:
+                    found.append((keys[i], keys[j]))
+        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+    members = _with_leader(items.select("key", F.explode("bands").alias("bucket")))
     needed = members.select("key").unionByName(members.select(F.col("leader").alias("key"))).distinct()
     texts = written_copy(texts.join(needed, "key", "left_semi").groupBy("key").agg(F.first("text").alias("text")), "texts")
-    found, turn = None, 0
+    found, turn = [members.select(F.col("key").alias("a"), F.col("leader").alias("b")).limit(0)], 0
     while not members.isEmpty():
-        pairs = members.select("key", "leader").distinct()
-        compared = (pairs.join(texts, "key")
-                    .join(texts.select(F.col("key").alias("leader"), F.col("text").alias("leader_text")), "leader")
-                    .select("key", "leader", (likeness("text", "leader_text") >= similarity).alias("similar")))
-        compared = written_copy(compared, "compared")
-        links = compared.where("similar").select(F.col("key").alias("a"), F.col("leader").alias("b"))
-        found = links if found is None else found.unionByName(links)
-        rest = members.join(compared.where("NOT similar"), ["key", "leader"], "left_semi").select("key", "bucket")
+        # A text of a large group has the same leader in most of its buckets, so one comparison settles most of them.
+        common = members.groupBy("key", "leader").count().groupBy("key")
+        first = compare(common.agg(F.max_by("leader", F.struct("count", "leader")).alias("leader")))
+        linked = first.where("similar").select("key", "leader")
+        found.append(linked.select(F.col("key").alias("a"), F.col("leader").alias("b")))
+        open_rows = written_copy(_not_yet_linked(members, linked), "open")
+        untried = open_rows.select("key", "leader").distinct().join(first, ["key", "leader"], "left_anti")
+        second = compare(untried).where("similar").select("key", "leader")
+        found.append(second.select(F.col("key").alias("a"), F.col("leader").alias("b")))
+        rest = open_rows.join(second, ["key", "leader"], "left_anti").select("key", "bucket")
+        sizes = rest.groupBy("bucket").count().where("count > 1")
+        rest = written_copy(rest.join(sizes, "bucket"), "rest")
+        small = rest.where(F.col("count") <= small_bucket).join(texts, "key")
+        found.append(written_copy(small.groupBy("bucket").applyInPandas(compare_bucket, "a bigint, b bigint").distinct(), "links"))
+        large = rest.where(F.col("count") > small_bucket).select("key", "bucket")
         if turn < SPARE_VALUES:
             spare = items.select("key", F.element_at("spare", turn + 1).alias("value")).distinct()
-            rest = rest.join(spare, "key").select("key", F.xxhash64("bucket", "value").alias("bucket"))
-        members, turn = written_copy(_with_leader(rest), "buckets"), turn + 1
-    return found if found is not None else members.select(F.col("key").alias("a"), F.col("leader").alias("b"))
+            large = large.join(spare, "key").select("key", F.xxhash64("bucket", "value").alias("bucket"))
+        members, turn = _with_leader(large), turn + 1
+    return reduce(DataFrame.unionByName, found)
+
+
+def _not_yet_linked(members: DataFrame, linked: DataFrame) -> DataFrame:
+    """Rows whose text and leader are neither linked nor linked to the same text."""
+    parents = [linked.select(F.col("key").alias(side), F.col("leader").alias(f"{side}_link")) for side in ("key", "leader")]
+    both = members.join(parents[0], "key", "left").join(parents[1], "leader", "left")
+    met = ((F.col("key_link") == F.col("leader")) | (F.col("key_link") == F.col("leader_link")) | (F.col("leader_link") == F.col("key")))
+    return both.where(~F.coalesce(met, F.lit(False))).select("key", "bucket", "leader")
 
 
 def _with_leader(rows: DataFrame) -> DataFrame:
-    """The members of every bucket that holds more than one key, with the bucket's smallest key."""
-    shared = rows.groupBy("bucket").agg(F.min("key").alias("leader"), F.max("key").alias("last")).where("leader <> last")
-    return rows.join(shared.drop("last"), "bucket").where("key <> leader").select("key", "bucket", "leader").distinct()
+    """The members of every bucket that holds more than one key, with the bucket's leader."""
+    shared = rows.groupBy("bucket").agg(F.min("key").alias("least"), F.max("key").alias("most")).where("least <> most").select("bucket")
+    rows = written_copy(rows.join(shared, "bucket").distinct(), "buckets")
+    sizes = rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"))
+    known = rows.join(sizes, "bucket").groupBy("key").agg(F.sum("size").alias("company"))
+    leaders = rows.join(known, "key").groupBy("bucket").agg(F.max_by("key", F.struct("company", "key")).alias("leader"))
+    return written_copy(rows.join(leaders, "bucket").where("key <> leader").select("key", "bucket", "leader"), "members")
