@@ -70,32 +70,42 @@ def train(token: np.ndarray, cue: np.ndarray, cues: int, labels: np.ndarray, ste
     number ``token[k]``, counted through the rows, has the cue ``cue[k]``.
     """
     rows, length = labels.shape
+    # Position by position, so that each step works on whole columns: one number per stretch and state.
+    place = token % length * rows + token // length
     values = np.zeros(cues + 5)
     values[-5] = -3.0
     mean, square = np.zeros_like(values), np.zeros_like(values)
     observed = np.zeros((2, 2))
     np.add.at(observed, (labels[:, :-1].ravel(), labels[:, 1:].ravel()), 1)
+    forward, marginal = np.empty((length, rows)), np.empty((length, rows))
     for step in range(1, steps + 1):
         weights, bias, links = values[:cues], values[cues], values[cues + 1:].reshape(2, 2)
-        score = np.bincount(token, weights=weights[cue], minlength=rows * length).reshape(rows, length) + bias
+        score = np.bincount(place, weights=weights[cue], minlength=rows * length).reshape(length, rows) + bias
         lift, move = np.exp(np.clip(score, -50, 50)), np.exp(links)
-        forward, back = np.empty((length, rows, 2)), np.ones((length, rows, 2))
-        state = np.ones((rows, 2))
-        for t in range(length):
-            state = state @ move if t else state
-            state = state * np.stack([np.ones(rows), lift[:, t]], axis=1)
-            state /= state.sum(axis=1, keepdims=True)
-            forward[t] = state
+        (cc, ct), (tc, tt) = move
+        # ``forward`` holds the toxic state's share; the clean one has the rest.
+        forward[0] = lift[0] / (1 + lift[0])
+        for t in range(1, length):
+            toxic = forward[t - 1]
+            clean = 1 - toxic
+            up = (clean * ct + toxic * tt) * lift[t]
+            forward[t] = up / (clean * cc + toxic * tc + up)
         expected = np.zeros((2, 2))
+        back_clean, back_toxic = np.ones(rows), np.ones(rows)
+        marginal[-1] = forward[-1]
         for t in range(length - 1, 0, -1):
-            inner = back[t] * np.stack([np.ones(rows), lift[:, t]], axis=1)
-            pair = forward[t - 1][:, :, None] * move * inner[:, None, :]
-            expected += (pair / pair.sum(axis=(1, 2), keepdims=True)).sum(axis=0)
-            state = inner @ move.T
-            back[t - 1] = state / state.sum(axis=1, keepdims=True)
-        both = forward * back
-        miss = labels - (both[:, :, 1] / both.sum(axis=2)).T
-        slope = np.concatenate([np.bincount(cue, weights=miss.ravel()[token], minlength=cues), [miss.sum()],
+            lifted = back_toxic * lift[t]
+            from_clean, from_toxic = cc * back_clean + ct * lifted, tc * back_clean + tt * lifted
+            toxic = forward[t - 1]
+            clean = 1 - toxic
+            both = clean * from_clean + toxic * from_toxic
+            marginal[t - 1] = toxic * from_toxic / both
+            clean, toxic = clean / both, toxic / both
+            expected += move * [[clean @ back_clean, clean @ lifted], [toxic @ back_clean, toxic @ lifted]]
+            total = from_clean + from_toxic
+            back_clean, back_toxic = from_clean / total, from_toxic / total
+        miss = labels.T - marginal
+        slope = np.concatenate([np.bincount(cue, weights=miss.ravel()[place], minlength=cues), [miss.sum()],
                                 (observed - expected).ravel()]) - shrink * values
         mean = 0.9 * mean + 0.1 * slope
         square = 0.99 * square + 0.01 * slope**2
