@@ -37,11 +37,18 @@ BASE_RULES = (
     SecretRule("hex", r"[0-9a-f]{16,}"),
 )
 
-#: Published token forms of code hosts and chat services, and the header of a PEM private key.
+#: A private key from its BEGIN line to its END line.  Where END is missing it reaches to the last base64 line, of which
+#: all but the last are long.  Line breaks may have become spaces or be written as backslash and letter.
+PEM_KEY = (r"-----BEGIN (?:RSA |EC |DSA |OPENSSH )?PRIVATE KEY-----"
+           r"(?:[^-]*+(?:-(?!----)[^-]*+){0,20}+-----END [A-Z\x20]*PRIVATE KEY-----"
+           r"|(?:(?:\s|\\[nr])*+(?:Proc-Type|DEK-Info):[^\r\n\\]*+)*+"
+           r"(?:(?:\s|\\[nr])*+[A-Za-z0-9+/=]{16,}+)++(?:(?:\s|\\[nr])++[A-Za-z0-9+/=]++)?+)?+")
+
+#: Published token forms of code hosts and chat services, and PEM private keys.
 MORE_RULES = (
     SecretRule("codehost", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     SecretRule("chat", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
-    SecretRule("pem", r"-----BEGIN (RSA |EC |DSA |OPENSSH )?PRIVATE KEY-----"),
+    SecretRule("pem", PEM_KEY),
 )
 
 RULES = BASE_RULES + MORE_RULES
