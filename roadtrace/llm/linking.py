@@ -1,20 +1,19 @@
 """Link similar texts that share a band of their signatures, without forming all pairs of a bucket.
 
-Every text of a bucket is compared with one leader only, and not even with
+Every text of a bucket is compared with one leader first, and not even with
 that if both are known to be linked already.  The leader is the text that
 shares most buckets with others: among edited copies that is the original or
-one close to it, to which most of them are similar.  Of those that are
-not similar to it, few are left as a rule, and a task compares them with each
-other.  Where more are left, they are regrouped by one more signature value,
-which parts unlike texts quickly and keeps like ones together, and the same
-is done again until no bucket has two texts left.
+one close to it, to which most of them are similar.  The texts that are not
+linked to it can still be similar to any other text of the bucket.  They are
+matched by their rarest shingles: with the shingles of all texts in one
+order, two similar texts always share one among their first few.  Only pairs
+that do, and that no links join so far, are compared.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -23,13 +22,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadtrace.llm import words
+from roadtrace.llm.components import connected_components
 from roadtrace.session import ship_package, written_copy
 
 SIMILARITY = 0.8
 #: Signature values beside the bands, for regrouping.
 SPARE_VALUES = 12
-#: So many texts of a bucket are compared with each other in one task; more are regrouped first.
-SMALL_BUCKET = 500
+#: Shingles are counted by this many values of their hash, which tells the very common ones from the others.
+SLOTS = 1 << 16
 
 
 def tune_bands(similarity: float, recall: float, rows: int) -> int:
@@ -74,13 +74,12 @@ def _shingle_sets(texts: pa.Array, counted: bool, shingle_words: int = 5) -> Ite
             yield distinct, often if counted else np.ones_like(often)
 
 
-def similar_links(items: DataFrame, texts: DataFrame, counted: bool, similarity: float = SIMILARITY,
-                  small_bucket: int = SMALL_BUCKET) -> DataFrame:
-    """Links (a, b) between the keys of similar texts.
+def similar_links(items: DataFrame, texts: DataFrame, counted: bool, similarity: float = SIMILARITY) -> DataFrame:
+    """Links (a, b) between the keys of similar texts; similar texts that share a band are linked, if only through others.
 
-    ``items`` has ``key``, ``bands`` and ``spare`` (signature values), and is
-    read more than once; ``texts`` has ``key`` and ``text``.  Both may repeat a
-    key, whose text is then taken to be the same.
+    ``items`` has ``key`` and ``bands``, and is read more than once; ``texts``
+    has ``key`` and ``text``.  Both may repeat a key, whose text is then taken
+    to be the same.
     """
     ship_package(items.sparkSession)
 
@@ -93,40 +92,73 @@ def similar_links(items: DataFrame, texts: DataFrame, counted: bool, similarity:
                  .join(texts.select(F.col("key").alias("leader"), F.col("text").alias("leader_text")), "leader"))
         return written_copy(sides.select("key", "leader", (likeness("text", "leader_text") >= similarity).alias("similar")), "compared")
 
-    def compare_bucket(rows: pd.DataFrame) -> pd.DataFrame:
-        keys, sets = rows["key"].tolist(), list(_shingle_sets(pa.array(rows["text"], pa.string()), counted))
-        sizes, found = [int(often.sum()) for _, often in sets], []
-        for i in range(1, len(keys)):
-            for j in range(i):
-                if min(sizes[i], sizes[j]) >= similarity * max(sizes[i], sizes[j]) and _jaccard(sets[i], sets[j]) >= similarity:
-                    found.append((keys[i], keys[j]))
-        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
-
     members = _with_leader(items.select("key", F.explode("bands").alias("bucket")))
     needed = members.select("key").unionByName(members.select(F.col("leader").alias("key"))).distinct()
     texts = written_copy(texts.join(needed, "key", "left_semi").groupBy("key").agg(F.first("text").alias("text")), "texts")
-    found, turn = [members.select(F.col("key").alias("a"), F.col("leader").alias("b")).limit(0)], 0
-    while not members.isEmpty():
-        # A text of a large group has the same leader in most of its buckets, so one comparison settles most of them.
-        common = members.groupBy("key", "leader").count().groupBy("key")
-        first = compare(common.agg(F.max_by("leader", F.struct("count", "leader")).alias("leader")))
-        linked = first.where("similar").select("key", "leader")
-        found.append(linked.select(F.col("key").alias("a"), F.col("leader").alias("b")))
-        open_rows = written_copy(_not_yet_linked(members, linked), "open")
-        untried = open_rows.select("key", "leader").distinct().join(first, ["key", "leader"], "left_anti")
-        second = compare(untried).where("similar").select("key", "leader")
-        found.append(second.select(F.col("key").alias("a"), F.col("leader").alias("b")))
-        rest = open_rows.join(second, ["key", "leader"], "left_anti").select("key", "bucket")
-        sizes = rest.groupBy("bucket").count().where("count > 1")
-        rest = written_copy(rest.join(sizes, "bucket"), "rest")
-        small = rest.where(F.col("count") <= small_bucket).join(texts, "key")
-        found.append(written_copy(small.groupBy("bucket").applyInPandas(compare_bucket, "a bigint, b bigint").distinct(), "links"))
-        large = rest.where(F.col("count") > small_bucket).select("key", "bucket")
-        if turn < SPARE_VALUES:
-            spare = items.select("key", F.element_at("spare", turn + 1).alias("value")).distinct()
-            large = large.join(spare, "key").select("key", F.xxhash64("bucket", "value").alias("bucket"))
-        members, turn = _with_leader(large), turn + 1
-    return reduce(DataFrame.unionByName, found)
+    # A text of a large group has the same leader in most of its buckets, so one comparison settles most of them.
+    common = members.groupBy("key", "leader").count().groupBy("key")
+    first = compare(common.agg(F.max_by("leader", F.struct("count", "leader")).alias("leader")))
+    linked = first.where("similar").select("key", "leader")
+    open_rows = written_copy(_not_yet_linked(members, linked), "open")
+    untried = open_rows.select("key", "leader").distinct().join(first, ["key", "leader"], "left_anti")
+    second = compare(untried).where("similar").select("key", "leader")
+    links = linked.unionByName(second).select(F.col("key").alias("a"), F.col("leader").alias("b"))
+    rest = written_copy(open_rows.join(second, ["key", "leader"], "left_anti").select("key", "bucket"), "rest")
+    if rest.isEmpty():
+        return links
+    company = members.join(rest.select("bucket").distinct(), "bucket", "left_semi")
+    company = company.select("key").unionByName(company.select(F.col("leader").alias("key"))).distinct()
+    company = (company.join(rest.select("key", F.lit(True).alias("alone")).distinct(), "key", "left")
+               .join(connected_components(links).withColumnRenamed("node", "key"), "key", "left")
+               .select("key", F.coalesce("alone", F.lit(False)).alias("alone"), F.coalesce("component", "key").alias("component")))
+    found = compare(_candidates(company.join(texts, "key"), counted, similarity))
+    return links.unionByName(found.where("similar").select(F.col("key").alias("a"), F.col("leader").alias("b")))
+
+
+def _numbered_shingles(texts: pa.Array, counted: bool) -> Iterator[np.ndarray]:
+    """Per text its shingles as a set, in which the repeats of a shingle, if they count, are different ones."""
+    for distinct, often in _shingle_sets(texts, counted):
+        repeat = np.arange(often.sum()) - np.repeat(np.cumsum(often) - often, often)
+        yield words.mix(np.repeat(distinct, often) + words.mix(repeat.astype(np.uint64)))
+
+
+def _candidates(texts: DataFrame, counted: bool, similarity: float) -> DataFrame:
+    """Pairs (key, leader) of ``texts`` of different components, one of them ``alone``, that can be similar.  None that is gets lost.
+
+    Of two texts with m and n shingles, similar ones have (m + n) * s / (1 + s)
+    in common.  So the first one they share, in any order that is the same for
+    all texts, has at least as many behind it in both, itself included.
+    The rarest come first, to make chance matches few.
+    """
+    def count_slots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(SLOTS, dtype=np.int64)
+        for batch in batches:
+            for shingles in _numbered_shingles(pa.Array.from_pandas(batch["text"], type=pa.string()), counted):
+                np.add.at(total, shingles % np.uint64(SLOTS), 1)
+        yield pd.DataFrame({"slot": np.flatnonzero(total), "count": total[total > 0]})
+
+    texts = written_copy(texts, "company")
+    counts = texts.select("text").mapInPandas(count_slots, "slot int, count bigint").groupBy("slot").agg(F.sum("count").alias("count")).toPandas()
+    frequency = np.zeros(SLOTS, dtype=np.int64)
+    frequency[counts["slot"]] = counts["count"]
+
+    @F.pandas_udf("struct<size:int,shingles:array<bigint>>")
+    def rarest(column: pd.Series) -> pd.DataFrame:
+        sizes, chosen = [], []
+        for shingles in _numbered_shingles(pa.Array.from_pandas(column, type=pa.string()), counted):
+            order = np.lexsort((shingles, frequency[shingles % np.uint64(SLOTS)]))
+            sizes.append(len(shingles))
+            chosen.append(shingles[order[:len(shingles) - math.ceil(similarity * len(shingles) - 1e-6) + 1]].view(np.int64))
+        return pd.DataFrame({"size": sizes, "shingles": chosen})
+
+    parts = texts.select("key", "alone", "component", rarest("text").alias("rarest"))
+    parts = written_copy(parts.select("key", "alone", "component", "rarest.size", F.posexplode("rarest.shingles").alias("place", "shingle"))
+                         .withColumn("left", F.col("size") - F.col("place")), "rarest")
+    a, b = parts.where("alone").alias("a"), parts.alias("b")
+    fits = F.least("a.left", "b.left") >= (F.col("a.size") + F.col("b.size")) * (similarity / (1 + similarity)) - 1e-6
+    once = ~F.col("b.alone") | (F.col("b.key") < F.col("a.key"))
+    pairs = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.component") != F.col("b.component")) & once & fits)
+    return pairs.select(F.col("a.key").alias("key"), F.col("b.key").alias("leader")).distinct()
 
 
 def _not_yet_linked(members: DataFrame, linked: DataFrame) -> DataFrame:
