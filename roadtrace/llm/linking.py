@@ -26,8 +26,6 @@ from roadtrace.llm.components import connected_components
 from roadtrace.session import ship_package, written_copy
 
 SIMILARITY = 0.8
-#: Signature values beside the bands, for regrouping.
-SPARE_VALUES = 12
 #: Shingles are counted by this many values of their hash, which tells the very common ones from the others.
 SLOTS = 1 << 16
 

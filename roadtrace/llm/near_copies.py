@@ -24,7 +24,7 @@ from roadtrace.session import ship_package, written_copy
 BAND_ROWS = 6
 RECALL = 0.998
 BANDS = linking.tune_bands(linking.SIMILARITY, RECALL, BAND_ROWS)
-VALUES = BANDS * BAND_ROWS + linking.SPARE_VALUES
+VALUES = BANDS * BAND_ROWS
 
 
 def _earliest_points(signature: np.ndarray, text: np.ndarray, shingle: np.ndarray, weight: np.ndarray, until: np.ndarray) -> None:
@@ -89,18 +89,17 @@ def _classify(docs: DataFrame, id: str, text: str, similarity: float) -> DataFra
     whole = F.coalesce(F.col(f"`{text}`"), F.lit(""))
     rows = docs.select(F.col(f"`{id}`").alias("row_id"), whole.alias("text"), F.xxhash64(whole).alias("key"))
 
-    def sign(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def sign(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
-            bands, spare = [], []
+            bands = []
             for signature in bag_signatures(pa.Array.from_pandas(batch, type=pa.string())):
                 blank = ~signature.any(axis=1)
                 hashed = linking.band_hashes(signature, BANDS, BAND_ROWS)
                 bands += [[] if b else h for b, h in zip(blank, hashed)]
-                spare += list(signature[:, -linking.SPARE_VALUES:].view(np.int64))
-            yield pd.DataFrame({"bands": bands, "spare": spare})
+            yield pd.Series(bands, dtype=object)
 
-    signed = F.pandas_udf(sign, "struct<bands:array<bigint>,spare:array<bigint>>")
-    items = written_copy(rows.select("row_id", "key", signed("text").alias("signed")).select("row_id", "key", "signed.*"), "signatures")
+    signed = F.pandas_udf(sign, "array<bigint>")
+    items = written_copy(rows.select("row_id", "key", signed("text").alias("bands")), "signatures")
     links = linking.similar_links(items, rows.select("key", "text"), counted=True, similarity=similarity)
     return (items.select("row_id", "key").join(connected_components(links), F.col("key") == F.col("node"), "left")
             .select("row_id", "key", F.coalesce("component", "key").alias("component")))
