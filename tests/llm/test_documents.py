@@ -30,6 +30,23 @@ def test_shards_hold_every_row_once(spark, tmp_path):
     assert sharding.write_shards(docs.limit(0), str(tmp_path / "c"), 4).count() == 0
 
 
+def test_rows_of_one_key_are_spread_over_tasks(spark, tmp_path):
+    """Rows of one key with texts of their own, and rows equal in all columns."""
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        for name, texts in {"own": [prose(n, 40) for n in range(400)], "equal": [prose(1, 40)] * 400, "none": [None] * 399 + [prose(1, 4000)]}.items():
+            docs = spark.createDataFrame([(None, text) for text in texts], "doc_id bigint, text string")
+            shards = sharding.write_shards(docs, str(tmp_path / name), 4, bucket_bytes=2048)
+            assert Counter(r.text for r in shards.collect()) == Counter(texts)
+            assert set(Counter(r.shard for r in shards.collect()).values()) == {100}
+            tasks = {file.name.split("-")[1] for file in (tmp_path / name).glob("shard=*/part-*")}
+            assert len(tasks) > 4
+    finally:
+        spark.conf.set(setting, before)
+
+
 def test_mix_meets_its_targets(spark):
     rows = [(n, "abcde"[n % 5] if n % 11 else None, (n * 37) % 50) for n in range(3000)]
     docs = spark.createDataFrame(rows, "doc_id bigint, source string, size int")
