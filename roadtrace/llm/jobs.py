@@ -9,11 +9,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadtrace.llm import bpe, fingerprints, mixing, near_copies, neighbours, passages, quality, secret_scan, sharding, toxicity, url_filter
+from roadtrace.llm import bpe, collocations, fingerprints, mixing, near_copies, neighbours, passages, quality, secret_scan, sharding, toxicity, url_filter
 from roadtrace.llm.constants import constant_rows
 from roadtrace.session import cut_lineage, work_folder
 
 SHARDS = 8
+PHRASES_PER_LANGUAGE = 2000
 
 URL_RULES = (
     ("net/", "block"),
@@ -137,3 +138,9 @@ def find_near_copies(spark: SparkSession, folder: str) -> DataFrame:
 def find_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every line that repeats in another document, and whether it would be removed."""
     return passages.find_repeated_passages(_table(spark, folder, "documents"))
+
+
+def mine_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The strongest phrases of two or three words in every language."""
+    found = collocations.find_collocations(_table(spark, folder, "documents"), PHRASES_PER_LANGUAGE)
+    return found.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
