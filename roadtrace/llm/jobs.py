@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadtrace.llm import bpe, collocations, fingerprints, mixing, near_copies, neighbours, passages, quality, secret_scan, sharding, toxicity, url_filter
+from roadtrace.llm import bpe, collocations, fingerprints, main_text, mixing, near_copies, neighbours, passages, quality, secret_scan, sharding, toxicity, url_filter
 from roadtrace.llm.constants import constant_rows
 from roadtrace.session import cut_lineage, work_folder
 
@@ -144,3 +144,9 @@ def mine_collocations(spark: SparkSession, folder: str) -> DataFrame:
     """The strongest phrases of two or three words in every language."""
     found = collocations.find_collocations(_table(spark, folder, "documents"), PHRASES_PER_LANGUAGE)
     return found.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+
+
+def extract_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    found = main_text.extract_text(_table(spark, folder, "pages").select("page_id", "url", "html"))
+    return found.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
