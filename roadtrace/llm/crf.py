@@ -12,7 +12,9 @@ from dataclasses import dataclass
 
 import numpy as np
 
-LONGEST_GAP = 64
+# Powers of the plain step are tabled until one more token changes no share by more than this.
+SETTLED = 1e-13
+MOST_POWERS = 1 << 20
 
 
 @dataclass
@@ -26,10 +28,9 @@ class ChainModel:
     def __post_init__(self):
         plain = np.exp(self.links) * np.array([1.0, np.exp(self.bias)])
         powers = [np.eye(2)]
-        for _ in range(LONGEST_GAP):
+        while len(powers) < 3 or len(powers) < MOST_POWERS and np.abs(powers[-1] - powers[-2]).max() > SETTLED:
             step = powers[-1] @ plain
             powers.append(step / step.sum())
-        # Beyond this length a power no longer changes but for its scale.
         self.gaps = [tuple(p.ravel().tolist()) for p in powers]
         self.steps = tuple(np.exp(self.links).ravel().tolist())
 
@@ -40,18 +41,23 @@ class ChainModel:
         """
         cc, ct, tc, tt = self.steps
         lift = [float(np.exp(min(self.bias + s, 50.0))) for s in scores]
-        clean, toxic, before, forward = 1.0, 1.0, -1, []
+        last = len(self.gaps) - 1
+        # The first token follows nothing, so it has its own score only.
+        clean, toxic, before, forward = 1.0, float(np.exp(self.bias)), 0, []
         for place, up in zip(places, lift):
-            a, b, c, d = self.gaps[min(place - before - 1, LONGEST_GAP)]
-            clean, toxic = clean * a + toxic * c, clean * b + toxic * d
-            clean, toxic = clean * cc + toxic * tc, (clean * ct + toxic * tt) * up
+            if place == 0:
+                clean, toxic = 1.0, up
+            else:
+                a, b, c, d = self.gaps[min(place - before - 1, last)]
+                clean, toxic = clean * a + toxic * c, clean * b + toxic * d
+                clean, toxic = clean * cc + toxic * tc, (clean * ct + toxic * tt) * up
             total = clean + toxic
             clean, toxic, before = clean / total, toxic / total, place
             forward.append((clean, toxic))
         out = [0.0] * len(places)
         clean, toxic, after = 1.0, 1.0, length
         for i in range(len(places) - 1, -1, -1):
-            a, b, c, d = self.gaps[min(after - places[i] - 1, LONGEST_GAP)]
+            a, b, c, d = self.gaps[min(after - places[i] - 1, last)]
             clean, toxic = a * clean + b * toxic, c * clean + d * toxic
             x, y = forward[i][0] * clean, forward[i][1] * toxic
             out[i] = y / (x + y)

@@ -25,14 +25,15 @@ from roadtrace.session import ship_package
 #: The classifier is fitted on so many labelled documents of either class at most, none longer than this.
 SAMPLE_PER_CLASS = 2000
 SAMPLE_CHARS = 20_000
+#: Bounds of the fit on that sample: the strongest cues, and stretches of tokens drawn at random.
+MOST_CUES = 5000
+MOST_STRETCHES = 20_000
 
 PREFIX_BYTES = (4, 5, 6, 8)
 LEAST_DOCUMENTS = 3
 CUE_RATIO = 5.0
 LABEL_RATIO = 20.0
-MOST_CUES = 5000
 STRETCH = 32
-MOST_STRETCHES = 20_000
 
 _BREAKS = np.ones(256, dtype=bool)
 _BREAKS[128:] = False
@@ -82,6 +83,8 @@ class ToxicityModel:
             tokens = np.flatnonzero(hit.any(axis=1))
             scores = np.where(hit[tokens], self.chain.weights[at[tokens]], 0.0).sum(axis=1) if len(tokens) else np.zeros(0)
             edges = np.searchsorted(tokens, first)
+            # Code points before each byte: bytes that continue one do not count.
+            letters = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)]) if len(tokens) else None
             for i in range(len(offsets) - 1):
                 own = tokens[edges[i]:edges[i + 1]]
                 count = int(first[i + 1] - first[i])
@@ -89,12 +92,9 @@ class ToxicityModel:
                     yield 0.0, count, []
                     continue
                 toxic = self.chain.marginals((own - first[i]).tolist(), scores[edges[i]:edges[i + 1]].tolist(), count)
-                spans = []
-                for token, chance in zip(own.tolist(), toxic):
-                    if chance >= 0.5:
-                        begin = len(data[offsets[i]:starts[token]].tobytes().decode())
-                        spans.append((begin, begin + len(data[starts[token]:ends[token]].tobytes().decode())))
-                yield sum(toxic), count, spans
+                tagged = own[np.asarray(toxic) >= 0.5]
+                before = letters[offsets[i]]
+                yield sum(toxic), count, list(zip((letters[starts[tagged]] - before).tolist(), (letters[ends[tagged]] - before).tolist()))
 
     def score(self, expected: float, count: int) -> float:
         return float(1 / (1 + np.exp(-_summary(np.array([expected]), np.array([count])) @ self.scale))[0])
@@ -104,51 +104,72 @@ def _summary(expected: np.ndarray, count: np.ndarray) -> np.ndarray:
     return np.stack([np.ones(len(expected)), np.minimum(expected, 3.0), np.log1p(expected), np.log1p(expected) / np.log(count + 10)], axis=1)
 
 
-def _fit_chain(texts: pa.Array, toxic: np.ndarray) -> tuple[np.ndarray, ChainModel]:
-    """The cues that set toxic documents apart, and the chain trained on the tokens they label."""
-    parts = []
-    for first_text, data, offsets in words.text_slices(texts):
+def _document_features(texts: pa.Array) -> Iterator[np.ndarray]:
+    """The features of some documents at a time, each once per document."""
+    for _, data, offsets in words.text_slices(texts):
         rows, _, _, first = token_features(data, offsets)
-        parts.append((rows, first_text + np.repeat(np.arange(len(offsets) - 1), np.diff(first))))
-    rows = np.concatenate([p[0] for p in parts])
-    text = np.concatenate([p[1] for p in parts])
-    found = {}
-    for label in (True, False):
-        own = np.flatnonzero(toxic[text] == label)
-        seen = [np.zeros(0, np.uint64)]
-        for low in range(0, len(own), 1 << 18):
-            block = own[low:low + (1 << 18)]
-            # Each feature counts once per document; a document cut by two blocks may count twice.
-            pairs = np.stack([np.repeat(text[block].astype(np.uint64), rows.shape[1]), rows[block].ravel()], axis=1)
-            pairs = pairs[pairs[:, 1] != 0]
-            marked = words.mix(pairs[:, 0]) ^ pairs[:, 1]
-            seen.append(pairs[np.unique(marked, return_index=True)[1], 1])
-        found[label] = np.unique(np.concatenate(seen), return_counts=True)
-    cues, often = found[True]
-    others, rest = found[False]
-    keep = often >= LEAST_DOCUMENTS
-    cues, often = cues[keep], often[keep]
-    at = np.minimum(np.searchsorted(others, cues), max(len(others) - 1, 0))
-    seldom = np.where(others[at] == cues, rest[at], 0) if len(others) else np.zeros(len(cues))
+        text = np.repeat(np.arange(len(offsets) - 1, dtype=np.uint64), np.diff(first))
+        marked = words.mix(np.repeat(text, rows.shape[1])) ^ rows.ravel()
+        found = rows.ravel()[np.unique(marked, return_index=True)[1]]
+        yield found[found != 0]
+
+
+def _find_cues(texts: pa.Array, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The features that set toxic documents apart, in order, and how much more common they are there."""
+    cues, often = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    for found in _document_features(texts.filter(pa.array(toxic))):
+        cues, place = np.unique(np.concatenate([cues, found]), return_inverse=True)
+        often = np.bincount(place, weights=np.concatenate([often, np.ones(len(found))]), minlength=len(cues))
+    cues, often = cues[often >= LEAST_DOCUMENTS], often[often >= LEAST_DOCUMENTS]
+    if not len(cues):
+        return cues, often
+    seldom = np.zeros(len(cues))
+    for found in _document_features(texts.filter(pa.array(~toxic))):
+        at = np.minimum(np.searchsorted(cues, found), len(cues) - 1)
+        seldom += np.bincount(at[cues[at] == found], minlength=len(cues))
     ratio = (often + 0.5) / (toxic.sum() + 1) / ((seldom + 0.5) / ((~toxic).sum() + 1))
     strong = np.flatnonzero(ratio >= CUE_RATIO)
     strong = np.sort(strong[np.argsort(-often[strong] * np.log(ratio[strong]), kind="stable")[:MOST_CUES]])
-    cues, ratio = cues[strong], ratio[strong]
+    return cues[strong], ratio[strong]
+
+
+def _fit_chain(texts: pa.Array, toxic: np.ndarray) -> tuple[np.ndarray, ChainModel]:
+    """The cues that set toxic documents apart, and the chain trained on the tokens they label.
+
+    Of all tokens only those with a cue are held.
+    """
+    cues, ratio = _find_cues(texts, toxic)
     if not len(cues):
         return cues, ChainModel(-5.0, np.zeros((2, 2)), np.zeros(0))
-
-    at = np.minimum(np.searchsorted(cues, rows), len(cues) - 1)
-    hit = cues[at] == rows
-    labels = (np.where(hit, ratio[at], 0.0).max(axis=1) >= LABEL_RATIO) & toxic[text]
-    count = len(rows) // STRETCH
-    used = hit[:count * STRETCH].any(axis=1).reshape(count, STRETCH).any(axis=1)
+    tokens, found, labelled, total = [], [], [], 0
+    for first_text, data, offsets in words.text_slices(texts):
+        rows, _, _, first = token_features(data, offsets)
+        at = np.minimum(np.searchsorted(cues, rows), len(cues) - 1)
+        token, column = np.nonzero(cues[at] == rows)
+        cue = at[token, column]
+        own = toxic[first_text + np.searchsorted(first, token, side="right") - 1]
+        tokens.append(total + token)
+        found.append(cue)
+        labelled.append(total + token[own & (ratio[cue] >= LABEL_RATIO)])
+        total += len(rows)
+    token, cue, labelled = np.concatenate(tokens), np.concatenate(found), np.concatenate(labelled)
+    used = np.zeros(total // STRETCH + 1, dtype=bool)
+    used[token // STRETCH] = True
+    used = used[:-1]
     random = np.random.default_rng(5)
-    plain = np.flatnonzero(~used)
-    chosen = np.concatenate([np.flatnonzero(used), random.permutation(plain)[:used.sum()]])
+    chosen = np.concatenate([np.flatnonzero(used), random.permutation(np.flatnonzero(~used))[:used.sum()]])
     chosen = np.sort(random.permutation(chosen)[:MOST_STRETCHES])
-    tokens = (chosen[:, None] * STRETCH + np.arange(STRETCH)).ravel()
-    token, column = np.nonzero(hit[tokens])
-    return cues, train(token, at[tokens][token, column], len(cues), labels[tokens].reshape(-1, STRETCH).astype(np.int64))
+
+    def places(token: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which tokens lie in chosen stretches, and where."""
+        row = np.minimum(np.searchsorted(chosen, token // STRETCH), len(chosen) - 1)
+        inside = chosen[row] == token // STRETCH
+        return inside, (row * STRETCH + token % STRETCH)[inside]
+
+    labels = np.zeros(len(chosen) * STRETCH, dtype=np.int64)
+    labels[places(labelled)[1]] = 1
+    inside, place = places(token)
+    return cues, train(place, cue[inside], len(cues), labels.reshape(-1, STRETCH))
 
 
 def fit_model(texts: pa.Array, toxic: np.ndarray, share_toxic: float) -> ToxicityModel:
@@ -178,7 +199,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text:
     """Fit a model on a bounded sample of the labelled documents.
 
     Of each class at most ``per_class`` documents are taken, chosen by a hash
-    of their id, and none longer than ``most_chars``.  Labels other than 0 and 1
+    of their id, and none longer than ``most_chars``; of what they hold the fit
+    uses :data:`MOST_CUES` cues and :data:`MOST_STRETCHES` stretches.  Labels other than 0 and 1
     and documents without text are left out.  Without documents of both
     classes the model gives every document the same score.
     """

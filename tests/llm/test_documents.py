@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import os
 import random
 from collections import Counter
@@ -15,6 +16,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from roadtrace.llm import bpe, fingerprints, jobs, mixing, quality, sharding, toxicity
+from roadtrace.llm.crf import ChainModel
 from tests.llm.plain import odd_documents, prose, shingles, words
 
 
@@ -135,6 +137,31 @@ def test_toxic_words_are_learned_and_found(spark):
     assert {r.toxicity.score < 0.5 for r in toxicity.score_toxicity(docs.limit(3), blank).collect()} == {True}
 
 
+def test_marginals_equal_the_sum_over_all_taggings():
+    rng = np.random.default_rng(4)
+    for length in (1, 2, 3, 7):
+        for _ in range(20):
+            model = ChainModel(float(rng.normal()), rng.normal(size=(2, 2)), np.zeros(0))
+            places = np.flatnonzero(rng.random(length) < 0.6)
+            scores = rng.normal(size=len(places))
+            own = np.full(length, model.bias)
+            own[places] += scores
+            share, total = np.zeros(length), 0.0
+            for tags in itertools.product((0, 1), repeat=length):
+                weight = np.exp(own @ tags + sum(model.links[a, b] for a, b in zip(tags, tags[1:])))
+                share, total = share + weight * np.array(tags), total + weight
+            assert np.allclose(model.marginals(places.tolist(), scores.tolist(), length), (share / total)[places])
+
+
+def test_long_toxic_text_is_tagged_in_linear_time():
+    """Made-up insults; the spans count code points."""
+    text = "é Blockhead " * 400_000
+    cue = toxicity.token_features(np.frombuffer(b"blockhead", np.uint8), np.array([0, 9]))[0][0, :1]
+    model = toxicity.ToxicityModel(cue, ChainModel(-5.0, np.zeros((2, 2)), np.array([12.0])), np.zeros(4))
+    expected, count, spans = next(model.tag(pa.array([text])))
+    assert count == 800_000 and len(spans) == 400_000 and spans[-1] == (len(text) - 10, len(text) - 1)
+
+
 @pytest.fixture(scope="module")
 def tokenizer_json():
     return bpe.read_tokenizer()
