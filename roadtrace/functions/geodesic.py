@@ -142,3 +142,58 @@ def _by_bisection(su1: Column, cu1: Column, su2: Column, cu2: Column, turn: Colu
                            lambda state: follow(e, (state["low"] + state["high"]) / 2)["metres"])
 
     return _with(ends, search)
+
+
+def geodesic_m(lat1: np.ndarray, lon1: np.ndarray, lat2: np.ndarray, lon2: np.ndarray) -> np.ndarray:
+    """Metres between positions in degrees, for arrays inside a task; the same two methods as :func:`with_geodesic_m`."""
+    u1, u2 = (np.arctan((1 - WGS84_F) * np.tan(np.radians(lat))) for lat in (lat1, lat2))
+    turn = (lon2 - lon1) / 360.0
+    angle = (turn - np.rint(turn)) * 2 * math.pi
+    s1, c1, s2, c2 = np.sin(u1), np.cos(u1), np.sin(u2), np.cos(u2)
+    lam, before = angle, np.full_like(angle, np.inf)
+    for step in range(ITERATIONS + 1):
+        sin_s = np.hypot(c2 * np.sin(lam), c1 * s2 - s1 * c2 * np.cos(lam))
+        cos_s = s1 * s2 + c1 * c2 * np.cos(lam)
+        sigma = np.arctan2(sin_s, cos_s)
+        sin_a = np.divide(c1 * c2 * np.sin(lam), sin_s, out=np.zeros_like(sin_s), where=sin_s != 0)
+        cos2_a = 1 - sin_a**2
+        middle = np.divide(cos_s * cos2_a - 2 * s1 * s2, cos2_a, out=np.zeros_like(sin_s), where=cos2_a != 0)
+        if step == ITERATIONS:
+            break
+        c = WGS84_F / 16 * cos2_a * (4 + WGS84_F * (4 - 3 * cos2_a))
+        before, lam = lam, angle + (1 - c) * WGS84_F * sin_a * (sigma + c * sin_s * (middle + c * cos_s * (2 * middle**2 - 1)))
+    u = cos2_a * (WGS84_A**2 / WGS84_B**2 - 1)
+    a = 1 + u / 16384 * (4096 + u * (-768 + u * (320 - 175 * u)))
+    b = u / 1024 * (256 + u * (-128 + u * (74 - 47 * u)))
+    bend = b * sin_s * (middle + b / 4 * (cos_s * (2 * middle**2 - 1) - b / 6 * middle * (4 * sin_s**2 - 3) * (4 * middle**2 - 3)))
+    metres = np.where((sin_s == 0) & (cos_s > 0), 0.0, WGS84_B * a * (sigma - bend))
+    far = np.flatnonzero(~((np.abs(lam - before) <= CONVERGENCE_RAD) & (np.abs(lam) <= math.pi)))
+    if len(far):
+        metres[far] = _bisected_m(s1[far], c1[far], s2[far], c2[far], np.abs(angle[far]))
+    return metres
+
+
+def _bisected_m(s1: np.ndarray, c1: np.ndarray, s2: np.ndarray, c2: np.ndarray, turn: np.ndarray) -> np.ndarray:
+    """:func:`_by_bisection` for arrays."""
+    swap = np.abs(s1) < np.abs(s2)
+    far, near = np.where(swap, s2, s1), np.where(swap, s1, s2)
+    far_cos, near_cos = np.where(swap, c2, c1), np.where(swap, c1, c2)
+    near, far = np.where(far > 0, -near, near), -np.abs(far)
+    nodes, weights = (x[:, None] for x in np.polynomial.legendre.leggauss(16))
+
+    def follow(azimuth: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        across, along = np.sin(azimuth) * far_cos, np.cos(azimuth) * far_cos
+        start = -np.arctan2(-far, along)
+        end = np.arctan2(near, np.sqrt(np.maximum(0.0, along**2 + near_cos**2 - far_cos**2)))
+        half = (end - start) / 2
+        root = np.sqrt(1 + (WGS84_A**2 / WGS84_B**2 - 1) * (1 - across**2) * np.sin((end + start) / 2 + half * nodes) ** 2)
+        bend = (weights * (2 - WGS84_F) / (1 + (1 - WGS84_F) * root)).sum(axis=0)
+        longitude = np.arctan2(across * np.sin(end), np.cos(end)) - np.arctan2(across * np.sin(start), np.cos(start))
+        return longitude - WGS84_F * across * half * bend, WGS84_B * half * (weights * root).sum(axis=0)
+
+    low, high = np.zeros_like(turn), np.full_like(turn, math.pi)
+    for _ in range(52):
+        middle = (low + high) / 2
+        short = follow(middle)[0] < turn
+        low, high = np.where(short, middle, low), np.where(short, high, middle)
+    return follow((low + high) / 2)[1]

@@ -13,14 +13,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadtrace.operators.cleaning import DEVICE_KEYS, TRIP_KEYS
-from roadtrace.plans.tracks import append_to_spool, assign_trips_to_points, captured_points
+from roadtrace.operators.cleaning import TRIP_KEYS
+from roadtrace.plans.tracks import append_to_spool, captured_points
 from roadtrace.schemas import (
     FIX_REPORTS, LIVE_POSITIONS, MESSAGES, SPOOL_MESSAGES, SPOOL_RECORDS, TOP_SPEED, TRIP_LINES, TRIPS,
 )
 from roadtrace.session import work_folder
 from roadtrace.sources.tables import read_if_present
-from roadtrace.streaming import ingest, spool_drain, stateful, views
+from roadtrace.streaming import ingest, spool_drain, stateful, trip_tree, views
 from roadtrace.streaming.runner import drain, file_stream, read_batches, read_latest_batch, table_glob
 
 
@@ -115,14 +115,14 @@ def stream_clean_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_assign_trips_run(spark: SparkSession, source: str, folders: StreamFolders,
                             max_files_per_trigger: int | None = None) -> DataFrame:
-    """Keep each device's clean points up to date from a stream of raw reports; returns them split into trips.
+    """Keep each device's clean points and their trips up to date from a stream of raw reports.
 
-    A late point can move every later standstill check of its device, so the
-    checks are placed when the result is read, by the same parallel fold as in
-    the batch job.
+    A late point can move every later standstill check of its device.  The
+    stream's state holds a tree of track summaries, so that such a point costs
+    the work on its own stretch and the path above it.
     """
-    points = stream_clean_reports_run(spark, source, folders, DEVICE_KEYS, max_files_per_trigger)
-    return assign_trips_to_points(points)
+    trip_tree.track_trips(file_stream(spark, source, FIX_REPORTS, max_files_per_trigger), folders.root)
+    return trip_tree.tracked_points(spark, folders.root).select("user_id", "seq", "trip_no", "trip_id")
 
 
 def stream_assign_trips(spark: SparkSession, folder: str) -> DataFrame:
@@ -130,6 +130,18 @@ def stream_assign_trips(spark: SparkSession, folder: str) -> DataFrame:
     return stream_assign_trips_run(spark, table_glob(folder, "fix_reports"), StreamFolders.new(spark, "trips"))
 
 
+def live_trips_run(spark: SparkSession, source: str, folders: StreamFolders,
+                   max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep the board of current trips up to date from the raw reports under ``source``."""
+    trip_tree.track_trips(file_stream(spark, source, FIX_REPORTS, max_files_per_trigger), folders.root)
+    return trip_tree.live_board(spark, folders.root)
+
+
+def live_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """The trip each vehicle is on: since when, how far it went, where it is and whether it moves."""
+    return live_trips_run(spark, table_glob(folder, "fix_reports"), StreamFolders.new(spark, "live-trips"))
+
+
 def live_positions_run(spark: SparkSession, source: str, folders: StreamFolders,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep each vehicle's latest position from the messages landed under ``source``."""
@@ -149,7 +161,7 @@ def deliver_reports_run(spark: SparkSession, folder: str, root: str) -> DataFram
     anywhere and run again.
     """
     spool, queue, table = f"{root}/spool", StreamFolders(f"{root}/queue"), StreamFolders(f"{root}/table")
-    append_to_spool(captured_points(spark, folder), spool)
+    append_to_spool(captured_points(spark, folder, f"{root}/capture"), spool)
     drain_spool_to_queue_run(spark, spool, queue)
     landed = file_stream(spark, queue.output, SPOOL_MESSAGES).select(
         F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"), F.lit("points").alias("topic"),

@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from roadtrace.operators import movement
 from roadtrace.operators.cleaning import clean_reports_by_device
 from roadtrace.operators.delivery import batch_points, spool_append
-from roadtrace.schemas import CAPTURED_POINTS, SPOOL_RECORDS
+from roadtrace.schemas import CAPTURED_POINTS, FIX_REPORTS, PUBLISHED_POINTS, SPOOL_RECORDS
 from roadtrace.session import work_folder, written_copy
 from roadtrace.sources.tables import read_if_present, read_table
 from roadtrace.sources.wire import points_to_messages
+from roadtrace.streaming import trip_tree
+from roadtrace.streaming.runner import file_stream, table_glob
 
 
 def clean_device_points(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,10 +74,22 @@ def parking_report(spark: SparkSession, folder: str) -> DataFrame:
     return movement.parkings(written_copy(points_movement(clean_device_points(spark, folder)), "movement"))
 
 
-def captured_points(spark: SparkSession, folder: str) -> DataFrame:
-    """Every clean point with its trip and its queue message."""
-    messages = points_to_messages(split_trips(clean_device_points(spark, folder)))
-    return messages.select(CAPTURED_POINTS.fieldNames())
+def captured_points(spark: SparkSession, folder: str, progress: str) -> DataFrame:
+    """Every clean point with its trip and its queue message.
+
+    ``progress`` names the folder that keeps what earlier runs found.  A run
+    reads only report files that are new there, and cleans only the stretches
+    of a device's track that they touch.
+    """
+    trip_tree.track_trips(file_stream(spark, table_glob(folder, "fix_reports"), FIX_REPORTS), progress)
+    return points_to_messages(trip_tree.tracked_points(spark, progress)).select(CAPTURED_POINTS.fieldNames())
+
+
+def newest_messages(published: DataFrame) -> DataFrame:
+    """The message that counts for each point: the one of the latest run that published it."""
+    rest = [name for name in CAPTURED_POINTS.fieldNames() if name not in ("user_id", "seq")]
+    newest = published.groupBy("user_id", "seq").agg(F.max_by(F.struct(*rest, "withdrawn"), "run").alias("newest"))
+    return newest.where("NOT newest.withdrawn").select("user_id", "seq", *[f"newest.{name}" for name in rest]).select(CAPTURED_POINTS.fieldNames())
 
 
 def capture_reports_to_queue(spark: SparkSession, folder: str, spool_output: str | None = None,
@@ -84,16 +98,21 @@ def capture_reports_to_queue(spark: SparkSession, folder: str, spool_output: str
 
     Clean reports per device, split tracks into trips at still standstill
     checks, publish one keyed JSON message per point to the queue folder, and
-    append complete upload batches of 11 points to the spool.  Points that
-    the outputs hold already are left out, so a run that was cut off, or is
-    repeated with more reports, adds just what is missing.  Returns all
-    published messages.
+    append complete upload batches of 11 points to the spool.  A further run
+    publishes what is new and what late reports have changed: points of another
+    trip once more, and points that turn out to repeat the one before as
+    withdrawn.  Returns the message that counts for each point.
     """
     queue = queue_output or work_folder(spark, "queue")
     spool = spool_output or work_folder(spark, "spool")
-    published = read_if_present(spark, queue, CAPTURED_POINTS)
-    captured_points(spark, folder).join(published, ["user_id", "seq"], "left_anti").write.mode("append").parquet(queue)
-    messages = spark.read.schema(CAPTURED_POINTS).parquet(queue)
+    points = captured_points(spark, folder, f"{queue}/_progress")
+    published = read_if_present(spark, queue, PUBLISHED_POINTS)
+    run = (published.agg(F.max("run")).first()[0] or 0) + 1
+    known = newest_messages(published)
+    changed = points.join(known, ["user_id", "seq", "trip_no"], "left_anti").withColumn("withdrawn", F.lit(False))
+    gone = known.join(points, ["user_id", "seq"], "left_anti").withColumn("withdrawn", F.lit(True))
+    changed.unionByName(gone).withColumn("run", F.lit(run).cast("bigint")).write.mode("append").parquet(queue)
+    messages = newest_messages(spark.read.schema(PUBLISHED_POINTS).parquet(queue))
     batched = batch_points(messages, keys=("user_id", "trip_id")).where("complete")
     append_to_spool(batched, spool)
     return messages

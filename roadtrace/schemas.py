@@ -86,6 +86,9 @@ CAPTURED_POINTS = _schema(
     ("timestamp", LongType()), ("key", StringType()), ("value", StringType()),
 )
 
+# The same as published run after run; a withdrawn point turned out to repeat the one before.
+PUBLISHED_POINTS = StructType(CAPTURED_POINTS.fields + _schema(("withdrawn", BooleanType()), ("run", LongType())).fields)
+
 # Each vehicle's latest position.
 LIVE_POSITIONS = _schema(
     ("userId", LongType()), ("tripId", LongType()), ("lat", DoubleType()), ("lon", DoubleType()),

@@ -24,9 +24,11 @@ def trips_table(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.schema(TABLES["trips"]).parquet(location)
 
 
+def is_present(spark: SparkSession, folder: str) -> bool:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
+
 def read_if_present(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """The table in ``folder``, or no rows if nothing was written there yet."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
-    if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
-        return spark.read.schema(schema).parquet(folder)
-    return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(folder) if is_present(spark, folder) else spark.createDataFrame([], schema)

@@ -21,11 +21,12 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import ArrayType, BooleanType, DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, BooleanType, DoubleType, LongType, StructField, StructType
 
 from roadtrace.functions.timeparse import epoch_seconds_floor
 from roadtrace.operators.cleaning import DEFAULT_MAX_DRIFT_S, TRIP_KEYS, local_checks
 from roadtrace.operators.sequence import bucket_of
+from roadtrace.operators.track_summary import summarise
 from roadtrace.session import ship_package
 
 BUCKET_WIDTH = 1024
@@ -43,12 +44,14 @@ def point_schema(keys: Sequence[str]) -> StructType:
     return StructType([StructField(k, LongType()) for k in keys] + VALUES.fields)
 
 
-def changelog_schema(keys: Sequence[str]) -> StructType:
+def changelog_schema(keys: Sequence[str], summaries: bool = False) -> StructType:
+    """One row per new or changed decision; with ``summaries``, one row of each change carries that of the whole bucket."""
     return StructType(point_schema(keys).fields + [
-        StructField("bucket", LongType()), StructField("kept", BooleanType()), StructField("version", LongType())])
+        StructField("bucket", LongType()), StructField("kept", BooleanType()), StructField("version", LongType()),
+        *([StructField("summary", BinaryType())] if summaries else [])])
 
 
-def _update_bucket(keys: list[str]):
+def _update_bucket(keys: list[str], summary: tuple[int, float] | None):
     names = VALUES.fieldNames()
 
     def run(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
@@ -73,14 +76,23 @@ def _update_bucket(keys: list[str]):
         out = rows.loc[changed, names].assign(kept=now[changed], version=version)
         for name, value in zip([*keys, "bucket"], key):
             out[name] = pd.array([value] * len(out), dtype="Int64")
-        yield out[changelog_schema(keys).fieldNames()].astype({"seq": "int64", "timestamp": "int64", "online": "boolean"})
+        if summary:
+            columns = [rows[name].to_numpy(dtype=kind) for name, kind in (
+                ("seq", "int64"), ("lat", "float64"), ("lon", "float64"), ("timestamp", "int64"), ("online", "bool"))]
+            out["summary"] = [summarise(*columns, now, *summary).pack(), *[None] * (len(out) - 1)]
+        yield out[changelog_schema(keys, bool(summary)).fieldNames()].astype({"seq": "int64", "timestamp": "int64", "online": "boolean"})
 
     return run
 
 
 def stream_clean_reports(reports: DataFrame, keys: Sequence[str] = TRIP_KEYS, *, max_drift_s: float = DEFAULT_MAX_DRIFT_S,
-                         drop_empty: bool = True, bucket_width: int = BUCKET_WIDTH) -> DataFrame:
-    """The cleaning chain on a stream of raw reports, as a changelog for :func:`settled_points`."""
+                         drop_empty: bool = True, bucket_width: int = BUCKET_WIDTH,
+                         summary: tuple[int, float] | None = None) -> DataFrame:
+    """The cleaning chain on a stream of raw reports, as a changelog for :func:`settled_points`.
+
+    ``summary`` (points per standstill check, threshold in metres) adds the
+    summary of each changed bucket, from which trips are found.
+    """
     keys = list(keys)
     ship_package(reports.sparkSession)
     passing = local_checks(reports, max_drift_s, drop_empty).where(F.col("local_reason").isNull())
@@ -88,7 +100,7 @@ def stream_clean_reports(reports: DataFrame, keys: Sequence[str] = TRIP_KEYS, *,
                           F.col("speed0").alias("speed"), epoch_seconds_floor("fix_ts").alias("timestamp"),
                           F.coalesce(F.col("online"), F.lit(True)).alias("online"), bucket_of("seq", bucket_width).alias("bucket"))
     return rows.groupBy(*keys, "bucket").applyInPandasWithState(
-        _update_bucket(keys), changelog_schema(keys), STATE, "append", GroupStateTimeout.NoTimeout)
+        _update_bucket(keys, summary), changelog_schema(keys, bool(summary)), STATE, "append", GroupStateTimeout.NoTimeout)
 
 
 def settled_points(changelog: DataFrame, keys: Sequence[str] = TRIP_KEYS) -> DataFrame:

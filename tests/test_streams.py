@@ -237,3 +237,38 @@ def test_live_positions_in_any_order(spark, sf001, run_root):
             latest[r.userId] = max(latest.get(r.userId, (rank, r)), (rank, r), key=lambda x: x[0])
     assert got.keys() == latest.keys()
     assert all((got[u].tripId, got[u].lat, got[u].lon, got[u].speed) == (r.tripId, r.lat, r.lon, r.speed) for u, (_, r) in latest.items())
+
+
+def test_late_backlog_corrects_what_was_captured(spark, sf001, run_root):
+    """A third of each device's reports arrives after the first run, and a third run finds nothing new."""
+    reports = read_table(spark, sf001, "fix_reports")
+    late = F.pmod(F.xxhash64("user_id", F.shiftright("seq", 6)), F.lit(3)) == 0
+    folder, queue = os.path.join(run_root, "in"), os.path.join(run_root, "queue")
+    reports.where(~late).write.parquet(f"{folder}/fix_reports.parquet")
+    first = tracks.capture_reports_to_queue(spark, folder, os.path.join(run_root, "spool"), queue)
+    assert first.count() > 0
+    reports.where(late).write.mode("append").parquet(f"{folder}/fix_reports.parquet")
+    got = tracks.capture_reports_to_queue(spark, folder, os.path.join(run_root, "spool"), queue)
+    _same(got.select("user_id", "seq", "trip_no", "trip_id"), tracks.assign_trips_job(spark, sf001))
+    runs = spark.read.parquet(queue).groupBy("run").count().count()
+    tracks.capture_reports_to_queue(spark, folder, os.path.join(run_root, "spool"), queue)
+    assert spark.read.parquet(queue).groupBy("run").count().count() == runs == 2
+
+
+def test_live_trips_in_any_order(spark, sf001, run_root):
+    reports = read_table(spark, sf001, "fix_reports").withColumn("__r", F.rand(seed=6))
+    folders, landing = streams.StreamFolders(os.path.join(run_root, "run")), os.path.join(run_root, "landing")
+    _land(reports, run_root, 3, ["__r"], 1, 2)
+    streams.live_trips_run(spark, landing, folders)
+    _land(reports, run_root, 3, ["__r"], 3, 3)
+    got = {r.user_id: r for r in streams.live_trips_run(spark, landing, folders).collect()}
+    points = tracks.split_trips(tracks.clean_device_points(spark, sf001)).toPandas().sort_values(["user_id", "seq"])
+    moving = {(r.user_id, r.seq): r.moving for r in tracks.rolling_movement_job(spark, sf001).collect()}
+    assert len(got) == points["user_id"].nunique() > 5
+    for user, own in points.groupby("user_id"):
+        last, row = own.iloc[-1], got[user]
+        trip = own[own["trip_no"] == last["trip_no"]]
+        assert (row.trip_no, row.points, row.lat, row.lon) == (last["trip_no"], len(trip), last["lat"], last["lon"])
+        assert (row.started_at.timestamp(), row.ts.timestamp()) == (trip["timestamp"].iloc[0], last["timestamp"])
+        assert abs(row.distance_m - trip["step_m"].iloc[1:].sum()) <= 1e-6 * max(row.distance_m, 1)
+        assert row.moving == moving[user, last["seq"]]
