@@ -28,6 +28,7 @@ JOBS = {
     "encode_points": point_table.encode_points_job,
     "reconcile_delivery": spool.reconcile_delivery_job,
     "spool_backlog": spool.spool_backlog_job,
+    "clear_spool": spool.clear_spool_job,
     "resent_spool_points": spool.resent_spool_points_job,
     "offline_stretches": spool.offline_stretches_job,
     "rolling_movement": tracks.rolling_movement_job,
@@ -38,6 +39,8 @@ JOBS = {
     "derived_trip_summary": tracks.derived_trip_summary_job,
     "publish_trip_lines": point_table.publish_trip_lines,
     "reports_to_trip_lines": flows.reports_to_trip_lines,
+    "trip_line_changes": point_table.publish_trip_line_changes,
+    "map_tiles": point_table.map_tiles_job,
     "trip_stats": point_table.trip_stats_job,
     "trip_wkt": point_table.trip_wkt_job,
     "top_speed_by_day": point_table.top_speed_by_day_job,
@@ -56,6 +59,7 @@ JOBS = {
     "stream_top_speed_by_day": streams.stream_top_speed_by_day,
     "stream_clean_reports": streams.stream_clean_reports,
     "stream_assign_trips": streams.stream_assign_trips,
+    "live_trips": streams.live_trips,
 }
 
 

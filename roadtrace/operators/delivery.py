@@ -71,6 +71,17 @@ def spool_backlog(spool_records: DataFrame, send_log: DataFrame) -> DataFrame:
     return points.join(cleared_points(send_log), ["user_id", "spool_seq"], "left_anti")
 
 
+def clear_spool(spool_records: DataFrame, send_log: DataFrame) -> DataFrame:
+    """Spooled points read by an attempt that sent all it read, with the first such attempt and its time."""
+    clear = (reconcile_delivery(send_log).where(F.col("verdict") == "clear")
+             .join(send_log.groupBy("attempt_id").agg(F.max("attempted_at").alias("cleared_at")), "attempt_id").select("attempt_id", "cleared_at"))
+    first = F.min(F.struct("cleared_at", "attempt_id")).alias("first")
+    cleared = send_log.select("attempt_id", "user_id", "spool_seq").join(clear, "attempt_id").groupBy("user_id", "spool_seq").agg(first)
+    points = spool_records.select("user_id", "spool_seq", "spooled_at", "payload").distinct()  # copies are identical
+    return points.join(cleared, ["user_id", "spool_seq"]).select(
+        "user_id", "spool_seq", "spooled_at", "payload", "first.attempt_id", "first.cleared_at")
+
+
 def resent_spool_points(send_log: DataFrame) -> DataFrame:
     """Points sent in two or more distinct attempts, with the first and last send time."""
     sent = send_log.where(F.col("sent"))
@@ -89,6 +100,19 @@ SELECT attempt_id, ANY_VALUE(user_id) AS user_id, COUNT(*) AS read_count,
 FROM send_log GROUP BY attempt_id
 """
 
+CLEAR_SPOOL_SQL = """
+WITH clear AS (
+  SELECT attempt_id, MAX(attempted_at) AS cleared_at FROM send_log GROUP BY attempt_id
+  HAVING COUNT(*) FILTER (WHERE sent) = COUNT(*)),
+ranked AS (
+  SELECT l.user_id, l.spool_seq, c.attempt_id, c.cleared_at,
+         ROW_NUMBER() OVER (PARTITION BY l.user_id, l.spool_seq ORDER BY c.cleared_at, c.attempt_id) AS n
+  FROM send_log l JOIN clear c USING (attempt_id))
+SELECT p.user_id, p.spool_seq, p.spooled_at, p.payload, r.attempt_id, r.cleared_at
+FROM (SELECT DISTINCT user_id, spool_seq, spooled_at, payload FROM spool_records) p
+JOIN ranked r ON r.user_id = p.user_id AND r.spool_seq = p.spool_seq AND r.n = 1
+"""
+
 RESENT_SPOOL_POINTS_SQL = """
 SELECT user_id, spool_seq, COUNT(DISTINCT attempt_id) AS times_sent,
        MIN(attempted_at) AS first_sent_at, MAX(attempted_at) AS last_sent_at

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadtrace.operators import movement, reports, trips as trip_ops
 from roadtrace.session import work_folder
-from roadtrace.sources.tables import read_table, trips_table
+from roadtrace.sources.tables import read_if_present, read_table, trips_table
 from roadtrace.sources.wire import encode_points
 
 TRIP_LINES_VIEW = "tripLines"
+NEWEST_LINES_VIEW = "newestTripLines"
 
 
 def _trips(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,6 +33,30 @@ def publish_trip_lines(spark: SparkSession, folder: str, view_name: str = TRIP_L
     return trip_ops.trip_lines_view(_trips(spark, folder), view_name)
 
 
+def publish_trip_line_changes(spark: SparkSession, folder: str, output: str | None = None,
+                              view_name: str = NEWEST_LINES_VIEW) -> DataFrame:
+    """Append the trips that changed, hour by hour, and register the newest line of every trip as a view.
+
+    Hours that the output holds already are left as they are, so a run should
+    follow the end of an hour.  Returns all hours.
+    """
+    target = output or work_folder(spark, "trip-line-changes")
+    changes = trip_ops.trip_line_changes(_trips(spark, folder))
+    published = read_if_present(spark, target, changes.schema)
+    last = published.agg(F.max("hour")).first()[0]
+    (changes.where(F.col("hour") > last) if last else changes).write.mode("append").parquet(target)
+    feed = spark.read.schema(changes.schema).parquet(target)
+    rest = [name for name in feed.columns if name != "tripId"]
+    newest = feed.groupBy("tripId").agg(F.max_by(F.struct(*rest), "hour").alias("newest"))
+    newest.select("tripId", "newest.*").createOrReplaceTempView(view_name)
+    return feed
+
+
+def map_tiles_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How often the fleet was in every map tile, on how many trips and how fast."""
+    return trip_ops.map_tiles(_trips(spark, folder))
+
+
 def top_speed_by_day_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per UTC day: the top speed in miles per hour over all devices."""
     return trip_ops.top_speed_by_day(_trips(spark, folder))

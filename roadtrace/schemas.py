@@ -95,6 +95,12 @@ LIVE_POSITIONS = _schema(
     ("altitude", DoubleType()), ("speed", DoubleType()), ("ts", TimestampType()),
 )
 
+# Spooled points with the forwarding attempt that cleared them.
+CLEARED_POINTS = _schema(
+    ("user_id", LongType()), ("spool_seq", LongType()), ("spooled_at", TimestampType()), ("payload", StringType()),
+    ("attempt_id", LongType()), ("cleared_at", TimestampType()),
+)
+
 # Spooled points as keyed messages.
 SPOOL_MESSAGES = _schema(
     ("user_id", LongType()), ("spool_seq", LongType()), ("key", StringType()), ("value", StringType()),

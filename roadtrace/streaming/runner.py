@@ -71,25 +71,30 @@ def recorded_batches(spark: SparkSession, base: str) -> dict[int, str]:
     root, fs = _hadoop_path(spark, f"{base.rstrip('/')}/{RECORDS}")
     if not fs.exists(root):
         return {}
-    found: dict[int, str] = {}
-    for name in sorted(status.getPath().getName() for status in fs.listStatus(root)):
-        batch, _, attempt = name.partition(".")
-        if attempt:
-            found.setdefault(int(batch), f"{base.rstrip('/')}/batch={batch}/{attempt}")
-    return found
+    records, files = [], fs.listFiles(root, True)
+    while files.hasNext():
+        record = files.next().getPath()
+        records.append((int(record.getParent().getName()), record.getName()))
+    return {batch: f"{base.rstrip('/')}/batch={batch}/{attempt}" for batch, attempt in sorted(records, reverse=True)}
+
+
+def is_recorded(spark: SparkSession, base: str, batch_id: int) -> bool:
+    """Whether a micro-batch counts already; looks at its own record only, however many came before."""
+    record, fs = _hadoop_path(spark, f"{base.rstrip('/')}/{RECORDS}/{batch_id}")
+    return fs.exists(record) and len(fs.listStatus(record)) > 0
 
 
 def write_batch(df: DataFrame, base: str, batch_id: int) -> None:
     """Write one micro-batch so that it counts exactly once, deleting nothing.
 
     Every attempt writes to a folder of its own.  Once it is complete, an
-    empty file that names it is created below ``base/_recorded``, in one step
+    empty file that names it is created in ``base/_recorded/<batch>``, in one step
     on any file system.  Readers take one recorded attempt per batch, so what
     an interrupted attempt left behind is never read, and a batch replayed
     after it was recorded is skipped.
     """
     spark = df.sparkSession
-    if batch_id in recorded_batches(spark, base):
+    if is_recorded(spark, base, batch_id):
         return
     attempt = uuid.uuid4().hex
     df.write.parquet(f"{base.rstrip('/')}/batch={batch_id}/{attempt}")
@@ -98,7 +103,7 @@ def write_batch(df: DataFrame, base: str, batch_id: int) -> None:
 
 def record_batch(spark: SparkSession, base: str, batch_id: int, attempt: str) -> None:
     """Make a finished attempt the one that counts for its batch."""
-    record, fs = _hadoop_path(spark, f"{base.rstrip('/')}/{RECORDS}/{batch_id}.{attempt}")
+    record, fs = _hadoop_path(spark, f"{base.rstrip('/')}/{RECORDS}/{batch_id}/{attempt}")
     fs.mkdirs(record.getParent())
     fs.createNewFile(record)
 

@@ -18,6 +18,9 @@ CASES = [
     (spool.reconcile_delivery_job, delivery.RECONCILE_DELIVERY_SQL),
     (spool.spool_backlog_job, delivery.SPOOL_BACKLOG_SQL),
     (spool.resent_spool_points_job, delivery.RESENT_SPOOL_POINTS_SQL),
+    (spool.clear_spool_job, delivery.CLEAR_SPOOL_SQL),
+    (point_table.publish_trip_line_changes, trips.TRIP_LINE_CHANGES_SQL),
+    (point_table.map_tiles_job, trips.MAP_TILES_SQL),
     (point_table.publish_trip_lines, trips.TRIP_LINES_SQL),
     (point_table.trip_stats_job, trips.TRIP_STATS_SQL),
     (point_table.trip_wkt_job, trips.TRIP_WKT_SQL),
