@@ -8,7 +8,7 @@ that cannot be frequent are mostly never counted.
 
 Which phrases have been seen often enough is passed to the tasks as a table of
 fixed size, indexed by a hash.  Phrases that share a place there are counted
-earlier than needed, never missed; the counts themselves go by the phrases' text.
+earlier than needed, never missed.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,8 +27,11 @@ from roadtrace.session import ship_package, work_folder, written_copy
 LONGEST = 3
 LEAST = 10
 SHARDS = 2
+#: Percentage of the texts in the first shard.  Most frequent words are known after it, so few pairs start late.
+FIRST_SHARD_PERCENT = 75
 #: Places in the table of phrases seen often enough; raise it with the number of frequent phrases.
 PLACES = 1 << 22
+SECOND_PLACE = 32
 NEVER = 255
 
 SEPARATORS = b".,;:!?\n\v\f\r"
@@ -38,6 +42,7 @@ PARTS_WORDS[[*b" \t"]] = True
 
 SLICE_BYTES = 8 << 20
 BLOCK_WORDS = 1 << 20
+CODES = "code bigint, size tinyint, begin tinyint, n bigint"
 COUNTS = "lang string, phrase string, size int, n bigint"
 FOLLOWS = np.uint64(0x9E3779B97F4A7C15)
 
@@ -115,91 +120,109 @@ def word_blocks(texts: pa.Array, lang: np.ndarray, salts: np.ndarray, longest: i
             yield WordBlock(data, starts[part], ends[part], piece[part], lang[first_text + text[part]], salts, longest), min(BLOCK_WORDS, len(starts) - low)
 
 
-def _count_shard(texts: DataFrame, step: int, shards: int, longest: int, since: list[np.ndarray]) -> DataFrame:
-    """Occurrences in one shard of every phrase that is counted at this step."""
-    shared = texts.sparkSession.sparkContext.broadcast(since)
+def _count_shard(texts: DataFrame, step: int, shards: int, longest: int, since: Broadcast) -> DataFrame:
+    """Occurrences in one shard, by hash, of every phrase that is counted at this step; ``begin`` is its first step."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value
+        known = since.value
         for batch in batches:
             langs = batch.column("lang").dictionary_encode()
-            names, lang = langs.dictionary, langs.indices.to_numpy()
-            for block, own in word_blocks(batch.column("text"), lang, _salts(names.to_pylist()), longest):
+            salts = _salts(langs.dictionary.to_pylist())
+            for block, own in word_blocks(batch.column("text"), langs.indices.to_numpy(), salts, longest):
                 for size in range(1, longest + 1):
                     if not size - 1 <= step < size * shards:
                         continue
-                    hashes = block.hashes[size - 1][:own]
-                    if size == 1:
-                        at = np.arange(len(hashes))
-                    else:
+                    hashes, begin = block.hashes[size - 1][:own], np.zeros(own, dtype=np.uint8)
+                    if size > 1:
                         places = known[size - 2][block.hashes[size - 2] & np.uint64(PLACES - 1)]
-                        begin = np.maximum(places[:-1], places[1:]).astype(np.int64)[:own]
-                        at = np.flatnonzero(block.whole(size)[:own] & (begin <= step) & (step < begin + shards))
-                    _, first, counts = np.unique(hashes[at], return_index=True, return_counts=True)
-                    at = at[first]
-                    yield pa.RecordBatch.from_arrays([names.take(pa.array(block.lang[at])), block.phrases(at, size),
-                                                      pa.array(np.full(len(at), size, np.int32)), pa.array(counts.astype(np.int64))],
-                                                     names=["lang", "phrase", "size", "n"])
+                        begin = np.maximum(places[:-1], places[1:])[:own]
+                        counted = block.whole(size)[:own] & (begin <= step) & (step < begin.astype(np.int64) + shards)
+                        hashes, begin = hashes[counted], begin[:len(counted)][counted]
+                    found, first, counts = np.unique(hashes, return_index=True, return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(np.full(len(found), size, np.int8)),
+                                                      pa.array(begin[first].astype(np.int8)), pa.array(counts)],
+                                                     names=["code", "size", "begin", "n"])
 
-    return texts.mapInArrow(count, COUNTS).groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"))
+    return texts.mapInArrow(count, CODES)
 
 
-def _note_frequent(frequent: DataFrame, step: int, since: list[np.ndarray]) -> None:
-    """Enter phrases that have been seen often enough; phrases made of them count from the next step on."""
+def _places(codes: DataFrame, sizes: int, shift: int = 0) -> list[np.ndarray]:
+    """Per size, whether each place of a table of fixed size belongs to one of the phrases.
 
-    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes = batch.column("size").to_numpy()
-            for size in np.unique(sizes).tolist():
-                own = batch.filter(pa.array(sizes == size))
-                langs = own.column("lang").dictionary_encode()
-                salts = _salts(langs.dictionary.to_pylist())[langs.indices.to_numpy()]
-                for first_text, data, offsets in words.text_slices(own.column("phrase"), SLICE_BYTES):
-                    starts, ends, first = words.word_spans(data, offsets)
-                    salt = np.repeat(salts[first_text:first_text + len(offsets) - 1], np.diff(first))
-                    hashes = phrase_hashes(_salted(words.ByteHashes(data).of(starts, ends), salt), size)[-1][first[:-1]]
-                    found = np.unique(hashes & np.uint64(PLACES - 1)).astype(np.int64)
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), size, np.int32)), pa.array(found)], names=["size", "place"])
-
-    spots = frequent.select("lang", "phrase", "size").mapInArrow(places, "size int, place bigint")
-    bits = (spots.groupBy("size", F.shiftright("place", 6).alias("part"))
-            .agg(F.bit_or(F.expr("shiftleft(1L, cast(place & 63 as int))")).alias("bits")).toArrow())
+    The place is made of the hash's bits from ``shift`` on.
+    """
+    codes = codes.select("size", F.shiftrightunsigned("code", shift).alias("code"))
+    place = F.col("code").bitwiseAND(F.lit(PLACES - 1))
+    bits = (codes.groupBy("size", F.shiftright(place, 6).alias("part"))
+            .agg(F.bit_or(F.expr("shiftleft(1L, cast(code & 63 as int))")).alias("bits")).toArrow())
     size, part = bits["size"].to_numpy(), bits["part"].to_numpy()
-    mask = np.ascontiguousarray(bits["bits"].to_numpy()).view(np.uint64)
-    for bit in range(64):
-        hit = (mask >> np.uint64(bit)) & np.uint64(1) == 1
-        for table, own in enumerate(since, start=1):
-            at = part[hit & (size == table)] * 64 + bit
-            own[at] = np.minimum(own[at], step + 1)
+    mask = np.ascontiguousarray(bits["bits"].to_numpy()).astype("<i8").view(np.uint8).reshape(-1, 8)
+    tables = [np.zeros((PLACES // 64, 64), dtype=bool) for _ in range(sizes)]
+    for n, table in enumerate(tables, start=1):
+        table[part[size == n]] = np.unpackbits(mask[size == n], axis=1, bitorder="little")
+    return [table.ravel() for table in tables]
+
+
+def _count_texts(texts: DataFrame, longest: int, frequent: Broadcast) -> DataFrame:
+    """Exact counts by text of all phrases marked in both tables, and all words of a language as the phrase of size 0."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        low, high = ([np.unpackbits(table).view(bool) for table in tables] for tables in frequent.value)
+        for batch in batches:
+            langs = batch.column("lang").dictionary_encode()
+            names = langs.dictionary
+            for block, own in word_blocks(batch.column("text"), langs.indices.to_numpy(), _salts(names.to_pylist()), longest):
+                every = np.bincount(block.lang[:own], minlength=len(names))
+                found = [(names, pa.array([""] * len(names)), 0, every)]
+                for size in range(1, longest + 1):
+                    hashes = block.hashes[size - 1][:own]
+                    at = np.flatnonzero(low[size - 1][hashes & np.uint64(PLACES - 1)] & block.whole(size)[:own])
+                    at = at[high[size - 1][hashes[at] >> np.uint64(SECOND_PLACE) & np.uint64(PLACES - 1)]]
+                    _, first, counts = np.unique(hashes[at], return_index=True, return_counts=True)
+                    at = at[first]
+                    found.append((names.take(pa.array(block.lang[at])), block.phrases(at, size), size, counts))
+                for lang, phrase, size, counts in found:
+                    yield pa.RecordBatch.from_arrays([lang, phrase, pa.array(np.full(len(counts), size, np.int32)), pa.array(counts)],
+                                                     names=["lang", "phrase", "size", "n"])
+
+    return texts.mapInArrow(count, COUNTS).groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"))
 
 
 def count_phrases(texts: DataFrame, longest: int = LONGEST, least: int = LEAST, shards: int = SHARDS) -> DataFrame:
-    """All words, and all phrases of up to ``longest`` words that occur ``least`` times or more, with their counts.
+    """All phrases of up to ``longest`` words that occur ``least`` times or more, with their counts.
 
-    ``texts`` has the columns ``lang`` and ``text``; every language is counted by itself.
+    ``texts`` has the columns ``lang`` and ``text``; every language is counted
+    by itself.  The empty phrase stands for all words of a language.  The scans
+    count by hash; a last one counts what they found frequent by its text.
     """
     spark = texts.sparkSession
     ship_package(spark)
-    dealt, counted = work_folder(spark, "phrase-texts"), work_folder(spark, "phrase-counts")
-    shard = F.pmod(F.xxhash64("text"), F.lit(shards)).cast("int")
+    dealt, totals = work_folder(spark, "phrase-texts"), work_folder(spark, "phrase-codes")
+    draw = F.pmod(F.xxhash64("text"), F.lit(100 * (shards - 1)))
+    shard = F.when(draw < FIRST_SHARD_PERCENT * (shards - 1), 0).otherwise(1 + draw % (shards - 1)).cast("int")
     texts.select("lang", "text", shard.alias("shard")).write.partitionBy("shard").parquet(dealt)
     dealt_texts = spark.read.schema("lang string, text string, shard int").parquet(dealt)
     since = [np.full(PLACES, NEVER, dtype=np.uint8) for _ in range(longest - 1)]
-    steps: list[str] = []
+    so_far = None
     for step in range(longest * shards):
-        steps.append(f"{counted}/step={step}")
         own = dealt_texts.where(F.col("shard") == step % shards).select("lang", "text")
-        _count_shard(own, step, shards, longest, since).write.parquet(steps[-1])
-        # Sizes of which this step has counted some, and longer phrases are still to come.
-        open_sizes = [size for size in range(1, longest) if size - 1 <= step < size * shards]
-        if open_sizes:
-            so_far = spark.read.schema(COUNTS).parquet(*steps).where(F.col("size").isin(open_sizes))
-            _note_frequent(_total(so_far).where(F.col("n") >= least), step, since)
-    return _total(spark.read.schema(COUNTS).parquet(*steps)).where((F.col("size") == 1) | (F.col("n") >= least))
-
-
-def _total(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"))
+        shared = spark.sparkContext.broadcast(since)
+        counted = _count_shard(own, step, shards, longest, shared)
+        counted = (counted.unionByName(so_far) if so_far else counted).groupBy("code", "size", "begin").agg(F.sum("n").alias("n"))
+        # A phrase that has met every shard and is rare is done with.
+        unfinished = F.col("begin") + shards - 1 > step
+        counted.where(unfinished | (F.col("n") >= least)).write.parquet(f"{totals}/step={step}")
+        shared.destroy()
+        so_far = spark.read.schema(CODES).parquet(f"{totals}/step={step}")
+        frequent = _places(so_far.where(F.col("n") >= least), longest)
+        for begin, seen in zip(since, frequent):
+            begin[seen & (begin == NEVER)] = step + 1
+    second = _places(so_far.where(F.col("n") >= least), longest, SECOND_PLACE)
+    shared = spark.sparkContext.broadcast([[np.packbits(table) for table in tables] for tables in (frequent, second)])
+    counts = _count_texts(dealt_texts.select("lang", "text"), longest, shared)
+    counts = written_copy(counts.where((F.col("size") == 0) | (F.col("n") >= least)), "phrases")
+    shared.destroy()
+    return counts
 
 
 def _parts(phrase: Column, size: Column) -> Column:
@@ -250,11 +273,11 @@ def find_collocations(docs: DataFrame, most: int, lang: str = "lang", text: str
     there, and an empty table gives no rows.
     """
     texts = docs.select(F.coalesce(F.col(f"`{lang}`"), F.lit("und")).alias("lang"), F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"))
-    counts = written_copy(count_phrases(texts, longest, least, shards), "phrases")
+    counts = count_phrases(texts, longest, least, shards)
     strongest = [F.desc("score"), F.desc("a"), F.asc("phrase")]
     # Each language is first narrowed down in many tasks.
     part = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(64))).orderBy(*strongest)
     ranked = score_phrases(counts).withColumn("rank", F.row_number().over(part)).where(F.col("rank") <= most)
     ranked = ranked.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*strongest))).where(F.col("rank") <= most)
-    total = counts.where("size = 1").groupBy("lang").agg(F.sum("n").alias("n"))
+    total = counts.where("size = 0").select("lang", "n")
     return ranked.join(total, "lang").select("lang", F.col("rank").cast("bigint").alias("rank"), "phrase", "a", "l", "r", "n", "score")
