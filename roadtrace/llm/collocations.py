@@ -40,8 +40,8 @@ IS_SEPARATOR[list(SEPARATORS)] = True
 PARTS_WORDS = IS_SEPARATOR.copy()
 PARTS_WORDS[[*b" \t"]] = True
 
-SLICE_BYTES = 8 << 20
-BLOCK_WORDS = 1 << 20
+SLICE_BYTES = 3 << 20
+BLOCK_WORDS = 1 << 19
 CODES = "code bigint, size tinyint, begin tinyint, n bigint"
 COUNTS = "lang string, phrase string, size int, n bigint"
 FOLLOWS = np.uint64(0x9E3779B97F4A7C15)
