@@ -136,7 +136,7 @@ def find_near_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def find_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line that repeats in another document, and whether it would be removed."""
+    """Every passage that repeats in another document, and whether it would be removed."""
     return passages.find_repeated_passages(_table(spark, folder, "documents"))
 
 
