@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadtrace.llm import words
@@ -28,6 +28,8 @@ from roadtrace.session import ship_package, written_copy
 SIMILARITY = 0.8
 #: Shingles are counted by this many values of their hash, which tells the very common ones from the others.
 SLOTS = 1 << 16
+#: Texts are matched by classes of size; the largest of a class has at most this many times the shingles of the smallest.
+SIZE_STEP = 1.1
 
 
 def tune_bands(similarity: float, recall: float, rows: int) -> int:
@@ -150,15 +152,34 @@ def _candidates(texts: DataFrame, counted: bool, similarity: float) -> DataFrame
         return pd.DataFrame({"size": sizes, "shingles": chosen})
 
     parts = texts.select("key", "alone", "component", rarest("text").alias("rarest"))
-    parts = written_copy(parts.select("key", "alone", "component", "rarest.size", F.posexplode("rarest.shingles").alias("place", "shingle"))
-                         .withColumn("left", F.col("size") - F.col("place")), "rarest")
+    parts = parts.select("key", "alone", "component", "rarest.size", F.posexplode("rarest.shingles").alias("place", "shingle"))
+    parts = written_copy(_by_size_classes(parts.withColumn("left", F.col("size") - F.col("place")).drop("place"), similarity), "rarest")
     a, b = parts.where("alone").alias("a"), parts.alias("b")
+    meet = (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.own") == F.col("b.other")) & (F.col("a.other") == F.col("b.own"))
     fits = F.least("a.left", "b.left") >= (F.col("a.size") + F.col("b.size")) * (similarity / (1 + similarity)) - 1e-6
     once = ~F.col("b.alone") | (F.col("b.key") < F.col("a.key"))
-    pairs = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.component") != F.col("b.component")) & once & fits)
+    pairs = a.join(b, meet & (F.col("a.component") != F.col("b.component")) & once & fits)
     return pairs.select(F.col("a.key").alias("key"), F.col("b.key").alias("leader")).distinct()
 
 
+def _by_size_classes(parts: DataFrame, similarity: float) -> DataFrame:
+    """Every row once for each class of sizes, ``other``, in which its text can have a similar one that first shares this shingle.
+
+    ``own`` is the class of the text itself.  With ``left`` of its ``size``
+    shingles to go, a text can only be similar to one of at most
+    left * (1 + s) / s - size shingles.  What a family of texts has in common
+    is no rare shingle, so it comes late in all of them, and hardly any of
+    their rows meet there.
+    """
+    def size_class(size: Column) -> Column:
+        return F.floor(F.log(size) / math.log(SIZE_STEP)).cast("int")
+
+    least = F.col("size") * similarity * (1 - 1e-9)
+    most = (F.col("left") * ((1 + similarity) / similarity) - F.col("size")) * (1 + 1e-9) + 1e-5
+    others = F.sequence(size_class(least), size_class(F.greatest(least, most)))
+    return parts.withColumn("own", size_class(F.col("size"))).withColumn("other", F.explode(others))
+
+
 def _not_yet_linked(members: DataFrame, linked: DataFrame) -> DataFrame:
     """Rows whose text and leader are neither linked nor linked to the same text."""
     parents = [linked.select(F.col("key").alias(side), F.col("leader").alias(f"{side}_link")) for side in ("key", "leader")]
