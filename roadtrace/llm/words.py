@@ -21,7 +21,7 @@ IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
 
 # Odd multipliers, so that each has an inverse modulo 2**64.
 _BYTE_BASE = 0x9E3779B97F4A7C15
-_WORD_BASE = np.uint64(0xD6E8FEB86659FD93)
+WORD_BASE = np.uint64(0xD6E8FEB86659FD93)
 _powers: list[np.ndarray] = []
 
 
@@ -124,6 +124,6 @@ def shingle_hashes(words: np.ndarray, first_word: np.ndarray, size: int = 5) ->
     total = np.zeros(len(at), dtype=np.uint64)
     for k in range(size):
         inside = left > k
-        total *= _WORD_BASE
+        total *= WORD_BASE
         total[inside] += words[at[inside] + k]
     return text[at], mix(total)
