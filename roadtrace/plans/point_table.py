@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadtrace.operators import movement, reports, trips as trip_ops
-from roadtrace.session import work_folder
+from roadtrace.operators import map_lines, movement, reports, trips as trip_ops
+from roadtrace.session import work_folder, written_copy
 from roadtrace.sources.tables import read_if_present, read_table, trips_table
 from roadtrace.sources.wire import encode_points
 
@@ -52,6 +52,16 @@ def publish_trip_line_changes(spark: SparkSession, folder: str, output: str | No
     return feed
 
 
+def trip_map_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Thin the path of every trip for drawing, and write one GeoJSON feature per trip and line to ``output``."""
+    lines = written_copy(map_lines.thinned_trip_lines(_trips(spark, folder)), "map-lines")
+    feature = F.format_string('{"type":"Feature","properties":{"tripId":%s,"positions":%s},"geometry":%s}',
+                              F.coalesce(F.col("tripId").cast("string"), F.lit("null")), F.col("positions").cast("string"),
+                              F.coalesce("tripLine", F.lit("null")))
+    lines.select(feature.alias("value")).write.text(output or work_folder(spark, "trip-map"))
+    return lines
+
+
 def map_tiles_job(spark: SparkSession, folder: str) -> DataFrame:
     """How often the fleet was in every map tile, on how many trips and how fast."""
     return trip_ops.map_tiles(_trips(spark, folder))
