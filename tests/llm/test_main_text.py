@@ -63,3 +63,18 @@ def test_neighbours_show_what_is_furniture(spark):
     assert {row.n: row.text for row in got if row.n > 60} == {61: "", 62: "Alone"}
     assert next(row.text for row in got if row.n == 60).startswith("One & two\nA bold")
     assert extract_text(pages.limit(0)).count() == 0
+
+
+def test_neighbours_show_furniture_inside_articles(spark):
+    """Lines that another page has in a row outside its article go; quotations, headings and words of the own menu stay."""
+    def page(title, inside, frame="<p>Read us daily</p><p>Or weekly</p>"):
+        return (f"<nav><li>Home<li>Maps</nav><article><h1>{title}</h1>{inside}<p>We all quote this.</p></article>{frame}"
+                f"<div class=related><p>Second</p></div>")
+
+    rows = [("http://a/1", page("First", "<p>One</p><p>Read us daily</p><p>Or weekly</p><p>Maps</p>", "")), ("http://a/2", page("Second", "<p>Two</p>")),
+            ("http://d/1", page("First", "<p>Or weekly</p>", "")), ("http://d/2", page("Third", "<p>Two</p>")),
+            ("http://b/1", page("Second", "<p>Read us daily</p>")), ("http://c/1", page("Second", "<p>Home</p>")), ("http://c/2", page("Second", "<p>Home</p>"))]
+    got = {row.url: row.text for row in extract_text(spark.createDataFrame(rows, "url string, html string")).collect()}
+    assert got == {"http://a/1": "First\nOne\nMaps\nWe all quote this.", "http://a/2": "Second\nTwo\nWe all quote this.",
+                   "http://d/1": "First\nOr weekly\nWe all quote this.", "http://d/2": "Third\nTwo\nWe all quote this.",
+                   "http://b/1": "Second\nRead us daily\nWe all quote this.", **{f"http://c/{n}": "Second\nHome\nWe all quote this." for n in (1, 2)}}
