@@ -61,3 +61,10 @@ def test_scores_of_huge_counts_are_exact(spark):
     a, l, r = 3 * 10**12 + 1, 4 * 10**12 + 3, 5 * 10**12 + 7
     counts = spark.createDataFrame([("en", "x", 1, l), ("en", "y", 1, r), ("en", "x y", 2, a)], collocations.COUNTS)
     assert collocations.score_phrases(counts).first().score == 10**6 * a * a // (l * r)
+
+
+def test_words_that_are_names_of_languages(spark):
+    rows = [("en", "es en " * 10), ("es", "en es es " * 20), ("und", "und en " * 30)]
+    counts = collocations.count_phrases(spark.createDataFrame(rows, "lang string, text string"), longest=2)
+    assert {(r.lang, r.phrase): r.n for r in counts.where("size = 1").collect()} == {
+        ("en", "es"): 10, ("en", "en"): 10, ("es", "en"): 20, ("es", "es"): 40, ("und", "und"): 30, ("und", "en"): 30}
