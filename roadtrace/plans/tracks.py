@@ -86,10 +86,14 @@ def captured_points(spark: SparkSession, folder: str, progress: str) -> DataFram
 
 
 def newest_messages(published: DataFrame) -> DataFrame:
-    """The message that counts for each point: the one of the latest run that published it."""
-    rest = [name for name in CAPTURED_POINTS.fieldNames() if name not in ("user_id", "seq")]
+    """The message that counts for each point: the one of the latest run that published it.
+
+    Its text follows from the point, so only the point is moved.
+    """
+    rest = [name for name in CAPTURED_POINTS.fieldNames() if name not in ("user_id", "seq", "key", "value")]
     newest = published.groupBy("user_id", "seq").agg(F.max_by(F.struct(*rest, "withdrawn"), "run").alias("newest"))
-    return newest.where("NOT newest.withdrawn").select("user_id", "seq", *[f"newest.{name}" for name in rest]).select(CAPTURED_POINTS.fieldNames())
+    points = newest.where("NOT newest.withdrawn").select("user_id", "seq", *[f"newest.{name}" for name in rest])
+    return points_to_messages(points).select(CAPTURED_POINTS.fieldNames())
 
 
 def capture_reports_to_queue(spark: SparkSession, folder: str, spool_output: str | None = None,
