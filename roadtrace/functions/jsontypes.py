@@ -9,11 +9,13 @@ quotes, and text after the first complete object is ignored.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadtrace.functions.once import with_columns_once
+
 JSON_OPTIONS = {
     "mode": "PERMISSIVE",
     "allowNonNumericNumbers": "false",
@@ -37,11 +39,21 @@ def parse_variant_fields(text: Column, fields: Mapping[str, str]) -> Column:
     return F.from_json(text, schema, JSON_OPTIONS)
 
 
-def token_type(v: Column) -> Column:
-    """JSON token type of a variant: ``INTEGER``, ``NUMBER``, ``STRING``, ``BOOLEAN``,
+def with_token_types(df: DataFrame, names: Iterable[str]) -> DataFrame:
+    """Add ``__k_<name>`` for each named field of the parsed ``__v``: its :func:`token_type`.
+
+    The schema of a variant is costly to find and looked at many times, so it is found once.
+    """
+    names = list(names)
+    schemas = F.array(*[F.schema_of_variant(F.col(f"__v.`{name}`")) for name in names])
+    df = with_columns_once(df, {"__kinds": F.transform(schemas, token_type)})
+    return df.withColumns({f"__k_{name}": F.col("__kinds")[i] for i, name in enumerate(names)}).drop("__kinds")
+
+
+def token_type(t: Column) -> Column:
+    """JSON token type from the schema of a variant: ``INTEGER``, ``NUMBER``, ``STRING``, ``BOOLEAN``,
     ``null`` (JSON null), ``other`` (object or array), or SQL null when absent."""
-    t = F.schema_of_variant(v)
-    return (F.when(v.isNull(), F.lit(None))
+    return (F.when(t.isNull(), F.lit(None))
             .when(t.isin(*_INTEGER_TYPES), F.lit(INTEGER))
             .when(t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT"), F.lit(NUMBER))
             .when(t == "STRING", F.lit(STRING))

@@ -79,15 +79,16 @@ class Summary:
         return pickle.loads(zlib.decompress(data))
 
 
-def _variant(lat: np.ndarray, lon: np.ndarray, time: np.ndarray, online: np.ndarray, n: int, threshold_m: float) -> Variant:
-    """Read the points one after another, for all numbers of missing points at once."""
+def _variant(lat: np.ndarray, lon: np.ndarray, time: np.ndarray, online: np.ndarray, steps: np.ndarray, n: int,
+             threshold_m: float) -> Variant:
+    """Read the points one after another, for all numbers of missing points at once; ``steps`` are the metres between them."""
     count = len(lat)
     effects = np.zeros(n, dtype=EFFECTS)
     if not count:
         effects["missing"] = np.arange(n)
         none = np.zeros(0)
         return Variant(0, (np.nan, np.nan), effects, none, none.astype("i8"), none, 0.0, 0, np.zeros((n, 0), "i4"))
-    driven = np.concatenate([[0.0], np.cumsum(geodesic_m(lat[:-1], lon[:-1], lat[1:], lon[1:]))])
+    driven = np.concatenate([[0.0], np.cumsum(steps)])
     places = np.flatnonzero(online) + 1
     due, stills = np.arange(n) + 1, []
     while len(places):
@@ -117,6 +118,8 @@ def summarise(seq: np.ndarray, lat: np.ndarray, lon: np.ndarray, time: np.ndarra
               threshold_m: float) -> Summary:
     """The summary of one stretch of reports in order; ``kept`` is false for repeats of the position before."""
     columns = [column[kept] for column in (lat, lon, time, online)]
+    y, x = columns[:2]
+    columns.append(geodesic_m(y[:-1], x[:-1], y[1:], x[1:]))
     return Summary((float(lat[0]), float(lon[0])), (float(lat[-1]), float(lon[-1])), _variant(*columns, n, threshold_m),
                    _variant(*[column[1:] for column in columns], n, threshold_m), seq[kept])
 

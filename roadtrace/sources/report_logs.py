@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadtrace.functions.jsontypes import (
-    BOOLEAN, INTEGER, NUMBER, STRING, has_type, parse_variant_fields, token_type, typed_value,
+    BOOLEAN, INTEGER, NUMBER, STRING, has_type, parse_variant_fields, typed_value, with_token_types,
 )
 from roadtrace.functions.once import with_columns_once
 from roadtrace.functions.timeparse import iso_instant
@@ -81,9 +81,8 @@ def _checked_lines(lines: DataFrame, dedupe: bool = True) -> DataFrame:
     distinct = lines.select("path", "line_no", "line").distinct() if dedupe else lines
     text = F.col("line")
     df = with_columns_once(distinct, {"__v": parse_variant_fields(text, REPORT_KEYS)})
-    kinds = {f"__k_{key}": token_type(F.col(f"__v.`{key}`")) for key in REPORT_KEYS}
-    kinds["__received"] = iso_instant(typed_value(F.col("__v.received_at"), STRING))
-    df = with_columns_once(df, kinds)
+    df = with_token_types(df, REPORT_KEYS)
+    df = with_columns_once(df, {"__received": iso_instant(typed_value(F.col("__v.received_at"), STRING))})
     problem = F.when(text.isNull() | (F.trim(text) == ""), F.lit("empty line"))
     no_key = F.lit(True)
     for key in REPORT_KEYS:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from roadtrace.functions.once import with_columns_once
 from roadtrace.functions.jsontypes import (
-    INTEGER, NUMBER, has_type, parse_variant_fields, token_type, typed_value,
+    INTEGER, NUMBER, has_type, parse_variant_fields, typed_value, with_token_types,
 )
 
 POINT_FIELDS = {
@@ -30,7 +30,7 @@ POSITION_COLUMNS = ("topic", "partition", "offset")
 
 def _checked(messages: DataFrame, text: Column, fields: Mapping[str, str] = POINT_FIELDS) -> DataFrame:
     df = with_columns_once(messages, {"__v": parse_variant_fields(text, fields)})
-    df = with_columns_once(df, {f"__k_{name}": token_type(F.col(f"__v.`{name}`")) for name in fields})
+    df = with_token_types(df, fields)
     kinds = {name: F.col(f"__k_{name}") for name in fields}
     problem = F.when(text.isNull() | (F.trim(text) == ""), F.lit("empty payload"))
     problem = problem.when(F.col("__v").isNull(), F.lit("not a JSON object"))

@@ -14,7 +14,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
-from pyspark.sql import Column, DataFrame, Row, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -56,29 +57,28 @@ def _decimal_position(name: str) -> Column:
     return F.try_variant_get(F.col(f"__v.`{name}`"), "$", str(POSITION_DECIMAL.simpleString()))
 
 
-def decoded_rows(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(accepted point rows without ``id``, rejected messages) of one batch."""
+def decoded_batch(batch: DataFrame) -> DataFrame:
+    """Every message of one batch with its point; rejected ones have a ``reason`` and their ``payload``."""
     decoded = decode_messages(batch)
     ts = epoch_seconds_to_ts(F.col("timestamp"))
-    problem = F.coalesce(F.col("__problem"), F.when(ts.isNull(), F.lit("timestamp outside years 1-9999")))
-    decoded = decoded.withColumn("__problem", problem)
-    rows = decoded.where(F.col("__problem").isNull()).select(
+    reason = F.coalesce(F.col("__problem"), F.when(ts.isNull(), F.lit("timestamp outside years 1-9999")))
+    payload = F.when(F.col("reason").isNotNull(), F.make_valid_utf8(F.col("value").cast("string")))
+    return decoded.withColumn("reason", reason).select(
         *POSITION_COLUMNS, "tripId", "userId",
         _decimal_position("lat").alias("lat"), _decimal_position("lon").alias("lon"),
-        "altitude", "speed", ts.alias("ts"), F.current_timestamp().alias("updated_at"))
-    rejects = decoded.where(F.col("__problem").isNotNull()).select(
-        *POSITION_COLUMNS, F.make_valid_utf8(F.col("value").cast("string")).alias("payload"),
-        F.col("__problem").alias("reason"))
-    return rows, rejects
+        "altitude", "speed", ts.alias("ts"), F.current_timestamp().alias("updated_at"), payload.alias("payload"), "reason")
 
 
 def print_points(points: DataFrame) -> None:
     """Print every row on the console of the executor that holds it."""
-    def show(rows: Iterator[Row]) -> None:
-        for row in rows:
-            print(*row, sep="\t")
+    def show(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                print(*batch.column(0).to_pylist(), sep="\n")
+        yield from ()
 
-    points.foreachPartition(show)
+    line = F.concat_ws("\t", *[F.coalesce(F.col(name).cast("string"), F.lit("None")) for name in points.columns])
+    points.select(line.alias("line")).mapInArrow(show, "line string").write.format("noop").mode("overwrite").save()
 
 
 def ingest_messages(messages: DataFrame, trips_output: str, rejects_output: str, checkpoint: str, *,
@@ -98,18 +98,18 @@ def ingest_messages(messages: DataFrame, trips_output: str, rejects_output: str,
     watermarked = with_arrival_watermark(messages)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        accepted, rejects = decoded_rows(batch)
-        accepted = accepted.persist()
+        decoded = decoded_batch(batch).persist()
         try:
-            write_batch(rejects, rejects_output, batch_id)
-            rows = batch_row_ids(accepted, batch_id).select(TRIPS.fieldNames())
+            rejects = decoded.where(F.col("reason").isNotNull())
+            write_batch(rejects.select(*POSITION_COLUMNS, "payload", "reason"), rejects_output, batch_id)
+            rows = batch_row_ids(decoded.where(F.col("reason").isNull()), batch_id).select(TRIPS.fieldNames())
             write_batch(rows, trips_output, batch_id)
             if console:
                 print_points(rows)
             if jdbc:
                 write_jdbc(rows.drop("id"), jdbc["url"], jdbc["table"], jdbc.get("properties"))
         finally:
-            accepted.unpersist()
+            decoded.unpersist()
 
     writer = watermarked.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=JDBC_FLUSH_INTERVAL) if continuous else writer.trigger(availableNow=True)

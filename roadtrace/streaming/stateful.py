@@ -52,35 +52,38 @@ def changelog_schema(keys: Sequence[str], summaries: bool = False) -> StructType
 
 
 def _update_bucket(keys: list[str], summary: tuple[int, float] | None):
-    names = VALUES.fieldNames()
+    kinds = {"seq": "int64", "lat": "float64", "lon": "float64", "altitude": "float64", "speed": "float64", "timestamp": "int64",
+             "online": "bool"}
+    fields = changelog_schema(keys, bool(summary)).fieldNames()
 
     def run(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        version, kept, *held = state.get if state.exists else (0, [], *[[] for _ in names])
-        rows = pd.DataFrame({name: list(column) for name, column in zip(names, held)}, dtype=object)
-        rows["before"] = pd.Series(list(kept), dtype=object)
-        known = len(rows)
+        version, kept, *held = state.get if state.exists else (0, [], *[[] for _ in kinds])
+        parts = [[np.array(column, dtype=kind)] for column, kind in zip(held, kinds.values())]
         for batch in batches:
-            batch = batch[names].drop_duplicates("seq")
-            fresh = batch[~batch["seq"].isin(rows["seq"])].astype(object).assign(before=None)
-            if len(fresh):
-                rows = pd.concat([rows, fresh], ignore_index=True) if len(rows) else fresh.reset_index(drop=True)
-        if len(rows) == known:
+            for part, (name, kind) in zip(parts, kinds.items()):
+                part.append(batch[name].astype(kind).to_numpy())
+        columns = [np.concatenate(part) for part in parts]
+        # In order of seq; of copies, the one that came first.
+        places = np.unique(columns[0], return_index=True)[1]
+        known = len(kept)
+        if len(places) == known:
             return
-        rows = rows.sort_values("seq", kind="stable", ignore_index=True)
-        lat, lon = rows["lat"].to_numpy(dtype="float64"), rows["lon"].to_numpy(dtype="float64")
-        now = np.ones(len(rows), dtype=bool)
+        rows = {name: column[places] for name, column in zip(kinds, columns)}
+        lat, lon = rows["lat"], rows["lon"]
+        now = np.ones(len(places), dtype=bool)
         now[1:] = (lat[1:] != lat[:-1]) | (lon[1:] != lon[:-1])
-        changed = np.array([before is None or before != after for before, after in zip(rows["before"], now.tolist())])
+        before = np.array(kept, dtype=bool)[places[places < known]]
+        changed = np.ones(len(places), dtype=bool)
+        changed[places < known] = before != now[places < known]
         version += 1
-        state.update((version, now.tolist(), *[rows[name].tolist() for name in names]))
-        out = rows.loc[changed, names].assign(kept=now[changed], version=version)
-        for name, value in zip([*keys, "bucket"], key):
-            out[name] = pd.array([value] * len(out), dtype="Int64")
+        state.update((version, now.tolist(), *[column.tolist() for column in rows.values()]))
+        count = int(changed.sum())
+        out = {name: column[changed] for name, column in rows.items()} | {"kept": now[changed], "version": np.full(count, version)}
+        out |= {name: pd.array([value] * count, dtype="Int64") for name, value in zip([*keys, "bucket"], key)}
         if summary:
-            columns = [rows[name].to_numpy(dtype=kind) for name, kind in (
-                ("seq", "int64"), ("lat", "float64"), ("lon", "float64"), ("timestamp", "int64"), ("online", "bool"))]
-            out["summary"] = [summarise(*columns, now, *summary).pack(), *[None] * (len(out) - 1)]
-        yield out[changelog_schema(keys, bool(summary)).fieldNames()].astype({"seq": "int64", "timestamp": "int64", "online": "boolean"})
+            packed = summarise(*[rows[name] for name in ("seq", "lat", "lon", "timestamp", "online")], now, *summary).pack()
+            out["summary"] = [packed, *[None] * (count - 1)]
+        yield pd.DataFrame({name: out[name] for name in fields})
 
     return run
 

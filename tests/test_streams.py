@@ -167,6 +167,20 @@ def test_ingest_replayed_before_its_record(spark, sf0001, run_root, monkeypatch)
     assert spark.sparkContext._jsc.getPersistentRDDs().size() == 0
 
 
+def test_each_message_is_read_and_decoded_once(spark, sf0001, run_root):
+    landing, read = os.path.join(run_root, "landing"), spark.sparkContext.accumulator(0)
+    read_table(spark, sf0001, "messages").write.parquet(landing)
+
+    def count(value):
+        read.add(1)
+        return value
+
+    messages = runner.file_stream(spark, landing, MESSAGES).withColumn("value", F.udf(count, "binary")("value"))
+    folders = streams.StreamFolders(os.path.join(run_root, "run"))
+    ingest.ingest_messages(messages, folders.output, folders.side_output, folders.checkpoint, console=True)
+    assert read.value == spark.read.parquet(landing).count() > 0
+
+
 def test_batches_of_many_years_have_room(spark):
     first = ingest.batch_row_ids(spark.range(3), 2**30 - 1).agg(F.min("id")).first()[0]
     assert first == ((2**30 - 1) << 33) + 1
